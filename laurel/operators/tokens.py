@@ -129,7 +129,7 @@ def record_api_tokens(requests: DataFrame) -> DataFrame:
     """New API token rows from key requests.
 
     ``requests`` has account_id, token_name, raw_token, scopes (array of
-    strings, may be empty or NULL) and expires_at.  The name is trimmed and an
+    strings, may be empty or NULL), expires_at and requested_at.  The name is trimmed and an
     empty name is rejected (no row); the secret is stored only as its SHA-256
     hex; scopes are joined with ',' or default to read:alumni_of_day.
     """
@@ -144,4 +144,5 @@ def record_api_tokens(requests: DataFrame) -> DataFrame:
         scopes.alias("permissions"),
         F.lit(True).alias("is_active"),
         "expires_at",
+        F.col("requested_at").alias("created_at"),
     )
