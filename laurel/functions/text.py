@@ -93,7 +93,8 @@ def url_path(col: Column | str) -> Column:
 def query_param(col: Column | str, name: str) -> Column:
     """Raw value of a query-string parameter of a url, NULL when absent."""
     c = F.col(col) if isinstance(col, str) else col
-    query = F.concat(F.lit("&"), F.substring_index(c, "?", -1))
+    after = F.substring(c, F.instr(c, "?") + 1, 1 << 30)
+    query = F.concat(F.lit("&"), after)
     return F.when(
         (F.instr(c, "?") > 0) & query.rlike(f"&{name}="),
         F.regexp_extract(query, f"&{name}=([^&#]*)", 1),

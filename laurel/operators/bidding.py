@@ -83,13 +83,14 @@ def monthly_quota(featured: DataFrame, event_attendance: DataFrame, base: int =
     )
 
 
-def stored_bids_by_day(bids: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Per (account_id, cycle_date) with a stored bid: its current amount."""
-    return (
-        bids.join(F.broadcast(cycles.select("cycle_id", "cycle_date")), "cycle_id", "inner")
-        .groupBy("account_id", "cycle_date")
-        .agg(F.max("current_bid_amount").alias("_stored_amount"))
+def stored_bids_by_day(bids: DataFrame, cycles: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Per (account_id, cycle_date) with a stored (or earlier admitted) bid: its current amount."""
+    stored = bids.join(F.broadcast(cycles.select("cycle_id", "cycle_date")), "cycle_id", "inner").select(
+        "account_id", "cycle_date", F.col("current_bid_amount").alias("amount")
     )
+    if prior is not None:
+        stored = stored.unionByName(prior.select("account_id", "cycle_date", "amount"))
+    return stored.groupBy("account_id", "cycle_date").agg(F.max("amount").alias("_stored_amount"))
 
 
 def admit_bid_commands(
@@ -100,9 +101,14 @@ def admit_bid_commands(
     event_attendance: DataFrame,
     accounts: DataFrame,
     blocked: DataFrame | None = None,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Accept or reject each place and raise command, with its reason.
 
+    ``prior`` optionally lists bids made by commands judged earlier
+    (account_id, cycle_date, amount); they count like stored bids, so a
+    command log can be admitted in consecutive parts.
+
     ``blocked`` optionally lists (account_id, cycle_date) pairs whose quota is
     used up by wins outside the stored features (a replay's own wins); their
     places are refused as limit_reached.  Returns every command column plus
@@ -118,7 +124,7 @@ def admit_bid_commands(
         .join(F.broadcast(cycles), "cycle_date", "left")
         .withColumn("month", month_of("cycle_date"))
         .join(quota, ["account_id", "month"], "left")
-        .join(stored_bids_by_day(bids, bid_cycles), ["account_id", "cycle_date"], "left")
+        .join(stored_bids_by_day(bids, bid_cycles, prior), ["account_id", "cycle_date"], "left")
     )
     at_quota = F.coalesce(F.col("wins"), F.lit(0)) >= F.coalesce(F.col("monthly_limit"), F.lit(BASE_LIMIT))
     if blocked is not None:
@@ -189,16 +195,29 @@ def new_bid_id(account_id: Column, cycle_date: Column) -> Column:
     return F.xxhash64(F.lit("bid"), account_id, cycle_date).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def bid_revisions(decisions: DataFrame) -> DataFrame:
-    """One revision per accepted command; a place is revision 1, each raise the next."""
+def bid_revisions(decisions: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """One revision per accepted command; a place is revision 1, each raise the next.
+
+    ``offsets`` (account_id, cycle_date, revisions) continues the numbering
+    of bids whose earlier revisions were written before.
+    """
     accepted = decisions.where(F.col("accepted"))
     w = Window.partitionBy("account_id", "cycle_date").orderBy("ts", "command_id")
+    if offsets is not None:
+        accepted = accepted.join(
+            offsets.select("account_id", "cycle_date", F.col("revisions").alias("_offset")),
+            ["account_id", "cycle_date"],
+            "left",
+        )
+        number = F.row_number().over(w) + F.coalesce(F.col("_offset"), F.lit(0))
+    else:
+        number = F.row_number().over(w)
     return accepted.select(
         "command_id",
         new_bid_id(F.col("account_id"), F.col("cycle_date")).alias("bid_id"),
         "account_id",
         "cycle_date",
-        F.row_number().over(w).cast("int").alias("revision_number"),
+        number.cast("int").alias("revision_number"),
         F.col("amount").alias("bid_amount"),
         F.col("ts").alias("created_at"),
     )

@@ -101,8 +101,12 @@ def from_epoch_us(values: np.ndarray) -> pd.Series:
     return pd.Series(np.asarray(values, dtype="int64").astype("datetime64[us]"))
 
 
-def _scan_segments(window_us: int, max_requests: int, key_is_null_col: str):
-    """mapInPandas function replaying sorted segments, state kept across batches."""
+def _scan_segments(window_us: int, max_requests: int):
+    """mapInPandas function replaying sorted segments, state kept across batches.
+
+    A seed row (``_seed`` true) restores a key's window from an earlier run:
+    its window start and position continue instead of a fresh window.
+    """
 
     def run(batches):
         cur_seg = None
@@ -112,8 +116,10 @@ def _scan_segments(window_us: int, max_requests: int, key_is_null_col: str):
             if pdf.empty:
                 continue
             ts = to_epoch_us(pdf["ts"])
-            segs = list(zip(pdf[key_is_null_col].to_numpy(), pdf["_key_str"].to_numpy(),
-                            pdf["_seg_id"].to_numpy()))
+            seed = pdf["_seed"].fillna(False).to_numpy(dtype=bool)
+            seed_ws = to_epoch_us(pdf["_seed_ws"].fillna(pd.Timestamp(0))) if seed.any() else None
+            seed_pos = pdf["_seed_pos"].fillna(0).to_numpy(dtype="int64") if seed.any() else None
+            segs = list(zip(pdf["_key_null"].to_numpy(), pdf["_key_str"].to_numpy(), pdf["_seg_id"].to_numpy()))
             n = len(pdf)
             starts = np.empty(n, dtype="int64")
             pos = np.empty(n, dtype="int32")
@@ -122,15 +128,19 @@ def _scan_segments(window_us: int, max_requests: int, key_is_null_col: str):
                 t = ts[i]
                 if s != cur_seg:
                     cur_seg = s
-                    win_start = t
-                    count = 0
+                    if seed[i]:
+                        win_start = seed_ws[i]
+                        count = seed_pos[i] - 1
+                    else:
+                        win_start = t
+                        count = 0
                 elif t > win_start + window_us:
                     win_start = t
                     count = 0
                 count += 1
                 starts[i] = win_start
                 pos[i] = count
-            out = pdf.drop(columns=[key_is_null_col, "_key_str", "_seg_id"])
+            out = pdf.drop(columns=["_key_null", "_key_str", "_seg_id", "_seed_ws", "_seed_pos"])
             out["window_start"] = from_epoch_us(starts).to_numpy()
             out["position"] = pos
             out["allowed"] = pos <= max_requests
@@ -144,21 +154,40 @@ def rate_limit(
     key: str,
     window: _dt.timedelta,
     max_requests: int,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """All columns of ``requests`` (once per request_id) plus window_start, position, allowed.
 
     ``requests`` must carry ``ts`` and ``request_id``; ``key`` names the
-    limiter key column (NULL is its own key).
+    limiter key column (NULL is its own key).  ``seeds`` (key, last_ts,
+    window_start, position) continues each key from an earlier run whose
+    requests all came before these; seed rows come back with ``_seed`` true
+    so that :func:`limiter_state` can carry idle keys forward.
     """
-    segs = quiet_gap_segments(requests, key, window)
+    rows = requests.withColumn("_seed", F.lit(False))
+    if seeds is not None:
+        seed_rows = seeds.select(
+            F.col(key),
+            F.col("last_ts").alias("ts"),
+            F.lit(-1).cast("bigint").alias("request_id"),
+            F.lit(True).alias("_seed"),
+            F.col("window_start").alias("_seed_ws"),
+            F.col("position").cast("int").alias("_seed_pos"),
+        )
+        rows = rows.unionByName(seed_rows, allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("_seed_ws", F.lit(None).cast("timestamp")).withColumn(
+            "_seed_pos", F.lit(None).cast("int")
+        )
+    segs = quiet_gap_segments(rows, key, window)
     keyed = segs.withColumn("_key_null", F.col(key).isNull()).withColumn(
         "_key_str", F.coalesce(F.col(key).cast("string"), F.lit(""))
     )
     ordered = keyed.repartition("_key_null", "_key_str", "_seg_id").sortWithinPartitions(
         "_key_null", "_key_str", "_seg_id", "ts", "request_id"
     ).drop("_seg")
-    in_schema = ordered.schema
-    out_fields = [f for f in in_schema.fields if f.name not in ("_key_null", "_key_str", "_seg_id")]
+    hidden = ("_key_null", "_key_str", "_seg_id", "_seed_ws", "_seed_pos")
+    out_fields = [f for f in ordered.schema.fields if f.name not in hidden]
     out_schema = T.StructType(
         out_fields
         + [
@@ -168,12 +197,34 @@ def rate_limit(
         ]
     )
     window_us = int(window.total_seconds() * 1_000_000)
-    return ordered.mapInPandas(_scan_segments(window_us, max_requests, "_key_null"), out_schema)
+    limited = ordered.mapInPandas(_scan_segments(window_us, max_requests), out_schema)
+    if seeds is None:
+        return limited.drop("_seed")
+    return limited
+
+
+def limiter_state(limited: DataFrame, key: str, idle_before=None, window: _dt.timedelta | None = None) -> DataFrame:
+    """Each key's window after its latest request: (key, last_ts, window_start, position).
+
+    Keys whose last request is more than a window before ``idle_before`` are
+    dropped: any later request opens a fresh window anyway.
+    """
+    latest = limited.groupBy(key).agg(
+        F.max_by(F.struct("ts", "window_start", "position"), F.struct("ts", "request_id")).alias("_s")
+    ).select(
+        key,
+        F.col("_s.ts").alias("last_ts"),
+        F.col("_s.window_start").alias("window_start"),
+        F.col("_s.position").alias("position"),
+    )
+    if idle_before is not None and window is not None:
+        horizon = F.lit(idle_before).cast("timestamp") - F.make_dt_interval(
+            F.lit(0), F.lit(0), F.lit(0), F.lit(_window_seconds(window))
+        )
+        latest = latest.where(F.col("last_ts") >= horizon)
+    return latest
 
 
 def decisions(limited: DataFrame, key: str) -> DataFrame:
     """The limiter's output columns."""
-    return limited.select(
-        "request_id", F.col(key).alias("ip_address") if key != "ip_address" else F.col("ip_address"),
-        "window_start", "position", "allowed",
-    )
+    return limited.select("request_id", F.col(key).alias("ip_address"), "window_start", "position", "allowed")

@@ -1,19 +1,142 @@
-"""Structured Streaming jobs (placeholder until the streaming module lands)."""
+"""Structured Streaming jobs over the request log and the bid command log.
 
-def stream_api_gateway(spark, data_dir):
-    raise NotImplementedError
+Each job reads its table as a file stream in arrival order (the table is
+first landed as arrival-ordered files, one micro-batch each), removes
+repeated deliveries with ``dropDuplicatesWithinWatermark``, and hands every
+micro-batch to a :class:`BufferedStream` that decides rows once the
+lateness bound has passed them.  Progress lives in the stream checkpoint and
+the sink's committed batches, so a restarted job continues where it stopped.
+The returned DataFrame is the job's complete committed output.
+"""
 
-def stream_rate_limit(spark, data_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
-def stream_bid_ledger(spark, data_dir):
-    raise NotImplementedError
+import datetime as _dt
+import os
 
-def stream_settlement(spark, data_dir):
-    raise NotImplementedError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def stream_token_usage(spark, data_dir):
-    raise NotImplementedError
+from laurel.operators import access, ratelimit
+from laurel.schemas import SCHEMAS
+from laurel.session import new_run_dir
+from laurel.sources.tables import load_tables, table_path
+from laurel.streaming import jobs
+from laurel.streaming.buffered import BufferedStream, land_in_arrival_order
 
-def stream_login_audit(spark, data_dir):
-    raise NotImplementedError
+# Lateness bounds promised by the logs, plus a margin for the watermark.
+REQUEST_LATENESS = _dt.timedelta(hours=48)
+COMMAND_LATENESS = _dt.timedelta(hours=6)
+MARGIN = _dt.timedelta(hours=1)
+ARRIVAL_FILES = 8
+SETTLEMENT_DAYS = (_dt.date(2026, 1, 4), _dt.date(2026, 1, 10))
+
+
+def _hours(delta: _dt.timedelta) -> str:
+    return f"{int(delta.total_seconds() // 3600)} hours"
+
+
+def replay_as_stream(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    id_col: str,
+    lateness: _dt.timedelta,
+    root: str,
+    files: int = ARRIVAL_FILES,
+) -> DataFrame:
+    """The table as a deduplicated stream in arrival (received_at) order."""
+    landing = os.path.join(root, "landing")
+    land_in_arrival_order(
+        spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)), landing, "received_at", files
+    )
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(landing)
+    return stream.withWatermark("ts", _hours(lateness + MARGIN)).dropDuplicatesWithinWatermark([id_col])
+
+
+def run_buffered(stream: DataFrame, sink: BufferedStream, root: str) -> None:
+    """Run a stream to the end of its input through ``sink``, then drain it."""
+    query = (
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    sink.finish()
+
+
+def _requests_job(spark, data_dir, output_dir, name, row_filter, step, out_name, latest=False):
+    root = output_dir or new_run_dir(spark, name)
+    stream = replay_as_stream(spark, data_dir, "web_requests", "request_id", REQUEST_LATENESS, root)
+    sink = BufferedStream(spark, os.path.join(root, "sink"), step, REQUEST_LATENESS + MARGIN)
+    run_buffered(row_filter(stream), sink, root)
+    return sink.latest_output(out_name) if latest else sink.output(out_name)
+
+
+def stream_rate_limit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """API limiter decisions, decided continuously per client address."""
+    return _requests_job(
+        spark, data_dir, output_dir, "stream_rate_limit", access.api_requests,
+        jobs.rate_limit_step(ratelimit.API_WINDOW, ratelimit.API_MAX), "decisions",
+    )
+
+
+def stream_api_gateway(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The API request log, appended continuously."""
+    tokens = load_tables(spark, data_dir).api_tokens
+    return _requests_job(
+        spark, data_dir, output_dir, "stream_api_gateway", access.api_requests,
+        jobs.gateway_step(tokens), "log",
+    )
+
+
+def stream_token_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per-token usage kept current while the request log streams in."""
+    tokens = load_tables(spark, data_dir).api_tokens
+    return _requests_job(
+        spark, data_dir, output_dir, "stream_token_usage", access.api_requests,
+        jobs.gateway_step(tokens, with_usage=True), "usage", latest=True,
+    )
+
+
+def stream_login_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sign-in limiter and login audit rows, appended continuously."""
+    accounts = load_tables(spark, data_dir).accounts
+    return _requests_job(
+        spark, data_dir, output_dir, "stream_login_audit", access.auth_form_posts,
+        jobs.login_audit_step(accounts), "audit",
+    )
+
+
+def _commands_job(spark, data_dir, output_dir, name, step, out_name):
+    root = output_dir or new_run_dir(spark, name)
+    stream = replay_as_stream(spark, data_dir, "bid_commands", "command_id", COMMAND_LATENESS, root)
+    sink = BufferedStream(spark, os.path.join(root, "sink"), step, COMMAND_LATENESS + MARGIN)
+    run_buffered(stream, sink, root)
+    return sink.output(out_name)
+
+
+def stream_bid_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bid admission and revisions maintained as commands arrive."""
+    t = load_tables(spark, data_dir)
+    return _commands_job(spark, data_dir, output_dir, "stream_bid_ledger", jobs.bid_ledger_step(t), "decisions")
+
+
+def stream_settlement(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: _dt.date = SETTLEMENT_DAYS[0],
+    last_day: _dt.date = SETTLEMENT_DAYS[1],
+) -> DataFrame:
+    """Settle each day once its 18:00 cutoff plus the lateness bound has passed."""
+    t = load_tables(spark, data_dir)
+    days = [first_day + _dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    # Settlement waits for the lateness bound itself, so the sink's watermark
+    # carries no extra margin here.
+    root = output_dir or new_run_dir(spark, "stream_settlement")
+    stream = replay_as_stream(spark, data_dir, "bid_commands", "command_id", COMMAND_LATENESS, root)
+    sink = BufferedStream(spark, os.path.join(root, "sink"), jobs.settlement_step(t, days), COMMAND_LATENESS)
+    run_buffered(stream, sink, root)
+    return sink.output("outcomes")

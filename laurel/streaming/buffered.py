@@ -1,0 +1,179 @@
+"""Exactly-once micro-batch processing of an out-of-order stream.
+
+``BufferedStream`` is a ``foreachBatch`` sink.  Each micro-batch's rows join
+the rows still pending from earlier batches; the stream's event-time clock is
+the largest event time seen, and its watermark that clock minus the lateness
+bound.  A job-specific ``step`` receives the pending rows, the watermark and
+its own state from the previous batch, and returns outputs, its new state and
+the rows it leaves pending.  Because every row has arrived once the watermark
+passes it, a step that only consumes rows at or below the watermark decides
+exactly what a batch job over the whole table decides.
+
+Everything is kept below one folder of the shared directory:
+
+    commits/            one row per committed batch id
+    state/b=<id>/...    pending rows, clock and the step's state tables
+    out/<name>/b=<id>   outputs of batch <id>
+
+A batch whose id is already committed is skipped, and a replayed batch
+overwrites its own partial files, so a restart after a crash neither loses
+nor repeats output.  ``finish`` drains what is still pending at the end of
+the input.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Step = Callable[
+    [DataFrame, "_dt.datetime | None", "dict[str, DataFrame] | None", "Scope"],
+    "tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]",
+]
+
+# Batch id of the final drain; larger than any id the stream assigns.
+END_OF_INPUT = 1 << 62
+
+
+class Scope:
+    """Intermediate results a step reuses for several outputs, released after the batch."""
+
+    def __init__(self) -> None:
+        self._kept: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist()
+        self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
+
+class BufferedStream:
+    def __init__(self, spark: SparkSession, root: str, step: Step, lateness: _dt.timedelta, ts_col: str = "ts"):
+        self.spark = spark
+        self.root = root
+        self.step = step
+        self.lateness = lateness
+        self.ts_col = ts_col
+
+    # -- bookkeeping --------------------------------------------------------------
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
+
+    def committed(self) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(self._path("commits")).select("batch_id").collect()
+        except Exception:
+            return []
+        return sorted(r[0] for r in rows)
+
+    def _last_committed(self) -> int | None:
+        done = [b for b in self.committed() if b != END_OF_INPUT]
+        return done[-1] if done else None
+
+    def _load(self, batch_id: int | None, schema) -> tuple[DataFrame, object, dict[str, DataFrame] | None]:
+        if batch_id is None:
+            return self.spark.createDataFrame([], schema), None, None
+        base = self._path("state", f"b={batch_id}")
+        pending = self.spark.read.schema(schema).parquet(os.path.join(base, "pending"))
+        clock = self.spark.read.parquet(os.path.join(base, "clock")).first()[0]
+        names = self.spark.read.parquet(os.path.join(base, "names")).collect()
+        state = {r[0]: self.spark.read.parquet(os.path.join(base, "op", r[0])) for r in names}
+        return pending, clock, (state or None)
+
+    def _save(self, batch_id: int, outputs, state, pending: DataFrame, clock) -> None:
+        for name, df in outputs.items():
+            df.write.mode("overwrite").parquet(self._path("out", name, f"b={batch_id}"))
+        base = self._path("state", f"b={batch_id}")
+        for name, df in (state or {}).items():
+            df.write.mode("overwrite").parquet(os.path.join(base, "op", name))
+        pending.write.mode("overwrite").parquet(os.path.join(base, "pending"))
+        self.spark.createDataFrame([(clock,)], "clock timestamp").write.mode("overwrite").parquet(
+            os.path.join(base, "clock")
+        )
+        self.spark.createDataFrame([(n,) for n in (state or {})], "name string").write.mode("overwrite").parquet(
+            os.path.join(base, "names")
+        )
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self._path("commits"))
+
+    # -- processing -------------------------------------------------------------------
+    def _run(self, batch_id: int, new_rows: DataFrame | None, final: bool) -> None:
+        if batch_id in self.committed():
+            return
+        schema = new_rows.schema if new_rows is not None else self._pending_schema()
+        pending, clock, state = self._load(self._last_committed(), schema)
+        rows = pending if new_rows is None else pending.unionByName(new_rows)
+        if new_rows is not None:
+            seen = new_rows.agg(F.max(self.ts_col)).first()[0]
+            if seen is not None and (clock is None or seen > clock):
+                clock = seen
+        watermark = None if final else (clock - self.lateness if clock is not None else None)
+        scope = Scope()
+        try:
+            if watermark is None and not final:
+                outputs, new_state, left = {}, state, rows
+            else:
+                outputs, new_state, left = self.step(rows, watermark, state, scope)
+            # Outputs, state and pending rows are written before the commit,
+            # which also cuts the lineage carried into the next batch.
+            self._save(batch_id, outputs, new_state, left, clock)
+        finally:
+            scope.release()
+
+    def _pending_schema(self):
+        last = self._last_committed()
+        return self.spark.read.parquet(self._path("state", f"b={last}", "pending")).schema
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        self._run(int(batch_id), batch_df, final=False)
+
+    def finish(self) -> None:
+        """Decide everything still pending: the end of the input is reached."""
+        if self._last_committed() is None:
+            return
+        self._run(END_OF_INPUT, None, final=True)
+
+    def output(self, name: str, schema=None) -> DataFrame:
+        """All committed output of one name."""
+        path = self._path("out", name)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.option("basePath", path).parquet(path)
+        return df.drop("b") if "b" in df.columns else df
+
+    def latest_output(self, name: str) -> DataFrame:
+        """The output of the last committed batch that wrote ``name``."""
+        path = self._path("out", name)
+        df = self.spark.read.option("basePath", path).parquet(path)
+        last = df.agg(F.max("b")).first()[0]
+        return df.where(F.col("b") == last).drop("b")
+
+
+def land_in_arrival_order(df: DataFrame, folder: str, order_col: str, files: int) -> None:
+    """Write a table as ``files`` files in ``order_col`` order, one file per write.
+
+    Replays a stored table as a file stream: the file source picks files
+    oldest first, so writing the chunks one after another reproduces the
+    arrival order across micro-batches.
+    """
+    with_us = df.withColumn("_order_us", F.unix_micros(F.col(order_col)))
+    cuts = with_us.approxQuantile("_order_us", [i / files for i in range(1, files)], 0.0)
+    edges = [None] + sorted(set(int(c) for c in cuts)) + [None]
+    for i in range(len(edges) - 1):
+        lo, hi = edges[i], edges[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_order_us") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("_order_us") < hi)
+        chunk = with_us.where(cond).drop("_order_us")
+        chunk.coalesce(1).sortWithinPartitions(order_col).write.mode("append").parquet(folder)

@@ -1,0 +1,203 @@
+"""Steps of the continuous jobs, run by :class:`laurel.streaming.buffered.BufferedStream`.
+
+Every step consumes only rows at or below the watermark (all rows when the
+input has ended) and carries the minimum state forward:
+
+* limiter steps: per address (last request, window start, position); idle
+  addresses are evicted once a new request could only open a fresh window;
+* token usage: per (token, endpoint) counts and first/last use, rolled up per
+  token on read (exact distinct endpoints without keeping request rows);
+* bid ledger: per (account, day) the current amount and revision count;
+* settlement: the days already settled and the features won so far.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from laurel.operators import access, bidding, ratelimit, settlement
+
+LIMITER_STATE_SCHEMA = "ip_address string, last_ts timestamp, window_start timestamp, position int"
+USAGE_STATE_SCHEMA = (
+    "api_token_id bigint, url string, requests bigint, first_used timestamp, last_used timestamp"
+)
+LEDGER_STATE_SCHEMA = "account_id bigint, cycle_date date, amount decimal(10,2), revisions int"
+
+
+def _split(rows: DataFrame, watermark, ts_col: str = "ts") -> tuple[DataFrame, DataFrame]:
+    """(rows final at the watermark, rows left pending); all rows at the end of input."""
+    if watermark is None:
+        return rows, rows.where(F.lit(False))
+    wm = F.lit(watermark).cast("timestamp")
+    return rows.where(F.col(ts_col) <= wm), rows.where(F.col(ts_col) > wm)
+
+
+def _state(state, name: str, rows: DataFrame, schema: str) -> DataFrame:
+    if state and name in state:
+        return state[name]
+    return rows.sparkSession.createDataFrame([], schema)
+
+
+def limited_rows(ready: DataFrame, state, scope, window: _dt.timedelta, max_requests: int, watermark):
+    """Limiter decisions for final rows, continuing each address's window; (decided, new state)."""
+    seeds = _state(state, "limiter", ready, LIMITER_STATE_SCHEMA)
+    limited = scope.keep(ratelimit.rate_limit(ready, "ip_address", window, max_requests, seeds=seeds))
+    new_state = ratelimit.limiter_state(limited, "ip_address", idle_before=watermark, window=window)
+    return limited.where(~F.col("_seed")).drop("_seed"), new_state
+
+
+def rate_limit_step(window: _dt.timedelta = ratelimit.API_WINDOW, max_requests: int = ratelimit.API_MAX):
+    def step(rows, watermark, state, scope):
+        ready, left = _split(rows, watermark)
+        decided, limiter = limited_rows(ready, state, scope, window, max_requests, watermark)
+        return {"decisions": ratelimit.decisions(decided, "ip_address")}, {"limiter": limiter}, left
+
+    return step
+
+
+def gateway_step(api_tokens: DataFrame, max_requests: int = ratelimit.API_MAX, with_usage: bool = False):
+    """Limiter, authentication and scope; appends request-log rows (and usage when asked)."""
+
+    def step(rows, watermark, state, scope):
+        ready, left = _split(rows, watermark)
+        decided, limiter = limited_rows(ready, state, scope, ratelimit.API_WINDOW, max_requests, watermark)
+        gated = scope.keep(access.classify_requests(decided, api_tokens))
+        outputs = {"log": access.request_log_rows(gated)}
+        new_state = {"limiter": limiter}
+        if with_usage:
+            logged = access.logged_requests(gated).groupBy("api_token_id", "url").agg(
+                F.count(F.lit(1)).alias("requests"),
+                F.min("ts").alias("first_used"),
+                F.max("ts").alias("last_used"),
+            )
+            usage = (
+                _state(state, "usage", rows, USAGE_STATE_SCHEMA)
+                .unionByName(logged)
+                .groupBy("api_token_id", "url")
+                .agg(
+                    F.sum("requests").alias("requests"),
+                    F.min("first_used").alias("first_used"),
+                    F.max("last_used").alias("last_used"),
+                )
+            )
+            new_state["usage"] = usage
+            outputs["usage"] = usage_table(usage, api_tokens)
+        return outputs, new_state, left
+
+    return step
+
+
+def usage_table(usage: DataFrame, api_tokens: DataFrame) -> DataFrame:
+    """Per-token usage from per-(token, endpoint) counters."""
+    per_token = usage.groupBy("api_token_id").agg(
+        F.sum("requests").alias("total_requests"),
+        F.min("first_used").alias("first_used"),
+        F.max("last_used").alias("last_used"),
+        F.count(F.lit(1)).alias("unique_endpoints"),
+    )
+    return api_tokens.select("token_id").join(
+        per_token.withColumnRenamed("api_token_id", "token_id"), "token_id", "left"
+    ).select(
+        "token_id",
+        F.coalesce(F.col("total_requests"), F.lit(0)).cast("bigint").alias("total_requests"),
+        "first_used",
+        "last_used",
+        F.coalesce(F.col("unique_endpoints"), F.lit(0)).cast("bigint").alias("unique_endpoints"),
+    )
+
+
+def login_audit_step(accounts: DataFrame, max_requests: int = ratelimit.AUTH_MAX):
+    def step(rows, watermark, state, scope):
+        ready, left = _split(rows, watermark)
+        decided, limiter = limited_rows(ready, state, scope, ratelimit.AUTH_WINDOW, max_requests, watermark)
+        allowed = access.login_posts(decided.where(F.col("allowed")))
+        audit = access.login_audit_rows(access.classify_logins(allowed, accounts))
+        return {"audit": audit}, {"limiter": limiter}, left
+
+    return step
+
+
+def bid_ledger_step(t):
+    """Admission continued across batches; writes decisions and revisions."""
+
+    def step(rows, watermark, state, scope):
+        ready, left = _split(rows, watermark)
+        prior = _state(state, "ledger", rows, LEDGER_STATE_SCHEMA)
+        cycles = bidding.ensure_cycles(t.bid_cycles, bidding.command_days(ready))
+        decisions = scope.keep(
+            bidding.admit_bid_commands(
+                ready, cycles, t.bids, t.featured, t.event_attendance, t.accounts, prior=prior
+            )
+        )
+        revisions = scope.keep(bidding.bid_revisions(decisions, offsets=prior))
+        latest = revisions.groupBy("account_id", "cycle_date").agg(
+            F.max_by("bid_amount", "revision_number").alias("amount"),
+            F.max("revision_number").alias("revisions"),
+        )
+        ledger = (
+            prior.unionByName(latest)
+            .groupBy("account_id", "cycle_date")
+            .agg(F.max_by("amount", "revisions").alias("amount"), F.max("revisions").cast("int").alias("revisions"))
+        )
+        return (
+            {"decisions": bidding.decision_columns(decisions), "revisions": revisions},
+            {"ledger": ledger},
+            left,
+        )
+
+    return step
+
+
+FEATURE_STATE_SCHEMA = (
+    "feature_id bigint, cycle_id bigint, account_id bigint, bid_id bigint, featured_date date, "
+    "winning_bid_amount decimal(10,2)"
+)
+
+
+def settlement_step(t, days: list[_dt.date], closing_hour: int = bidding.CLOSING_HOUR):
+    """Settle each day once the watermark passes its closing time (every day at the end)."""
+
+    def step(rows, watermark, state, scope):
+        spark = rows.sparkSession
+        settled_df = _state(state, "settled", rows, "cycle_date date")
+        won = _state(state, "features", rows, FEATURE_STATE_SCHEMA)
+        settled = {r[0] for r in settled_df.collect()}
+        # Days whose closing time the watermark has passed, decided in Spark so
+        # that timestamps keep the session's time zone.
+        all_days = spark.createDataFrame([(d,) for d in days], "cycle_date date")
+        if watermark is not None:
+            closes = F.col("cycle_date").cast("timestamp") + F.make_dt_interval(F.lit(0), F.lit(closing_hour))
+            all_days = all_days.where(F.lit(watermark).cast("timestamp") >= closes)
+        due = sorted(d for (d,) in all_days.collect() if d not in settled)
+        if not due:
+            return {}, {"settled": settled_df, "features": won}, rows
+        due_df = spark.createDataFrame([(d,) for d in due], "cycle_date date")
+        day_of = F.to_date("ts")
+        todo = rows.join(F.broadcast(due_df), day_of == F.col("cycle_date"), "left_semi")
+        later = rows.join(
+            F.broadcast(spark.createDataFrame([(d,) for d in sorted(settled | set(due))], "cycle_date date")),
+            day_of == F.col("cycle_date"),
+            "left_anti",
+        )
+        result = settlement.replay(
+            due_df, todo, t.bid_cycles, t.bids, t.featured.unionByName(won), t.event_attendance, t.accounts
+        )
+        outcomes = scope.keep(result["outcomes"])
+        new_features = settlement.feature_rows(
+            outcomes.join(result["cycles"].select("cycle_date", "cycle_id"), "cycle_date", "left"),
+            t.featured.unionByName(won),
+        ).where(F.col("written")).select(
+            "feature_id", "cycle_id", "account_id", "bid_id", "featured_date", "winning_bid_amount"
+        )
+        return (
+            {"outcomes": outcomes.select(
+                "cycle_date", "outcome", "winner_account_id", "winning_amount", "accepted_commands"
+            )},
+            {"settled": settled_df.unionByName(due_df), "features": won.unionByName(new_features)},
+            later,
+        )
+
+    return step
