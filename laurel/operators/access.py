@@ -51,12 +51,12 @@ def auth_form_posts(requests: DataFrame) -> DataFrame:
 
 
 def api_rate_limit(requests: DataFrame, window=ratelimit.API_WINDOW, max_requests: int = ratelimit.API_MAX) -> DataFrame:
-    """API requests with the limiter's window_start, position and allowed."""
+    """The API limiter's decisions (ip_address, request_id, ts, window_start, position, allowed)."""
     return ratelimit.rate_limit(api_requests(requests), "ip_address", window, max_requests)
 
 
 def auth_rate_limit(requests: DataFrame, window=ratelimit.AUTH_WINDOW, max_requests: int = ratelimit.AUTH_MAX) -> DataFrame:
-    """Sign-in form posts with the shared limiter's decision."""
+    """The shared sign-in limiter's decisions over the four form posts."""
     return ratelimit.rate_limit(auth_form_posts(requests), "ip_address", window, max_requests)
 
 
@@ -109,11 +109,12 @@ def classify_requests(requests: DataFrame, api_tokens: DataFrame) -> DataFrame:
 def gateway(requests: DataFrame, api_tokens: DataFrame, max_requests: int = ratelimit.API_MAX) -> DataFrame:
     """Every API request (once per request_id) through limiter, authentication and scope.
 
-    The limiter passes all request columns through, so the three stages run
-    without re-joining on request_id.
+    Only (address, ts, request_id) enter the limiter's replay; its decisions
+    are joined back to the authenticated request rows on request_id.
     """
-    limited = api_rate_limit(requests.dropDuplicates(["request_id"]), max_requests=max_requests)
-    return classify_requests(limited, api_tokens)
+    limited = ratelimit.rate_limit(api_requests(requests), "ip_address", ratelimit.API_WINDOW, max_requests)
+    once = api_requests(requests).distinct()
+    return ratelimit.with_decisions(classify_requests(once, api_tokens), limited, "ip_address")
 
 
 def logged_requests(gated: DataFrame) -> DataFrame:

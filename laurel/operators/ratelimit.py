@@ -156,15 +156,19 @@ def rate_limit(
     max_requests: int,
     seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """All columns of ``requests`` (once per request_id) plus window_start, position, allowed.
-
-    ``requests`` must carry ``ts`` and ``request_id``; ``key`` names the
-    limiter key column (NULL is its own key).  ``seeds`` (key, last_ts,
-    window_start, position) continues each key from an earlier run whose
-    requests all came before these; seed rows come back with ``_seed`` true
-    so that :func:`limiter_state` can carry idle keys forward.
+    """Limiter decisions: key, request_id, ts, window_start, position, allowed.
+
+    ``requests`` must carry ``ts`` and ``request_id`` (once per request);
+    ``key`` names the limiter key column (NULL is its own key).  Only those
+    three columns enter the replay, so wide request rows never pass through
+    Python; join the decisions back with :func:`with_decisions`.  ``seeds``
+    (key, last_ts, window_start, position) continues each key from an earlier
+    run whose requests all came before these; seed rows come back with
+    ``_seed`` true so that :func:`limiter_state` can carry idle keys forward.
     """
-    rows = requests.withColumn("_seed", F.lit(False))
+    rows = requests.select(key, "ts", "request_id").distinct().withColumn("_seed", F.lit(False)).withColumn(
+        "_seed_ws", F.lit(None).cast("timestamp")
+    ).withColumn("_seed_pos", F.lit(None).cast("int"))
     if seeds is not None:
         seed_rows = seeds.select(
             F.col(key),
@@ -174,11 +178,7 @@ def rate_limit(
             F.col("window_start").alias("_seed_ws"),
             F.col("position").cast("int").alias("_seed_pos"),
         )
-        rows = rows.unionByName(seed_rows, allowMissingColumns=True)
-    else:
-        rows = rows.withColumn("_seed_ws", F.lit(None).cast("timestamp")).withColumn(
-            "_seed_pos", F.lit(None).cast("int")
-        )
+        rows = rows.unionByName(seed_rows)
     segs = quiet_gap_segments(rows, key, window)
     keyed = segs.withColumn("_key_null", F.col(key).isNull()).withColumn(
         "_key_str", F.coalesce(F.col(key).cast("string"), F.lit(""))
@@ -203,6 +203,14 @@ def rate_limit(
     return limited
 
 
+def with_decisions(requests: DataFrame, limited: DataFrame, key: str) -> DataFrame:
+    """Request rows with their limiter columns (window_start, position, allowed)."""
+    decided = limited.where(~F.col("_seed")) if "_seed" in limited.columns else limited
+    return requests.join(
+        decided.select("request_id", "window_start", "position", "allowed"), "request_id", "inner"
+    )
+
+
 def limiter_state(limited: DataFrame, key: str, idle_before=None, window: _dt.timedelta | None = None) -> DataFrame:
     """Each key's window after its latest request: (key, last_ts, window_start, position).
 

@@ -22,12 +22,12 @@ def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_rate_limit_decisions(spark: SparkSession, data_dir: str, max_requests: int = ratelimit.API_MAX) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return ratelimit.decisions(access.api_rate_limit(t.requests(), max_requests=max_requests), "ip_address")
+    return ratelimit.decisions(access.api_rate_limit(t.web_requests, max_requests=max_requests), "ip_address")
 
 
 def auth_rate_limit_decisions(spark: SparkSession, data_dir: str, max_requests: int = ratelimit.AUTH_MAX) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return ratelimit.decisions(access.auth_rate_limit(t.requests(), max_requests=max_requests), "ip_address")
+    return ratelimit.decisions(access.auth_rate_limit(t.web_requests, max_requests=max_requests), "ip_address")
 
 
 def _logged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,8 +74,9 @@ def classify_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Audit rows of limiter-allowed login posts."""
-    allowed = access.auth_rate_limit(requests.dropDuplicates(["request_id"])).where(F.col("allowed"))
-    return access.login_audit_rows(access.classify_logins(access.login_posts(allowed), accounts))
+    allowed = access.auth_rate_limit(requests).where(F.col("allowed")).select("request_id")
+    logins = access.login_posts(requests).distinct().join(allowed, "request_id", "left_semi")
+    return access.login_audit_rows(access.classify_logins(logins, accounts))
 
 
 def auth_login_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

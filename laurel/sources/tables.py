@@ -84,8 +84,12 @@ class Tables:
         return other
 
     def requests(self) -> DataFrame:
-        """web_requests once per request_id (repeated deliveries are copies)."""
-        return self.web_requests.dropDuplicates(["request_id"])
+        """web_requests once per request_id.
+
+        Repeated deliveries are exact copies, so a hash distinct over the row
+        removes them without the sort a keyed de-duplication needs.
+        """
+        return self.web_requests.distinct()
 
 
 def load_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> Tables:

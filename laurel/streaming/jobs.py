@@ -46,7 +46,7 @@ def limited_rows(ready: DataFrame, state, scope, window: _dt.timedelta, max_requ
     seeds = _state(state, "limiter", ready, LIMITER_STATE_SCHEMA)
     limited = scope.keep(ratelimit.rate_limit(ready, "ip_address", window, max_requests, seeds=seeds))
     new_state = ratelimit.limiter_state(limited, "ip_address", idle_before=watermark, window=window)
-    return limited.where(~F.col("_seed")).drop("_seed"), new_state
+    return ratelimit.with_decisions(ready, limited, "ip_address"), new_state
 
 
 def rate_limit_step(window: _dt.timedelta = ratelimit.API_WINDOW, max_requests: int = ratelimit.API_MAX):
