@@ -43,48 +43,53 @@ def _window_seconds(window: _dt.timedelta) -> int:
     return int(window.total_seconds())
 
 
-def quiet_gap_segments(df: DataFrame, key: str, window: _dt.timedelta, bucket: str = "day") -> DataFrame:
-    """Adds ``_seg`` (start ts of the row's quiet-gap segment) and ``_seg_id``.
-
-    Uses windows over (key, bucket) and over per-(key, bucket) summaries only.
+def quiet_gap_segments(df: DataFrame, key: str, window: _dt.timedelta) -> DataFrame:
+    """Adds ``_seg`` / ``_seg_id`` (time and id of the row's quiet-gap segment start).
+
+    Also adds the non-null key surrogates ``_key_null`` and ``_key_str``.
+    Rows are bucketed by (key, UTC day).  A row's previous request matters
+    only when it lies in the previous day (otherwise the gap exceeds the
+    window), so each bucket receives one "halo" row carrying the previous
+    day's last time, and a single window over (key, day) finds every
+    quiet-gap start.  Rows before a bucket's first start continue a segment
+    from an earlier day; that start is carried by a window over per-(key,
+    day) summaries and joined back on the same partitioning.
     """
+    if window > _dt.timedelta(days=1):
+        raise ValueError("limiter windows longer than a day are not supported")
     span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(_window_seconds(window)))
-    b = F.date_trunc(bucket, F.col("ts"))
-    rows = df.withColumn("_bucket", b)
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy("ts", "request_id")
-
-    # Last ts of the previous non-empty bucket of the same key.
-    bucket_max = rows.groupBy(key, "_bucket").agg(F.max("ts").alias("_bmax"))
-    per_key = Window.partitionBy(key).orderBy("_bucket")
-    carry = bucket_max.withColumn("_prev_bmax", F.lag("_bmax").over(per_key))
-
-    rows = rows.join(carry, rows[key].eqNullSafe(carry[key]) & (rows["_bucket"] == carry["_bucket"]), "inner").drop(
-        carry[key]
-    ).drop(carry["_bucket"])
-    prev_ts = F.coalesce(F.lag("ts").over(in_bucket), F.col("_prev_bmax"))
-    rows = rows.withColumn("_prev_ts", prev_ts)
+    parts = ["_key_null", "_key_str", "_bucket"]
+    rows = (
+        df.withColumn("_key_null", F.col(key).isNull())
+        .withColumn("_key_str", F.coalesce(F.col(key).cast("string"), F.lit("")))
+        .withColumn("_bucket", F.to_date("ts"))
+        .withColumn("_halo", F.lit(False))
+    )
+    halos = rows.groupBy(*parts).agg(F.max("ts").alias("ts")).select(
+        "_key_null", "_key_str", F.date_add("_bucket", 1).alias("_bucket"), "ts",
+        F.lit(-1).cast("bigint").alias("request_id"), F.lit(True).alias("_halo"),
+    )
+    in_bucket = Window.partitionBy(*parts).orderBy("ts", "request_id")
+    both = rows.unionByName(halos, allowMissingColumns=True).withColumn("_prev_ts", F.lag("ts").over(in_bucket))
     is_start = F.col("_prev_ts").isNull() | (F.col("ts") > F.col("_prev_ts") + span)
     start_struct = F.when(is_start, F.struct(F.col("ts").alias("t"), F.col("request_id").alias("r")))
-    rows = rows.withColumn("_start", start_struct)
-
-    # Latest segment start at or before each row: within the bucket by a
-    # running last(); before the bucket's first start, carried from earlier
-    # buckets of the key.
-    running = Window.partitionBy(key, "_bucket").orderBy("ts", "request_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = (
+        both.where(~F.col("_halo"))
+        .withColumn("_start", start_struct)
+        .withColumn("_seg_in", F.last("_start", ignorenulls=True).over(running))
+    )
+    starts = marked.groupBy(*parts).agg(F.max("_start").alias("_bstart"))
+    earlier_days = Window.partitionBy("_key_null", "_key_str").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    rows = rows.withColumn("_seg_in", F.last("_start", ignorenulls=True).over(running))
-    starts = rows.groupBy(key, "_bucket").agg(F.max("_start").alias("_bstart"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carried", F.last("_bstart", ignorenulls=True).over(before)).select(
-        key, "_bucket", "_carried"
+    carried = starts.withColumn("_carried", F.last("_bstart", ignorenulls=True).over(earlier_days)).select(
+        *parts, "_carried"
     )
-    rows = rows.join(
-        starts, rows[key].eqNullSafe(starts[key]) & (rows["_bucket"] == starts["_bucket"]), "inner"
-    ).drop(starts[key]).drop(starts["_bucket"])
+    joined = marked.join(carried, parts, "inner")
     seg = F.coalesce(F.col("_seg_in"), F.col("_carried"))
-    return rows.withColumn("_seg", seg["t"]).withColumn("_seg_id", seg["r"]).drop(
-        "_bucket", "_bmax", "_prev_bmax", "_prev_ts", "_start", "_seg_in", "_carried"
+    return joined.withColumn("_seg", seg["t"]).withColumn("_seg_id", seg["r"]).drop(
+        "_bucket", "_halo", "_prev_ts", "_start", "_seg_in", "_carried"
     )
 
 
@@ -179,10 +184,7 @@ def rate_limit(
             F.col("position").cast("int").alias("_seed_pos"),
         )
         rows = rows.unionByName(seed_rows)
-    segs = quiet_gap_segments(rows, key, window)
-    keyed = segs.withColumn("_key_null", F.col(key).isNull()).withColumn(
-        "_key_str", F.coalesce(F.col(key).cast("string"), F.lit(""))
-    )
+    keyed = quiet_gap_segments(rows, key, window)
     ordered = keyed.repartition("_key_null", "_key_str", "_seg_id").sortWithinPartitions(
         "_key_null", "_key_str", "_seg_id", "ts", "request_id"
     ).drop("_seg")

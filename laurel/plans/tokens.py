@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laurel.operators import tokens
 from laurel.plans.auction import SNAPSHOT_AS_OF
+from laurel.session import new_run_dir
+from laurel.sources.sinks import publish_snapshots, read_snapshot
 from laurel.sources.tables import load_tables
 
 
@@ -21,19 +24,35 @@ def token_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.token_listing(load_tables(spark, data_dir).api_tokens)
 
 
-def purge_expired_tokens(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
-    return tokens.purge_expired_tokens(load_tables(spark, data_dir).one_time_tokens, as_of).select(
+def purge_expired_tokens(
+    spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Write the one-time tokens that remain after the purge as the new table."""
+    kept = tokens.purge_expired_tokens(load_tables(spark, data_dir).one_time_tokens, as_of)
+    root = output_dir or new_run_dir(spark, "purge_expired_tokens")
+    publish_snapshots({"one_time_tokens": kept}, root)
+    return read_snapshot(spark, root, "one_time_tokens").select(
         "token_id", "kind", "account_id", "expires_at", "used_at"
     )
 
 
-def expire_api_tokens(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
-    return tokens.expire_api_tokens(load_tables(spark, data_dir).api_tokens, as_of).select(
-        "token_id", "is_active", "changed"
-    )
-
-
-def supersede_reset_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokens.supersede_reset_tokens(load_tables(spark, data_dir).one_time_tokens).select(
-        "token_id", "account_id", "used_at", "superseded"
-    )
+def expire_api_tokens(
+    spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Write the API token table with expired tokens deactivated; report each token."""
+    table = tokens.expire_api_tokens(load_tables(spark, data_dir).api_tokens, as_of)
+    root = output_dir or new_run_dir(spark, "expire_api_tokens")
+    publish_snapshots({"api_tokens": table.drop("changed"), "report": table.select("token_id", "is_active", "changed")},
+                      root)
+    return read_snapshot(spark, root, "report")
+
+
+def supersede_reset_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the one-time token table with superseded reset tokens stamped; report the resets."""
+    t = load_tables(spark, data_dir)
+    resets = tokens.supersede_reset_tokens(t.one_time_tokens)
+    table = t.one_time_tokens.where(F.col("kind") != "reset").unionByName(resets.drop("superseded"))
+    root = output_dir or new_run_dir(spark, "supersede_reset_tokens")
+    publish_snapshots({"one_time_tokens": table, "report": resets.select("token_id", "account_id", "used_at", "superseded")},
+                      root)
+    return read_snapshot(spark, root, "report")
