@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from laurel.session import cut_lineage
+
 API_WINDOW = _dt.timedelta(minutes=15)
 API_MAX = 100
 AUTH_WINDOW = _dt.timedelta(minutes=15)
@@ -106,46 +108,178 @@ def from_epoch_us(values: np.ndarray) -> pd.Series:
     return pd.Series(np.asarray(values, dtype="int64").astype("datetime64[us]"))
 
 
-def _scan_segments(window_us: int, max_requests: int):
-    """mapInPandas function replaying sorted segments, state kept across batches.
+# Chunks cut long segments so that no task replays more than this much time of
+# one address; a chunk's effect on the next is summarised and folded first.
+CHUNK = _dt.timedelta(hours=1)
+
+
+def _complete_groups(batches, cols):
+    """Arrow batches regrouped so that no group of equal ``cols`` spans two of them.
+
+    Yields (frame, starts): ``starts`` are the first row of each group plus
+    the frame length.  The last, possibly unfinished group of a batch is
+    carried into the next one.
+    """
+    carry = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        else:
+            pdf = pdf.reset_index(drop=True)
+        change = np.zeros(len(pdf), dtype=bool)
+        change[0] = True
+        for c in cols:
+            v = pdf[c].to_numpy()
+            change[1:] |= v[1:] != v[:-1]
+        starts = np.flatnonzero(change)
+        last = int(starts[-1])
+        carry = pdf.iloc[last:]
+        if last > 0:
+            yield pdf.iloc[:last], np.append(starts[starts < last], last)
+    if carry is not None and len(carry):
+        carry = carry.reset_index(drop=True)
+        yield carry, np.array([0, len(carry)])
+
+
+CHUNK_COLS = ["_key_null", "_key_str", "_seg_id", "_chunk"]
+SEGMENT_COLS = ["_key_null", "_key_str", "_seg_id"]
+
+
+def _chunk_summaries(window_us: int):
+    """mapInPandas: per chunk, the window its last request falls in, by incoming window end.
+
+    The incoming window (from earlier chunks of the segment) covers the
+    chunk's first j requests, where j depends only on the incoming end e.
+    For every possible j the chain of window starts from request j is
+    followed to the chunk's end; chains from neighbouring j merge quickly, so
+    the map e -> (last window start, requests in it) is stored as runs:
+    the first run with e < e_hi applies; past all runs the incoming window
+    simply absorbs the whole chunk.
+    """
+
+    def run(batches):
+        for pdf, bounds in _complete_groups(batches, CHUNK_COLS):
+            ts_all = to_epoch_us(pdf["ts"])
+            seed_all = pdf["_seed"].fillna(False).to_numpy(dtype=bool)
+            seed_ws_all = pdf["_seed_ws"]
+            seed_pos_all = pdf["_seed_pos"].to_numpy()
+            chunk_start_all = pdf["_chunk_start"].to_numpy()
+            out = {c: [] for c in ("_key_null", "_key_str", "_seg_id", "_chunk", "_m", "_e_hi", "_ws", "_cnt",
+                                   "_seed_ws", "_seed_pos")}
+            key_cols = [pdf[c].to_numpy() for c in CHUNK_COLS]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                is_seed = seed_all[a:b]
+                ts = ts_all[a:b][~is_seed]
+                m = len(ts)
+                s_ws = s_pos = None
+                if is_seed.any():
+                    k = a + int(np.argmax(is_seed))
+                    s_ws = int(to_epoch_us(seed_ws_all.iloc[k:k + 1])[0])
+                    s_pos = int(seed_pos_all[k])
+                e_hi, ws, cnt = [], [], []
+                if m:
+                    nxt = np.searchsorted(ts, ts + window_us, side="right")
+                    last = np.empty(m, dtype=np.int64)
+                    for i in range(m - 1, -1, -1):
+                        last[i] = i if nxt[i] >= m else last[nxt[i]]
+                    h = min(int(np.searchsorted(ts, int(chunk_start_all[a]) + window_us, side="right")), m)
+                    j = 0
+                    while j <= h and j < m:
+                        jb = j
+                        while jb + 1 <= h and jb + 1 < m and last[jb + 1] == last[j]:
+                            jb += 1
+                        e_hi.append(int(ts[jb]))
+                        ws.append(int(ts[last[j]]))
+                        cnt.append(int(m - last[j]))
+                        j = jb + 1
+                for c, col in zip(CHUNK_COLS, key_cols):
+                    out[c].append(col[a])
+                out["_m"].append(m)
+                out["_e_hi"].append(e_hi)
+                out["_ws"].append(ws)
+                out["_cnt"].append(cnt)
+                out["_seed_ws"].append(s_ws)
+                out["_seed_pos"].append(s_pos)
+            yield pd.DataFrame(out)
+
+    return run
+
+
+def _fold_chunks(window_us: int):
+    """mapInPandas: the window each chunk inherits, folding chunk summaries in order."""
+
+    def run(batches):
+        for pdf, bounds in _complete_groups(batches, SEGMENT_COLS):
+            cols = [pdf[c].tolist() for c in ("_chunk", "_m", "_e_hi", "_ws", "_cnt", "_seed_ws", "_seed_pos")]
+            in_ws, in_cnt = [], []
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                state = None
+                for chunk_no, m, e_his, w_starts, counts, s_ws, s_pos in zip(*[c[a:b] for c in cols]):
+                    incoming = state
+                    if state is None and s_ws is not None and not pd.isna(s_ws):
+                        state = (int(s_ws), int(s_pos))
+                        incoming = None
+                    in_ws.append(None if incoming is None else incoming[0])
+                    in_cnt.append(None if incoming is None else incoming[1])
+                    e = -(1 << 62) if state is None else state[0] + window_us
+                    nxt = None
+                    for hi, w_start, c in zip(e_his, w_starts, counts):
+                        if e < hi:
+                            nxt = (int(w_start), int(c))
+                            break
+                    if nxt is None and state is not None:
+                        nxt = (state[0], state[1] + int(m))
+                    state = nxt
+            out = pdf[CHUNK_COLS].copy()
+            out["_in_ws"] = pd.array(in_ws, dtype="Int64")
+            out["_in_cnt"] = pd.array(in_cnt, dtype="Int64")
+            yield out
+
+    return run
 
-    A seed row (``_seed`` true) restores a key's window from an earlier run:
-    its window start and position continue instead of a fresh window.
+
+def _scan_chunks(window_us: int, max_requests: int):
+    """mapInPandas: replay each chunk in order from the window it inherits.
+
+    A chunk starts from its inherited window (start, count) when it has one,
+    from a seed row's saved window when the chunk begins with one, and with a
+    fresh window otherwise.
     """
 
     def run(batches):
-        cur_seg = None
-        win_start = 0
-        count = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf, bounds in _complete_groups(batches, CHUNK_COLS):
             ts = to_epoch_us(pdf["ts"])
             seed = pdf["_seed"].fillna(False).to_numpy(dtype=bool)
-            seed_ws = to_epoch_us(pdf["_seed_ws"].fillna(pd.Timestamp(0))) if seed.any() else None
-            seed_pos = pdf["_seed_pos"].fillna(0).to_numpy(dtype="int64") if seed.any() else None
-            segs = list(zip(pdf["_key_null"].to_numpy(), pdf["_key_str"].to_numpy(), pdf["_seg_id"].to_numpy()))
+            has_seed = seed.any()
+            seed_ws = to_epoch_us(pdf["_seed_ws"].fillna(pd.Timestamp(0))) if has_seed else None
+            seed_pos = pdf["_seed_pos"].fillna(0).to_numpy(dtype="int64") if has_seed else None
+            in_ws = pdf["_in_ws"].to_numpy(dtype="float64", na_value=np.nan)
+            in_cnt = pdf["_in_cnt"].to_numpy(dtype="float64", na_value=np.nan)
             n = len(pdf)
             starts = np.empty(n, dtype="int64")
             pos = np.empty(n, dtype="int32")
+            group_start = np.zeros(n, dtype=bool)
+            group_start[bounds[:-1]] = True
+            win_start = count = 0
             for i in range(n):
-                s = segs[i]
                 t = ts[i]
-                if s != cur_seg:
-                    cur_seg = s
-                    if seed[i]:
-                        win_start = seed_ws[i]
-                        count = seed_pos[i] - 1
+                if group_start[i]:
+                    if not np.isnan(in_ws[i]):
+                        win_start, count = int(pdf["_in_ws"].iat[i]), int(pdf["_in_cnt"].iat[i])
+                        if t > win_start + window_us:
+                            win_start, count = t, 0
+                    elif seed[i]:
+                        win_start, count = int(seed_ws[i]), int(seed_pos[i]) - 1
                     else:
-                        win_start = t
-                        count = 0
+                        win_start, count = t, 0
                 elif t > win_start + window_us:
-                    win_start = t
-                    count = 0
+                    win_start, count = t, 0
                 count += 1
                 starts[i] = win_start
                 pos[i] = count
-            out = pdf.drop(columns=["_key_null", "_key_str", "_seg_id", "_seed_ws", "_seed_pos"])
+            out = pdf[["_key_value", "ts", "request_id", "_seed"]].copy()
             out["window_start"] = from_epoch_us(starts).to_numpy()
             out["position"] = pos
             out["allowed"] = pos <= max_requests
@@ -160,23 +294,31 @@ def rate_limit(
     window: _dt.timedelta,
     max_requests: int,
     seeds: DataFrame | None = None,
+    chunk: _dt.timedelta = CHUNK,
 ) -> DataFrame:
-    """Limiter decisions: key, request_id, ts, window_start, position, allowed.
-
-    ``requests`` must carry ``ts`` and ``request_id`` (once per request);
-    ``key`` names the limiter key column (NULL is its own key).  Only those
-    three columns enter the replay, so wide request rows never pass through
-    Python; join the decisions back with :func:`with_decisions`.  ``seeds``
-    (key, last_ts, window_start, position) continues each key from an earlier
-    run whose requests all came before these; seed rows come back with
-    ``_seed`` true so that :func:`limiter_state` can carry idle keys forward.
+    """Limiter decisions: key, ts, request_id, window_start, position, allowed.
+
+    ``requests`` must carry ``ts`` and ``request_id``; ``key`` names the
+    limiter key column (NULL is its own key).  Only those three columns enter
+    the replay, so wide request rows never pass through Python; join the
+    decisions back with :func:`with_decisions`.  ``seeds`` (key, last_ts,
+    window_start, position) continues each key from an earlier run whose
+    requests all came before these; seed rows come back with ``_seed`` true
+    so that :func:`limiter_state` can carry idle keys forward.
+
+    Work is split three ways: quiet-gap segments (independent), hourly chunks
+    within a segment (each summarised by one small row), and a fold of those
+    summaries per segment; every request is then replayed by the task of its
+    chunk only.
     """
-    rows = requests.select(key, "ts", "request_id").distinct().withColumn("_seed", F.lit(False)).withColumn(
-        "_seed_ws", F.lit(None).cast("timestamp")
-    ).withColumn("_seed_pos", F.lit(None).cast("int"))
+    if chunk < window:
+        raise ValueError("chunks must be at least one window long")
+    rows = requests.select(F.col(key).alias("_key_value"), "ts", "request_id").distinct().withColumn(
+        "_seed", F.lit(False)
+    ).withColumn("_seed_ws", F.lit(None).cast("timestamp")).withColumn("_seed_pos", F.lit(None).cast("int"))
     if seeds is not None:
         seed_rows = seeds.select(
-            F.col(key),
+            F.col(key).alias("_key_value"),
             F.col("last_ts").alias("ts"),
             F.lit(-1).cast("bigint").alias("request_id"),
             F.lit(True).alias("_seed"),
@@ -184,22 +326,62 @@ def rate_limit(
             F.col("position").cast("int").alias("_seed_pos"),
         )
         rows = rows.unionByName(seed_rows)
-    keyed = quiet_gap_segments(rows, key, window)
-    ordered = keyed.repartition("_key_null", "_key_str", "_seg_id").sortWithinPartitions(
-        "_key_null", "_key_str", "_seg_id", "ts", "request_id"
+    # The narrow rows feed three branches of the segmentation; read them once.
+    rows = cut_lineage(rows)
+    keyed = quiet_gap_segments(rows, "_key_value", window)
+    chunk_us = int(chunk.total_seconds() * 1_000_000)
+    window_us = int(window.total_seconds() * 1_000_000)
+    offset = F.unix_micros("ts") - F.unix_micros("_seg")
+    keyed = keyed.withColumn("_chunk", F.floor(offset / F.lit(chunk_us)).cast("long")).withColumn(
+        "_chunk_start", F.unix_micros("_seg") + F.col("_chunk") * F.lit(chunk_us)
     ).drop("_seg")
-    hidden = ("_key_null", "_key_str", "_seg_id", "_seed_ws", "_seed_pos")
-    out_fields = [f for f in ordered.schema.fields if f.name not in hidden]
-    out_schema = T.StructType(
-        out_fields
-        + [
-            T.StructField("window_start", T.TimestampType(), True),
-            T.StructField("position", T.IntegerType(), True),
-            T.StructField("allowed", T.BooleanType(), True),
-        ]
+    ordered = cut_lineage(
+        keyed.repartition(*CHUNK_COLS).sortWithinPartitions(*CHUNK_COLS, "ts", "request_id")
+    )
+
+    summary_schema = T.StructType([
+        T.StructField("_key_null", T.BooleanType()), T.StructField("_key_str", T.StringType()),
+        T.StructField("_seg_id", T.LongType()), T.StructField("_chunk", T.LongType()),
+        T.StructField("_m", T.LongType()), T.StructField("_e_hi", T.ArrayType(T.LongType())),
+        T.StructField("_ws", T.ArrayType(T.LongType())), T.StructField("_cnt", T.ArrayType(T.LongType())),
+        T.StructField("_seed_ws", T.LongType()), T.StructField("_seed_pos", T.LongType()),
+    ])
+    state_schema = T.StructType([
+        T.StructField("_key_null", T.BooleanType()), T.StructField("_key_str", T.StringType()),
+        T.StructField("_seg_id", T.LongType()), T.StructField("_chunk", T.LongType()),
+        T.StructField("_in_ws", T.LongType()), T.StructField("_in_cnt", T.LongType()),
+    ])
+    # Only segments longer than one chunk need summaries and a fold; the
+    # first chunk of every segment starts fresh (or from its seed row).
+    long_segments = ordered.where(F.col("_chunk") >= 1).select(*SEGMENT_COLS).distinct()
+    involved = ordered.join(long_segments, SEGMENT_COLS, "left_semi").sortWithinPartitions(
+        *CHUNK_COLS, "ts", "request_id"
+    )
+    summaries = involved.mapInPandas(_chunk_summaries(window_us), summary_schema)
+    inherited = (
+        summaries.repartition(*SEGMENT_COLS)
+        .sortWithinPartitions(*SEGMENT_COLS, "_chunk")
+        .mapInPandas(_fold_chunks(window_us), state_schema)
+        .where(F.col("_chunk") >= 1)
+    )
+    first_chunks = ordered.where(F.col("_chunk") == 0).withColumn(
+        "_in_ws", F.lit(None).cast("long")
+    ).withColumn("_in_cnt", F.lit(None).cast("long"))
+    later_chunks = ordered.where(F.col("_chunk") >= 1).join(inherited, CHUNK_COLS, "left").sortWithinPartitions(
+        *CHUNK_COLS, "ts", "request_id"
+    )
+    out_schema = T.StructType([
+        T.StructField("_key_value", requests.schema[key].dataType), T.StructField("ts", T.TimestampType()),
+        T.StructField("request_id", T.LongType()), T.StructField("_seed", T.BooleanType()),
+        T.StructField("window_start", T.TimestampType()), T.StructField("position", T.IntegerType()),
+        T.StructField("allowed", T.BooleanType()),
+    ])
+    scan = _scan_chunks(window_us, max_requests)
+    limited = (
+        first_chunks.mapInPandas(scan, out_schema)
+        .unionByName(later_chunks.select(*first_chunks.columns).mapInPandas(scan, out_schema))
+        .withColumnRenamed("_key_value", key)
     )
-    window_us = int(window.total_seconds() * 1_000_000)
-    limited = ordered.mapInPandas(_scan_segments(window_us, max_requests), out_schema)
     if seeds is None:
         return limited.drop("_seed")
     return limited

@@ -64,3 +64,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     import uuid
 
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame that several branches of a plan reuse.
+
+    Uses a reliable checkpoint in the shared folder (``spark.checkpoint.dir``),
+    so the data survives the loss of executors, later stages do not recompute
+    it, and its partitioning and sort order are kept.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -32,8 +32,8 @@ def sequential_limiter(rows, max_requests):
     return out
 
 
-def _limited(df, max_requests, seeds=None):
-    lim = ratelimit.rate_limit(df, "ip_address", WINDOW, max_requests, seeds=seeds)
+def _limited(df, max_requests, seeds=None, chunk=ratelimit.CHUNK):
+    lim = ratelimit.rate_limit(df, "ip_address", WINDOW, max_requests, seeds=seeds, chunk=chunk)
     if seeds is not None:
         lim = lim.where(~F.col("_seed"))
     return {r["request_id"]: (r["window_start"], r["position"], r["allowed"]) for r in lim.collect()}
@@ -60,12 +60,28 @@ def test_window_end_is_inclusive_and_null_address_is_one_key(spark):
     assert got[5][1] == 2
 
 
-@pytest.mark.parametrize("folder,max_requests", [("sf0.01", 2), ("odd", 2), ("sf0.01", 100)])
-def test_limiter_matches_sequential_replay(spark, folder, max_requests):
+@pytest.mark.parametrize(
+    "folder,max_requests,chunk",
+    [("sf0.01", 2, ratelimit.CHUNK), ("odd", 2, ratelimit.CHUNK), ("sf0.01", 100, ratelimit.CHUNK),
+     ("sf0.01", 2, WINDOW), ("odd", 3, WINDOW)],
+)
+def test_limiter_matches_sequential_replay(spark, folder, max_requests, chunk):
     t = load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     req = access.api_requests(t.requests()).select("request_id", "ip_address", "ts")
     rows = [r.asDict() for r in req.collect()]
-    assert _limited(req, max_requests) == sequential_limiter(rows, max_requests)
+    assert _limited(req, max_requests, chunk=chunk) == sequential_limiter(rows, max_requests)
+
+
+def test_one_busy_address_is_split_into_chunks(spark):
+    """An address that never pauses: many chunks, one segment, same answer as one pass."""
+    base = dt.datetime(2026, 1, 1)
+    step = dt.timedelta(minutes=7, seconds=13)
+    rows = [(i, "9.9.9.9", base + i * step) for i in range(2000)]
+    rows += [(5000 + i, "9.9.9.9", base + i * step) for i in range(0, 2000, 7)]
+    df = _requests(spark, rows)
+    expected = sequential_limiter([{"request_id": r, "ip_address": a, "ts": t} for r, a, t in rows], 3)
+    assert _limited(df, 3, chunk=WINDOW) == expected
+    assert _limited(df, 3) == expected
 
 
 def test_limiter_continues_from_seeds(spark, small_dir):
@@ -79,7 +95,7 @@ def test_limiter_continues_from_seeds(spark, small_dir):
         [], "ip_address string, last_ts timestamp, window_start timestamp, position int"))
     state = ratelimit.limiter_state(lim1, "ip_address", idle_before=cut, window=WINDOW)
     got = _limited(first, 2)
-    got.update(_limited(second, 2, seeds=state))
+    got.update(_limited(second, 2, seeds=state, chunk=WINDOW))
     assert got == _limited(req, 2)
 
 
