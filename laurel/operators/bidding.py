@@ -9,8 +9,10 @@ current stored amount, and both are prefix aggregates:
 * a raise that is not higher cannot move the running maximum, so the current
   amount is the running maximum of earlier admissible amounts.
 
-Both run as window aggregates over one shuffle on (account_id, day), so
-admission is a single distributed pass with no per-row state machine.
+The first is an aggregate joined back; the second runs in two levels
+(windows within a minute, plus a carry over the day's minute summaries), so
+even a flooded account-day is spread over many tasks, with no per-row state
+machine.
 """
 
 from __future__ import annotations
@@ -142,19 +144,36 @@ def admit_bid_commands(
         "_at_quota", at_quota
     ).withColumn("_known_c", known_c)
 
-    group = Window.partitionBy("account_id", "cycle_date")
     place_ok = (
         (F.col("op") == "place") & F.col("_known_c") & F.col("is_valid") & ~F.col("_closed")
         & ~F.col("_at_quota") & ~has_stored
     )
-    rows = rows.withColumn("_first_place", F.min(F.when(place_ok, F.col("_order"))).over(group))
+    # The first admissible place of each (account, day): a partial aggregate
+    # joined back, so a flooded account-day is reduced on the map side.
+    firsts = rows.where(place_ok).groupBy("account_id", "cycle_date").agg(F.min("_order").alias("_first_place"))
+    rows = rows.join(firsts, ["account_id", "cycle_date"], "left")
     has_bid = has_stored | (F.col("_first_place").isNotNull() & (F.col("_first_place") < F.col("_order")))
     is_first_place = F.col("_first_place").isNotNull() & (F.col("_first_place") == F.col("_order"))
     raise_ok = (F.col("op") == "raise") & F.col("_known_c") & ~F.col("_closed") & F.col("is_valid")
     eligible_amount = F.when(is_first_place | (raise_ok & has_bid), F.col("amount_value"))
-    earlier = group.orderBy("ts", "command_id").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_has_bid", has_bid).withColumn("_eligible", eligible_amount)
-    current = F.greatest(F.col("_stored_amount"), F.max("_eligible").over(earlier))
+    rows = rows.withColumn("_has_bid", has_bid).withColumn("_eligible", eligible_amount).withColumn(
+        "_minute", F.date_trunc("minute", "ts")
+    )
+    # Running maximum of earlier admissible amounts in two levels: within the
+    # minute, and carried from the day's earlier minutes (at most 1,440
+    # summary rows per account-day).
+    minute = ["account_id", "cycle_date", "_minute"]
+    earlier_in_minute = Window.partitionBy(*minute).orderBy("ts", "command_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    rows = rows.withColumn("_run_max", F.max("_eligible").over(earlier_in_minute))
+    per_minute = rows.groupBy(*minute).agg(F.max("_eligible").alias("_minute_max"))
+    earlier_minutes = Window.partitionBy("account_id", "cycle_date").orderBy("_minute").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = per_minute.withColumn("_carry", F.max("_minute_max").over(earlier_minutes)).select(*minute, "_carry")
+    rows = rows.join(carried, minute, "left")
+    current = F.greatest(F.col("_stored_amount"), F.col("_run_max"), F.col("_carry"))
     rows = rows.withColumn("_current", current)
 
     place_reason = (
@@ -183,6 +202,7 @@ def admit_bid_commands(
     return out.drop(
         "_known", "_cycle_closed", "month", "wins", "monthly_limit", "_stored_amount", "_blocked",
         "_order", "_closed", "_at_quota", "_known_c", "_first_place", "_has_bid", "_eligible", "_current",
+        "_minute", "_run_max", "_carry",
     )
 
 

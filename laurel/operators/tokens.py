@@ -83,15 +83,28 @@ def supersede_reset_tokens(one_time_tokens: DataFrame) -> DataFrame:
     next token's created_at where it was NULL and ``superseded`` marks those.
     Verification tokens are not part of the output.
     """
-    resets = one_time_tokens.where(F.col("kind") == "reset")
-    w = Window.partitionBy("account_id").orderBy("created_at", "token_id")
-    nxt = F.lead("created_at").over(w)
-    with_next = resets.withColumn("_next", nxt)
+    resets = one_time_tokens.where(F.col("kind") == "reset").withColumn("_day", F.to_date("created_at"))
+    # The next token in two levels: within the account's day, and otherwise
+    # the first token of the account's next day with tokens, so a flooded
+    # account is spread over its days.
+    in_day = Window.partitionBy("account_id", "_day").orderBy("created_at", "token_id")
+    with_next = resets.withColumn("_next_in_day", F.lead("created_at").over(in_day))
+    firsts = with_next.groupBy("account_id", "_day").agg(
+        F.min(F.struct("created_at", "token_id")).alias("_first")
+    )
+    next_day = Window.partitionBy("account_id").orderBy("_day")
+    carried = firsts.withColumn("_next_day_first", F.lead("_first").over(next_day)["created_at"]).select(
+        "account_id", "_day", "_next_day_first"
+    )
+    with_next = with_next.join(carried, ["account_id", "_day"], "left").withColumn(
+        "_next", F.coalesce(F.col("_next_in_day"), F.col("_next_day_first"))
+    )
     superseded = F.col("used_at").isNull() & F.col("_next").isNotNull()
     return (
         with_next.withColumn("superseded", superseded)
         .withColumn("used_at", F.when(superseded, F.col("_next")).otherwise(F.col("used_at")))
-        .drop("_next")
+        .drop("_next", "_next_in_day", "_next_day_first", "_day")
+        .select(*one_time_tokens.columns, "superseded")
     )
 
 
