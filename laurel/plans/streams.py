@@ -28,7 +28,7 @@ from laurel.streaming.buffered import BufferedStream, land_in_arrival_order
 REQUEST_LATENESS = _dt.timedelta(hours=48)
 COMMAND_LATENESS = _dt.timedelta(hours=6)
 MARGIN = _dt.timedelta(hours=1)
-ARRIVAL_FILES = 8
+ARRIVAL_FILES = 4
 SETTLEMENT_DAYS = (_dt.date(2026, 1, 4), _dt.date(2026, 1, 10))
 
 

@@ -63,17 +63,21 @@ class BufferedStream:
         self.step = step
         self.lateness = lateness
         self.ts_col = ts_col
+        self._committed: list[int] | None = None
 
     # -- bookkeeping --------------------------------------------------------------
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
     def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(self._path("commits")).select("batch_id").collect()
-        except Exception:
-            return []
-        return sorted(r[0] for r in rows)
+        """Committed batch ids (read from storage once per sink, then kept current)."""
+        if self._committed is None:
+            try:
+                rows = self.spark.read.parquet(self._path("commits")).select("batch_id").collect()
+            except Exception:
+                rows = []
+            self._committed = sorted(r[0] for r in rows)
+        return list(self._committed)
 
     def _last_committed(self) -> int | None:
         done = [b for b in self.committed() if b != END_OF_INPUT]
@@ -84,9 +88,9 @@ class BufferedStream:
             return self.spark.createDataFrame([], schema), None, None
         base = self._path("state", f"b={batch_id}")
         pending = self.spark.read.schema(schema).parquet(os.path.join(base, "pending"))
-        clock = self.spark.read.parquet(os.path.join(base, "clock")).first()[0]
-        names = self.spark.read.parquet(os.path.join(base, "names")).collect()
-        state = {r[0]: self.spark.read.parquet(os.path.join(base, "op", r[0])) for r in names}
+        meta = self.spark.read.parquet(os.path.join(base, "meta")).first()
+        clock, names = meta["clock"], meta["names"]
+        state = {n: self.spark.read.parquet(os.path.join(base, "op", n)) for n in names}
         return pending, clock, (state or None)
 
     def _save(self, batch_id: int, outputs, state, pending: DataFrame, clock) -> None:
@@ -96,13 +100,14 @@ class BufferedStream:
         for name, df in (state or {}).items():
             df.write.mode("overwrite").parquet(os.path.join(base, "op", name))
         pending.write.mode("overwrite").parquet(os.path.join(base, "pending"))
-        self.spark.createDataFrame([(clock,)], "clock timestamp").write.mode("overwrite").parquet(
-            os.path.join(base, "clock")
-        )
-        self.spark.createDataFrame([(n,) for n in (state or {})], "name string").write.mode("overwrite").parquet(
-            os.path.join(base, "names")
+        self.spark.createDataFrame(
+            [(clock, sorted(state or {}))], "clock timestamp, names array<string>"
+        ).coalesce(1).write.mode("overwrite").parquet(os.path.join(base, "meta"))
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(
+            self._path("commits")
         )
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self._path("commits"))
+        self.committed()
+        self._committed = sorted(set(self._committed) | {batch_id})
 
     # -- processing -------------------------------------------------------------------
     def _run(self, batch_id: int, new_rows: DataFrame | None, final: bool) -> None:
