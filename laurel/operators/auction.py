@@ -212,15 +212,15 @@ MAX_HISTORY_LIMIT = 100
 def history_limit(raw: str | None) -> int:
     """Rows the history feed returns for a raw ``limit`` parameter.
 
-    Absent, empty, zero or non-numeric means 30; otherwise the leading
-    integer capped at 100.  A negative value raises ``ValueError``.
+    Absent, empty, zero or not starting with a digit means 30; otherwise the
+    leading integer capped at 100.  A negative value raises ``ValueError``.
     """
     if raw is None:
         return DEFAULT_HISTORY_LIMIT
-    text = str(raw).strip()
-    if re.match(r"^-\d", text):
+    text = str(raw)
+    if re.match(r"^-[0-9]", text):
         raise ValueError(f"negative history limit: {raw!r}")
-    m = re.match(r"^\+?(\d+)", text)
+    m = re.match(r"^([0-9]+)", text)
     if not m or int(m.group(1)) == 0:
         return DEFAULT_HISTORY_LIMIT
     return min(int(m.group(1)), MAX_HISTORY_LIMIT)

@@ -220,3 +220,17 @@ def test_validation_codes(spark):
                     ("http://a.b", False), ("linkedin profile abc", False), ("https://x.io:8080/a#b", True)]:
         row = spark.createDataFrame([(url,)], "u string").select(validation.is_url("u").alias("ok")).first()
         assert row["ok"] is ok, url
+
+
+@pytest.mark.parametrize(
+    "raw,rows",
+    [(None, 30), ("", 30), ("0", 30), ("x", 30), ("5", 5), ("500", 100), ("12abc", 12), (" 5", 30), ("-1", 0)],
+)
+def test_history_limit(spark, small_dir, raw, rows):
+    t = load_tables(spark, small_dir)
+    from laurel.operators import auction
+
+    out = auction.featured_history(t.featured, t.accounts, raw)
+    assert out.count() == rows
+    dates = [r["featured_date"] for r in out.collect()]
+    assert dates == sorted(dates, reverse=True)
