@@ -15,7 +15,6 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laurel.operators import access, ratelimit
 from laurel.schemas import SCHEMAS
