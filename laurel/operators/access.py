@@ -21,6 +21,7 @@ from laurel.functions.text import (
     ws_trim,
 )
 from laurel.operators import ratelimit
+from laurel.session import cut_lineage
 
 BEARER = "Bearer "
 ANALYTICS_SCOPE = "read:analytics"
@@ -315,7 +316,8 @@ def redeem_tokens(attempts: DataFrame, one_time_tokens: DataFrame) -> DataFrame:
     expired = (F.col("ts") >= F.col("_exp")) | (F.col("ts") < F.col("_created"))
     candidate = F.col("token_id").isNotNull() & ~stored_used & ~F.coalesce(expired, F.lit(False))
     order = F.struct(F.col("ts").alias("t"), F.col("request_id").alias("r"))
-    joined = joined.withColumn("_cand", candidate).withColumn("_order", order)
+    # Attempts with their tokens feed the winner aggregate and the result.
+    joined = cut_lineage(joined.withColumn("_cand", candidate).withColumn("_order", order))
     winners = joined.where("_cand").groupBy("token_id").agg(F.min("_order").alias("_first"))
     out = joined.join(winners, "token_id", "left")
     after_winner = F.col("_first").isNotNull() & (F.col("_order") > F.col("_first"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators.auction import BASE_LIMIT, BONUS, month_of
 from laurel.operators.validation import validate_bid_amounts
+from laurel.session import cut_lineage
 
 CLOSING_HOUR = 18
 
@@ -143,6 +144,9 @@ def admit_bid_commands(
     rows = rows.withColumn("_order", order).withColumn("_closed", closed).withColumn(
         "_at_quota", at_quota
     ).withColumn("_known_c", known_c)
+    # Commands with their lookups feed two branches (first places, and the
+    # rows themselves); materialise them once instead of re-joining per branch.
+    rows = cut_lineage(rows)
 
     place_ok = (
         (F.col("op") == "place") & F.col("_known_c") & F.col("is_valid") & ~F.col("_closed")
@@ -156,8 +160,10 @@ def admit_bid_commands(
     is_first_place = F.col("_first_place").isNotNull() & (F.col("_first_place") == F.col("_order"))
     raise_ok = (F.col("op") == "raise") & F.col("_known_c") & ~F.col("_closed") & F.col("is_valid")
     eligible_amount = F.when(is_first_place | (raise_ok & has_bid), F.col("amount_value"))
-    rows = rows.withColumn("_has_bid", has_bid).withColumn("_eligible", eligible_amount).withColumn(
-        "_minute", F.date_trunc("minute", "ts")
+    rows = cut_lineage(
+        rows.withColumn("_has_bid", has_bid).withColumn("_eligible", eligible_amount).withColumn(
+            "_minute", F.date_trunc("minute", "ts")
+        )
     )
     # Running maximum of earlier admissible amounts in two levels: within the
     # minute, and carried from the day's earlier minutes (at most 1,440

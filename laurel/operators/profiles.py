@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.text import folded
+from laurel.session import cut_lineage
 
 QUALIFICATION_SECTIONS = {
     "degrees": "degree",
@@ -225,7 +226,8 @@ def member_directory(
         candidates = candidates.join(degrees.select("profile_id"), "profile_id", "left_semi")
     if job_filtered:
         candidates = candidates.join(jobs.select("profile_id"), "profile_id", "left_semi")
-    first = candidates.orderBy("full_name", "account_id").limit(limit)
+    # The first members by name (at most ``limit`` rows) are read three times.
+    first = cut_lineage(candidates.orderBy("full_name", "account_id").limit(limit))
 
     rows = (
         first.join(profiles.select("profile_id", "biography", "linkedin_url", "profile_image_path"),

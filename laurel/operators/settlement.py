@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laurel.operators.auction import BASE_LIMIT, highest_bids, month_of
+from laurel.session import cut_lineage
 from laurel.operators.bidding import (
     admit_bid_commands,
     bid_revisions,
@@ -102,6 +103,8 @@ def settle(
         "cycle_id",
         "left",
     )
+    # One row per settled day, read by the fold and by the result.
+    per_day = cut_lineage(per_day)
     candidates = per_day.where(
         F.col("cycle_id").isNotNull() & (F.col("status") != "closed") & F.col("top_bid_id").isNotNull()
     ).select(F.col("top_account_id").alias("account_id"), "cycle_date")
