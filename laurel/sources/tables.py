@@ -58,9 +58,15 @@ def read_table(
 
 
 class Tables:
-    """The site's tables under one data folder, read lazily on first use."""
+    """The site's tables under one data folder, read lazily on first use.
+
+    Days, months and the 18:00 auction cutoff are UTC by definition, so
+    loading the tables pins the session time zone to UTC.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False):
+        if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self.strict = strict
