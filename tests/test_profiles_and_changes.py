@@ -232,3 +232,13 @@ def test_history_limit(spark, small_dir, raw, rows):
     assert out.count() == rows
     dates = [r["featured_date"] for r in out.collect()]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_lookup_rows(spark, hand):
+    from laurel.operators.lookups import existing_keys, lookup_rows
+
+    accounts = hand[0]
+    keys = spark.createDataFrame([(1,), (99,), (1,)], "account_id bigint")
+    got = sorted((r["account_id"], r["found"], r["full_name"]) for r in lookup_rows(accounts, keys, ["account_id"]).collect())
+    assert got == [(1, True, "u1"), (1, True, "u1"), (99, False, None)]
+    assert existing_keys(accounts, keys, ["account_id"]).count() == 2
