@@ -41,7 +41,7 @@ def ingest_form(df: DataFrame, payload_col: str, schema: T.StructType, keys: lis
     errors = []
     for f in schema.fields:
         values = _form_values(payload, f.name)
-        first = F.element_at(values, 1)
+        first = F.try_element_at(values, F.lit(1))
         typed = first.try_cast(f.dataType) if f.dataType != T.StringType() else first
         fields.append(typed.alias(f.name))
         errors.append(F.when(F.size(values) > 1, F.lit(f"{f.name}:repeated")))
