@@ -21,19 +21,14 @@ def write_day_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str =
     Dynamic partition overwrite replaces only the days present in ``df``, so
     rerunning over the same input never writes a row twice.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn(day_col, F.to_date(F.col(ts_col)))
-            .repartition(day_col)
-            .write.mode("overwrite")
-            .partitionBy(day_col)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.withColumn(day_col, F.to_date(F.col(ts_col)))
+        .repartition(day_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col)
+        .parquet(path)
+    )
 
 
 def read_day_partitioned(spark: SparkSession, path: str, day_col: str = "day") -> DataFrame:
@@ -58,13 +53,23 @@ def publish_snapshots(
     spark = next(iter(frames.values())).sparkSession
     version = version or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     base = os.path.join(root, f"v={version}")
-    for name, df in frames.items():
+
+    def write(name: str) -> None:
+        df = frames[name]
         target = os.path.join(base, name)
         day_ts = (partition_by or {}).get(name)
         if day_ts:
             write_day_partitioned(df, target, day_ts)
         else:
             df.write.mode("overwrite").parquet(target)
+
+    # The tables are independent, so their write jobs run side by side; the
+    # manifest row is written only once every one of them has succeeded.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(len(frames), 8)) as pool:
+        for future in [pool.submit(write, name) for name in frames]:
+            future.result()
     manifest = spark.createDataFrame(
         [(version, sorted(frames))], "version string, tables array<string>"
     )
