@@ -107,14 +107,27 @@ def classify_requests(requests: DataFrame, api_tokens: DataFrame) -> DataFrame:
     )
 
 
-def gateway(requests: DataFrame, api_tokens: DataFrame, max_requests: int = ratelimit.API_MAX) -> DataFrame:
+GATEWAY_COLUMNS = ["request_id", "ts", "ip_address", "http_method", "url", "authorization", "handler_status"]
+
+
+def gateway(
+    requests: DataFrame,
+    api_tokens: DataFrame,
+    max_requests: int = ratelimit.API_MAX,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Every API request (once per request_id) through limiter, authentication and scope.
 
     Only (address, ts, request_id) enter the limiter's replay; its decisions
     are joined back to the authenticated request rows on request_id.
+    ``columns`` narrows the request rows first (repeated deliveries are exact
+    copies, so removing copies after the projection is the same).
     """
     limited = ratelimit.rate_limit(api_requests(requests), "ip_address", ratelimit.API_WINDOW, max_requests)
-    once = api_requests(requests).distinct()
+    rows = api_requests(requests)
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(GATEWAY_COLUMNS + list(columns)))
+    once = rows.distinct()
     return ratelimit.with_decisions(classify_requests(once, api_tokens), limited, "ip_address")
 
 

@@ -30,24 +30,24 @@ def auth_rate_limit_decisions(spark: SparkSession, data_dir: str, max_requests:
     return ratelimit.decisions(access.auth_rate_limit(t.web_requests, max_requests=max_requests), "ip_address")
 
 
-def _logged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _logged(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     t = load_tables(spark, data_dir)
-    gated = access.gateway(t.web_requests, t.api_tokens)
+    gated = access.gateway(t.web_requests, t.api_tokens, columns=columns)
     return access.logged_requests(gated), t.api_tokens
 
 
 def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    logged, tokens = _logged(spark, data_dir)
+    logged, tokens = _logged(spark, data_dir, columns=[])
     return access.token_usage(logged, tokens)
 
 
 def approx_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    logged, tokens = _logged(spark, data_dir)
+    logged, tokens = _logged(spark, data_dir, columns=[])
     return access.approx_token_usage(logged, tokens)
 
 
 def recent_requests(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    logged, _ = _logged(spark, data_dir)
+    logged, _ = _logged(spark, data_dir, columns=["user_agent"])
     return access.recent_requests(logged, n)
 
 
