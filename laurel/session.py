@@ -44,18 +44,21 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for written tables and streaming checkpoints.
+    """The cluster-wide folder for written tables and reliable checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Jobs write
-    their outputs and cut long lineages there, never to a machine-local path.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  When a
+    session has none, a folder inside the session's warehouse location (which
+    a cluster keeps on shared storage) becomes its checkpoint folder.  Jobs
+    never write to a machine-local temporary path.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write need a shared folder"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = warehouse.rstrip("/") + "/laurel-checkpoints"
+        spark.sparkContext.setCheckpointDir(configured)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
