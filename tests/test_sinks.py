@@ -47,3 +47,30 @@ def test_json_keeps_nulls(spark):
     export_json(spark.createDataFrame([(1, None)], "id long, bio string"), out)
     line = spark.read.text(out).first()[0]
     assert json.loads(line) == {"id": 1, "bio": None}
+
+
+def test_strict_load_rejects_wrong_schema(spark, small_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from laurel.plans.maintenance import load_domain_tables
+    from laurel.schemas import TABLE_NAMES
+    from laurel.sources.tables import SchemaMismatch, read_table
+
+    root = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
+    for name in TABLE_NAMES:
+        df = read_table(spark, small_dir, name)
+        if name == "bids":
+            df = df.withColumn("current_bid_amount", F.col("current_bid_amount").cast("double"))
+        if name == "featured":
+            df = df.drop("winning_bid_amount")
+        df.write.parquet(os.path.join(root, f"{name}.parquet"))
+    with pytest.raises(SchemaMismatch) as err:
+        read_table(spark, root, "bids", strict=True)
+    assert "current_bid_amount" in str(err.value)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, root, "featured", strict=True)
+    out = tempfile.mkdtemp(prefix="strict-out-", dir="/tmp")
+    with pytest.raises(SchemaMismatch):
+        load_domain_tables(spark, root, output_dir=out)
+    assert os.listdir(out) == []
