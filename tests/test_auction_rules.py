@@ -262,3 +262,22 @@ def test_tie_goes_to_earliest_bid(spark):
     out = settlement.settle(settlement.day_range(spark, "2026-05-01", "2026-05-01"), t.bid_cycles, t.bids,
                             t.featured, t.event_attendance).first()
     assert out["winning_bid_id"] == 5
+
+
+def test_replay_wins_block_later_places(spark):
+    cmds = []
+    for i, day in enumerate(["2026-03-01", "2026-03-02", "2026-03-03", "2026-03-04"]):
+        cmds.append((10 * i + 1, _ts(day + " 09:00:00"), _ts(day + " 09:00:00"), 1, "place", "50"))
+        cmds.append((10 * i + 2, _ts(day + " 10:00:00"), _ts(day + " 10:00:00"), 2, "place", "40"))
+    t = _hand_tables(spark, cmds)
+    result = settlement.replay(settlement.day_range(spark, "2026-03-01", "2026-03-05"), t.bid_commands,
+                               t.bid_cycles, t.bids, t.featured, t.event_attendance, t.accounts)
+    got = {str(r["cycle_date"]): (r["outcome"], r["winner_account_id"], r["accepted_commands"])
+           for r in _rows(result["outcomes"])}
+    assert got == {
+        "2026-03-01": ("winner_selected", 1, 2), "2026-03-02": ("winner_selected", 1, 2),
+        "2026-03-03": ("winner_selected", 1, 2), "2026-03-04": ("winner_selected", 2, 1),
+        "2026-03-05": ("no_cycle", None, 0),
+    }
+    reasons = {r["command_id"]: r["reason"] for r in _rows(result["decisions"])}
+    assert reasons[31] == "limit_reached"
