@@ -138,18 +138,31 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
         parts.append(_shared_value_rows(df, table, "primary_key", F.col(first)))
-        for col, (parent, parent_key) in PARENTS.items():
-            if col not in df.columns or col == first:
-                continue
-            parent_ids = tables[parent].select(F.col(parent_key).alias(col)).where(F.col(col).isNotNull()).distinct()
-            orphans = df.where(F.col(col).isNotNull()).join(parent_ids, col, "left_anti")
-            parts.append(
-                orphans.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit("reference").alias("rule"),
-                    F.col(first).cast("bigint").alias("row_id"),
+    # References: all child columns naming the same parent are checked with
+    # one anti-join against that parent's ids.
+    for col, (parent, parent_key) in PARENTS.items():
+        refs = []
+        for table in CHECKED_TABLES:
+            df = tables[table]
+            first = df.columns[0]
+            if col in df.columns and col != first:
+                refs.append(
+                    df.where(F.col(col).isNotNull()).select(
+                        F.lit(table).alias("table_name"), F.col(first).cast("bigint").alias("row_id"),
+                        F.col(col).alias("_ref"),
+                    )
                 )
+        if not refs:
+            continue
+        children = refs[0]
+        for r in refs[1:]:
+            children = children.unionByName(r)
+        parent_ids = tables[parent].select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+        parts.append(
+            children.join(parent_ids, "_ref", "left_anti").select(
+                "table_name", F.lit("reference").alias("rule"), "row_id"
             )
+        )
     for table, col, ignore_case in UNIQUE_KEYS:
         key = F.lower(F.col(col)) if ignore_case else F.col(col)
         parts.append(_shared_value_rows(tables[table], table, "unique", key))
