@@ -29,6 +29,15 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value) with the value computed once, however often use refers to it.
+
+    Without this, an expression used within a lambda is computed again for
+    each element.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def uniform(*parts: Column) -> Column:
     """A number in [0, 1) fixed by the parts' values."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") * F.lit(2.0**-53)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laurel.llm.common import bound
+
 # Notices as licensors ask for them to be written, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -28,13 +30,16 @@ CONTAINED = 0.8  # part of a notice's shingles that its place must hold
 MAX_SHINGLES = 200_000  # of all templates together: they are sent to every task
 
 
-def with_shingles(rows: DataFrame, text: str) -> DataFrame:
-    """Add the hashes of a text's runs of WORDS words; words are runs of letters and digits."""
+def shingles(text: Column) -> Column:
+    """Hashes of a text's runs of WORDS words; words are runs of letters and digits."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    shingle = lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(WORDS)))
-    count = F.size("words") - F.lit(WORDS - 1)
-    hashes = F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), shingle)).otherwise(F.array().cast("array<bigint>"))
-    return rows.withColumn("words", words).withColumn("shingles", hashes).drop("words")
+
+    def hashed(words: Column) -> Column:
+        last = F.size(words) - F.lit(WORDS)
+        shingle = lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WORDS)))
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), shingle)).otherwise(F.array().cast("array<bigint>"))
+
+    return bound(words, hashed)
 
 
 def band_values(window: Column) -> Column:
@@ -71,8 +76,8 @@ def scan_licenses(
     notice, null and empty texts give no row; repeated rows count together.
     """
     spark = docs.sparkSession
-    known = with_shingles(spark.createDataFrame(notices, "license string, notice string"), "notice")
-    known = known.withColumn("template", F.xxhash64("license", "notice")).select("template", "license", F.array_distinct("shingles").alias("notice"))
+    known = spark.createDataFrame(notices, "license string, notice string")
+    known = known.select("license", F.array_distinct(shingles(F.col("notice"))).alias("notice"))
     # The length class: the next power of two.
     known = known.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.size("notice"), F.lit(1))))).cast("int"))
     rows = known.collect()
@@ -85,13 +90,14 @@ def scan_licenses(
         by_span.setdefault(r["span"], set()).update(r["notice"])
     literal = lambda hashes: F.array(*(F.lit(h) for h in sorted(hashes))).cast("array<bigint>")
 
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = with_shingles(texts, "text").select("key", "shingles")
-    found = found.where(F.arrays_overlap("shingles", literal(set().union(*by_span.values()))))
+    any_notice = literal(set().union(*by_span.values()))
+    # A text that holds no shingle of any notice gives an empty array, and so no row.
+    matching = F.filter(F.array(shingles(F.col(text))), lambda s: F.arrays_overlap(s, any_notice))
+    found = docs.select(F.col(key).alias("key"), F.explode(matching).alias("shingles"))
     windows = [windows_with(literal(hashes), span) for span, hashes in sorted(by_span.items())]
     banded = found.select("key", F.explode(F.concat(*windows)).alias("w")).select("key", "w.*")
     banded = banded.select("*", F.posexplode(band_values(F.col("held"))).alias("band", "value"))
-    index = known.select("template", "license", "notice", "span", F.posexplode(band_values(F.col("notice"))).alias("band", "value"))
+    index = known.select("license", "notice", "span", F.posexplode(band_values(F.col("notice"))).alias("band", "value"))
     containment = F.size(F.array_intersect("notice", "held")) / F.size("notice")
     return (
         banded.join(F.broadcast(index), ["span", "band", "value"])

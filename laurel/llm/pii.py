@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laurel.llm.common import stored
+from laurel.llm.common import bound, stored
 
 # What is detected; all start where no letter or digit stands before.
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
@@ -68,8 +70,12 @@ def identity(entity: Column) -> Column:
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of an entity; the same one wherever key, entity and attempt are the same."""
     draw = lambda *parts: F.sha2(F.concat_ws("|", F.lit(key), *parts).cast("binary"), 512)
+    return bound(draw(identity(entity), attempt.cast("string")), lambda stream: replacement(entity, stream, draw))
+
+
+def replacement(entity: Column, stream: Column, draw: Callable[..., Column]) -> Column:
+    """The surrogate of an entity from its key stream, by kind."""
     name, secret = secret_parts(entity)
-    stream = draw(identity(entity), attempt.cast("string"))
     number = lambda i: F.conv(F.substr(stream, F.lit(2 * i + 1), F.lit(2)), 16, 10)
     host = F.lower(F.substring_index(entity, "@", -1))
     email = F.concat(disguised(F.substring_index(entity, "@", 1), stream), F.lit("@"), F.substr(draw(host), F.lit(1), F.lit(8)), F.lit(".example"))
@@ -85,10 +91,14 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     )
     # Short family names are drawn out, as few others have their length.
     person = F.concat(title, F.when(given != "", F.concat(first, F.lit(" "))).otherwise(""), disguised(F.rpad(family, F.greatest(F.length(family), F.lit(7)), F.lower(family)), stream))
+    code = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .-])", 0)  # a phone number keeps its country
+    whole = F.ceil(F.length(secret) / F.lit(128)).cast("int")  # hexadecimal secrets stay hexadecimal
     return (
         F.when(entity.rlike(rf"^{EMAIL}$"), email)
         .when(entity.rlike(rf"^{ADDRESS}$"), address)
         .when(entity.rlike(rf"^{PERSON}$"), person)
+        .when(entity.rlike(r"^\+"), F.concat(code, disguised(F.substr(entity, F.length(code) + 1), stream)))
+        .when(secret.rlike(r"^[0-9a-f]*[a-f][0-9a-f]*$"), F.concat(name, F.substr(F.repeat(stream, whole), F.lit(1), F.length(secret))))
         .otherwise(F.concat(name, disguised(secret, stream)))
     )
 
