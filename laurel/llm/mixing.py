@@ -55,7 +55,7 @@ def source_rates(
         weight = F.pow("bytes", F.lit(float(exponent)))
         weighted = sizes.withColumn("weight", weight)
     else:
-        named = spark.createDataFrame(list(weights.items()), "name string, weight double")
+        named = spark.createDataFrame([(k, float(v)) for k, v in weights.items()], "name string, weight double")
         weighted = (
             sizes.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
             .drop("name")
