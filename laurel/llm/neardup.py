@@ -266,7 +266,7 @@ def group_duplicates(
     signs = stored(classes.groupBy("class").agg(F.first("sign").alias("sign"), F.first("n_shingles").alias("n_shingles")), "signatures")
     buckets = signs.select("class", F.explode(keys_of("sign")).alias("group"))
     clusters = connect(buckets, signs, lambda g: close_signatures(g, percent / 100), tile=32 * TILE)
-    involved = clusters.select("class")
+    involved = clusters.select("class").hint("merge")  # it grows with the corpus: never broadcast
     sets = classes.join(involved, "class", "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles"))
     members = clusters.select(F.col("component").alias("group"), "class")
     linked = connect(members, stored(sets, "shingle-sets"), lambda g: similar_sets(g, percent), tile=TILE)
