@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -127,7 +128,7 @@ def fit_severity(
         .select("grade", vocabulary("text").alias("words"))
         .toPandas()
     )
-    words, grades = [set(x.split()) for x in rows["words"]], rows["grade"].to_numpy(np.int64)
+    words, grades = [set(map(sys.intern, x.split())) for x in rows["words"]], rows["grade"].to_numpy(np.int64)
     model = fit_ordinal(words, grades)
     if len(model.grades) > 1:
         severity, _ = model.severity(rows["words"].tolist())
