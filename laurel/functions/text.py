@@ -14,15 +14,17 @@ WHITE_SPACE = r"[\s\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF
 # keeps white space significant.
 TEXT_COLLATION = "UNICODE_CI_AI"
 
+# Patterns end in \z: $ would also match before a final line break.
+
 # One address of the form local@domain.tld with no white space.
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 # A web link: optional http or https scheme, a host of dot-separated labels
 # ending in a top-level label of two or more letters, then an optional path,
 # query or fragment; no white space anywhere.
 URL_PATTERN = (
     r"^(https?://)?([A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}"
-    r"(:[0-9]{1,5})?([/?#][^\s]*)?$"
+    r"(:[0-9]{1,5})?([/?#][^\s]*)?\z"
 )
 
 

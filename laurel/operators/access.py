@@ -40,8 +40,12 @@ AUTH_FORM_PATHS = ["/auth/register", "/auth/login", "/auth/forgot-password", "/a
 
 
 def api_requests(requests: DataFrame) -> DataFrame:
-    """Requests to the API (url path starting with /api/)."""
-    return requests.where(url_path("url").startswith("/api/"))
+    """Requests to the API (url path starting with /api/).
+
+    The prefix holds no query string, so the whole url can be tested, which
+    the Parquet scan does itself.
+    """
+    return requests.where(F.col("url").startswith("/api/"))
 
 
 def auth_form_posts(requests: DataFrame) -> DataFrame:
@@ -175,7 +179,7 @@ def token_usage(logged: DataFrame, api_tokens: DataFrame) -> DataFrame:
     )
 
 
-def approx_token_usage(logged: DataFrame, api_tokens: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_token_usage(logged: DataFrame, api_tokens: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """token_usage with the distinct-endpoint count estimated by a HyperLogLog sketch."""
     stats = logged.groupBy("api_token_id").agg(
         F.count(F.lit(1)).alias("total_requests"),

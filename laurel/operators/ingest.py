@@ -84,6 +84,6 @@ REQUEST_PARAMS = T.StructType(
 def request_parameters(requests: DataFrame) -> DataFrame:
     """Typed query-string parameters of every request that carries a query string."""
     with_query = requests.where(F.instr("url", "?") > 0).withColumn(
-        "_query", F.substring_index("url", "?", -1)
+        "_query", F.substr("url", F.instr("url", "?") + 1)
     )
     return ingest_form(with_query, "_query", REQUEST_PARAMS, ["request_id", "url"])

@@ -30,6 +30,27 @@ def eligible_members(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def profile_completeness(
+    accounts: DataFrame, profiles: DataFrame, qualifications: DataFrame, employment: DataFrame
+) -> DataFrame:
+    """For every eligible member, the profile sections without any entry.
+
+    Columns: profile_id, account_id, full_name, email, empty_sections (an empty
+    array for a complete profile).
+    """
+    entries = qualifications.select("profile_id", "section").union(
+        employment.select("profile_id", F.lit("employment"))
+    )
+    filled = entries.groupBy("profile_id").agg(F.collect_set("section").alias("_filled"))
+    sections = F.array(*(F.lit(s) for s in ["degree", "certification", "licence", "short_course", "employment"]))
+    missing = F.filter(sections, lambda s: ~F.coalesce(F.array_contains(F.col("_filled"), s), F.lit(False)))
+    return (
+        eligible_members(accounts, profiles)
+        .join(filled, "profile_id", "left")
+        .select("profile_id", "account_id", "full_name", "email", missing.alias("empty_sections"))
+    )
+
+
 def _qualification_struct() -> Column:
     return F.struct(
         F.col("entry_id"),

@@ -246,10 +246,16 @@ def overdue_days(bid_cycles: DataFrame, as_of: str, closing_hour: int = 18) -> D
 
 # ---- replay of a command log with daily settlement --------------------------
 
-# Candidates kept per day in a replay.  A month has at most 31 feature dates,
-# so at most floor(31 / 3) = 10 accounts can be at quota in any month: the
-# replay's winner is always among a day's 11 best bids.
-REPLAY_CANDIDATES = 11
+def replay_candidates(days: DataFrame, featured: DataFrame) -> int:
+    """How many of a day's best bids a replay must keep to hold its winner.
+
+    An account at quota has at least BASE_LIMIT features in the month, stored or
+    won in the replay, so no more than (features of the fullest month + days
+    of the replay) / BASE_LIMIT accounts can be passed over.
+    """
+    months = featured.groupBy(month_of("featured_date").alias("month")).agg(F.count("*").alias("n"))
+    fullest = months.agg(F.max("n")).first()[0] or 0
+    return 1 + (fullest + days.count()) // BASE_LIMIT
 
 
 def _replay_fold(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -320,8 +326,8 @@ def replay(
     1. Admit all commands with stored quota only; a blocked account can only
        lose bids, never change anyone else's, so every other final bid is
        already right.
-    2. Keep each day's 11 best bids (new and stored) and fold them in date
-       order: the only sequential step, over at most 11 rows per day.
+    2. Keep each day's best bids (new and stored), as many as accounts can be at
+       quota and one more, and fold them in date order: the only sequential step.
     3. Turn the replay's own wins into blocked (account, day) pairs and admit
        again with them, giving the final decisions, bids and revisions.
 
@@ -347,7 +353,9 @@ def replay(
     rank_w = Window.partitionBy("cycle_date").orderBy(
         F.col("current_bid_amount").desc(), "created_at", "bid_id"
     )
-    best = pool.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= REPLAY_CANDIDATES)
+    best = pool.withColumn("rank", F.row_number().over(rank_w)).where(
+        F.col("rank") <= replay_candidates(days, featured)
+    )
     quota = monthly_quota(featured, event_attendance)
     best = best.withColumn("month", month_of("cycle_date")).join(quota, ["account_id", "month"], "left")
     day_state = F.broadcast(days).join(

@@ -61,7 +61,7 @@ def api_gateway_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows = access.request_log_rows(access.gateway(t.web_requests, t.api_tokens))
     out = output_dir or new_run_dir(spark, "api_gateway_log")
     path = os.path.join(out, "api_request_logs")
-    write_day_partitioned(rows, path, "created_at")
+    write_day_partitioned(rows, path, "created_at", key="request_id")
     return read_day_partitioned(spark, path)
 
 
@@ -85,7 +85,7 @@ def auth_login_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = login_audit(t.web_requests, t.accounts)
     out = output_dir or new_run_dir(spark, "auth_login_audit")
     path = os.path.join(out, "auth_audit_logs")
-    write_day_partitioned(rows, path, "created_at")
+    write_day_partitioned(rows, path, "created_at", key="request_id")
     return read_day_partitioned(spark, path)
 
 

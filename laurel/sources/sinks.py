@@ -11,19 +11,31 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laurel.session import cut_lineage
 
-def write_day_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:
+
+def write_day_partitioned(
+    df: DataFrame, path: str, ts_col: str, day_col: str = "day", key: str | None = None
+) -> None:
     """Write rows partitioned by the UTC day of ``ts_col``.
 
     Dynamic partition overwrite replaces only the days present in ``df``, so
-    rerunning over the same input never writes a row twice.
+    rerunning over the same input never writes a row twice.  With ``key`` the
+    rows are appended: stored rows of those days stay unless ``df`` has their
+    key.  A large day is written by several tasks.
     """
+    rows = df.withColumn(day_col, F.to_date(F.col(ts_col)))
+    if key and (earlier := _stored_log(df.sparkSession, path)) is not None:
+        rows = cut_lineage(rows)
+        touched = earlier.join(F.broadcast(rows.select(day_col).distinct()), day_col, "left_semi")
+        kept = touched.join(rows.select(key), key, "left_anti").select(rows.columns)
+        rows = rows.union(cut_lineage(kept))
     (
-        df.withColumn(day_col, F.to_date(F.col(ts_col)))
-        .repartition(day_col)
+        rows.hint("rebalance", day_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
@@ -31,6 +43,16 @@ def write_day_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str =
     )
 
 
+def _stored_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The log written at a path before, or None if there is no such path."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_day_partitioned(spark: SparkSession, path: str, day_col: str = "day") -> DataFrame:
     return spark.read.parquet(path).drop(day_col)
 

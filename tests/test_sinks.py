@@ -74,3 +74,13 @@ def test_strict_load_rejects_wrong_schema(spark, small_dir):
     with pytest.raises(SchemaMismatch):
         load_domain_tables(spark, root, output_dir=out)
     assert os.listdir(out) == []
+
+
+def test_late_row_is_appended_to_its_day(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-", dir="/tmp"), "log")
+    t = dt.datetime(2026, 1, 1, 12)
+    rows = spark.createDataFrame([(0, t), (1, t)], "id long, ts timestamp")
+    late = spark.createDataFrame([(2, t), (1, t)], "id long, ts timestamp")
+    for batch in (rows, late, late):
+        write_day_partitioned(batch, path, "ts", key="id")
+    assert sorted(r["id"] for r in read_day_partitioned(spark, path).collect()) == [0, 1, 2]
