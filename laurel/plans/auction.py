@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.operators import auction
+from laurel.operators import auction, insights
 from laurel.sources.tables import load_tables
 
 # The snapshot the tables were taken at, used as the default clock.
@@ -57,3 +57,9 @@ def bidder_summary(spark: SparkSession, data_dir: str, day: str = SUMMARY_DAY) -
 def featured_history(spark: SparkSession, data_dir: str, limit: str | None = None) -> DataFrame:
     t = load_tables(spark, data_dir)
     return auction.featured_history(t.featured, t.accounts, limit)
+
+
+def bidder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members who first bid in a month bid again in each later month."""
+    t = load_tables(spark, data_dir)
+    return insights.bidder_retention(t.bids, t.bid_cycles)
