@@ -275,6 +275,30 @@ def classify_logins(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def sign_in_attacks(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Limiter windows of the sign-in forms in which requests were rejected.
+
+    Columns: ip_address, window_start, requests, rejected, accounts_tried
+    (distinct accounts that login posts name, rejected posts included),
+    accounts_entered (those that an allowed post signed in to).
+    """
+    limited = auth_rate_limit(requests)
+    posts = login_posts(requests).select("request_id", "form_email", "password_ok").distinct()
+    logins = classify_logins(posts, accounts).select("request_id", "account_id", "outcome")
+    entered = F.when(F.col("allowed") & (F.col("outcome") == "success"), F.col("account_id"))
+    return (
+        limited.join(logins, "request_id", "left")
+        .groupBy("ip_address", "window_start")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~F.col("allowed")).alias("rejected"),
+            F.count_distinct("account_id").alias("accounts_tried"),
+            F.sort_array(F.collect_set(entered)).alias("accounts_entered"),
+        )
+        .where("rejected > 0")
+    )
+
+
 def login_audit_rows(classified: DataFrame) -> DataFrame:
     """Audit-log rows of classified, limiter-allowed logins."""
     return classified.where(F.col("audit_action").isNotNull()).select(

@@ -108,6 +108,25 @@ def from_epoch_us(values: np.ndarray) -> pd.Series:
     return pd.Series(np.asarray(values, dtype="int64").astype("datetime64[us]"))
 
 
+def replay_windows(ts: np.ndarray, window_us: int, start: int | None, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Window start and position of each request of one key, given in order.
+
+    ``start`` and ``count`` are the window open before the first request (None
+    if there is none).  The replay jumps from window to window.
+    """
+    starts, positions = np.empty(len(ts), "i8"), np.empty(len(ts), "i4")
+    at = 0
+    while at < len(ts):
+        if start is None or ts[at] > start + window_us:
+            start, count = int(ts[at]), 0
+        end = max(at + 1, int(np.searchsorted(ts, start + window_us, "right")))
+        starts[at:end] = start
+        positions[at:end] = np.arange(count + 1, count + 1 + end - at)
+        count += end - at
+        at = end
+    return starts, positions
+
+
 # Chunks cut long segments so that no task replays more than this much time of
 # one address; a chunk's effect on the next is summarised and folded first.
 CHUNK = _dt.timedelta(hours=1)
@@ -255,30 +274,19 @@ def _scan_chunks(window_us: int, max_requests: int):
             has_seed = seed.any()
             seed_ws = to_epoch_us(pdf["_seed_ws"].fillna(pd.Timestamp(0))) if has_seed else None
             seed_pos = pdf["_seed_pos"].fillna(0).to_numpy(dtype="int64") if has_seed else None
-            in_ws = pdf["_in_ws"].to_numpy(dtype="float64", na_value=np.nan)
-            in_cnt = pdf["_in_cnt"].to_numpy(dtype="float64", na_value=np.nan)
-            n = len(pdf)
-            starts = np.empty(n, dtype="int64")
-            pos = np.empty(n, dtype="int32")
-            group_start = np.zeros(n, dtype=bool)
-            group_start[bounds[:-1]] = True
-            win_start = count = 0
-            for i in range(n):
-                t = ts[i]
-                if group_start[i]:
-                    if not np.isnan(in_ws[i]):
-                        win_start, count = int(pdf["_in_ws"].iat[i]), int(pdf["_in_cnt"].iat[i])
-                        if t > win_start + window_us:
-                            win_start, count = t, 0
-                    elif seed[i]:
-                        win_start, count = int(seed_ws[i]), int(seed_pos[i]) - 1
-                    else:
-                        win_start, count = t, 0
-                elif t > win_start + window_us:
-                    win_start, count = t, 0
-                count += 1
-                starts[i] = win_start
-                pos[i] = count
+            inherits = pdf["_in_ws"].notna().to_numpy()
+            in_ws = pdf["_in_ws"].fillna(0).to_numpy(dtype="int64")
+            in_cnt = pdf["_in_cnt"].fillna(0).to_numpy(dtype="int64")
+            starts = np.empty(len(pdf), dtype="int64")
+            pos = np.empty(len(pdf), dtype="int32")
+            for first, end in zip(bounds[:-1], bounds[1:]):
+                if inherits[first]:
+                    opened = int(in_ws[first]), int(in_cnt[first])
+                elif seed[first]:
+                    opened = int(seed_ws[first]), int(seed_pos[first]) - 1
+                else:
+                    opened = None, 0
+                starts[first:end], pos[first:end] = replay_windows(ts[first:end], window_us, *opened)
             out = pdf[["_key_value", "ts", "request_id", "_seed"]].copy()
             out["window_start"] = from_epoch_us(starts).to_numpy()
             out["position"] = pos

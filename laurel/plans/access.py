@@ -89,6 +89,12 @@ def auth_login_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_day_partitioned(spark, path)
 
 
+def sign_in_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that ran into the sign-in limit, and the accounts they tried and entered."""
+    t = load_tables(spark, data_dir)
+    return access.sign_in_attacks(t.web_requests, t.accounts)
+
+
 def account_lookup_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return access.account_lookup_by_email(t.web_requests, t.accounts)

@@ -1,125 +1,141 @@
-"""Structured Streaming jobs over the request log and the bid command log.
-
-Each job reads its table as a file stream in arrival order (the table is
-first landed as arrival-ordered files, one micro-batch each), removes
-repeated deliveries with ``dropDuplicatesWithinWatermark``, and hands every
-micro-batch to a :class:`BufferedStream` that decides rows once the
-lateness bound has passed them.  Progress lives in the stream checkpoint and
-the sink's committed batches, so a restarted job continues where it stopped.
-The returned DataFrame is the job's complete committed output.
+"""Continuous jobs over the request log and the bid command log.
+
+Each job reads its table as a file stream: files that arrive later are taken in
+by the next run.  Progress is kept in the stream's checkpoint beside the output,
+so a job started again with the same ``output_dir`` goes on where it stopped.
+The returned DataFrame is the job's whole output so far.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laurel.operators import access, ratelimit
 from laurel.schemas import SCHEMAS
 from laurel.session import new_run_dir
 from laurel.sources.tables import load_tables, table_path
-from laurel.streaming import jobs
-from laurel.streaming.buffered import BufferedStream, land_in_arrival_order
+from laurel.streaming import auction, limiter
 
-# Lateness bounds promised by the logs, plus a margin for the watermark.
-REQUEST_LATENESS = _dt.timedelta(hours=48)
+# Lateness bounds promised by the logs, plus a margin for requests.
+REQUEST_LATENESS = _dt.timedelta(hours=49)
 COMMAND_LATENESS = _dt.timedelta(hours=6)
-MARGIN = _dt.timedelta(hours=1)
-ARRIVAL_FILES = 4
 SETTLEMENT_DAYS = (_dt.date(2026, 1, 4), _dt.date(2026, 1, 10))
+FILES_PER_BATCH = 1000
+
 
+def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table's files as a stream, oldest first.
 
-def _hours(delta: _dt.timedelta) -> str:
-    return f"{int(delta.total_seconds() // 3600)} hours"
+    The path is given as a pattern, so that the table may be a folder or a single file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(table_path(data_dir, table).removesuffix(".parquet") + "[.]parquet")
 
 
-def replay_as_stream(
+def _requests_job(
     spark: SparkSession,
     data_dir: str,
-    table: str,
-    id_col: str,
-    lateness: _dt.timedelta,
     root: str,
-    files: int = ARRIVAL_FILES,
+    relevant: Callable[[DataFrame], DataFrame],
+    window: _dt.timedelta,
+    max_requests: int,
+    entries: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The table as a deduplicated stream in arrival (received_at) order."""
-    landing = os.path.join(root, "landing")
-    land_in_arrival_order(
-        spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)), landing, "received_at", files
-    )
-    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(landing)
-    return stream.withWatermark("ts", _hours(lateness + MARGIN)).dropDuplicatesWithinWatermark([id_col])
-
-
-def run_buffered(stream: DataFrame, sink: BufferedStream, root: str) -> None:
-    """Run a stream to the end of its input through ``sink``, then drain it."""
-    query = (
-        stream.writeStream.foreachBatch(sink)
+    """Run the limiter over the requests that arrived; everything written so far."""
+    requests = relevant(table_stream(spark, data_dir, "web_requests"))
+    decided = limiter.decided_stream(requests, window, max_requests, REQUEST_LATENESS)
+    if entries:
+        decided = limiter.with_entries(decided, entries(requests))
+    written = os.path.join(root, "decisions")
+    (
+        decided.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
-        .start()
+        .start(written)
+        .awaitTermination()
     )
-    query.awaitTermination()
-    sink.finish()
+    return spark.read.schema(decided.schema).parquet(written)
 
 
-def _requests_job(spark, data_dir, output_dir, name, row_filter, step, out_name, latest=False):
-    root = output_dir or new_run_dir(spark, name)
-    stream = replay_as_stream(spark, data_dir, "web_requests", "request_id", REQUEST_LATENESS, root)
-    sink = BufferedStream(spark, os.path.join(root, "sink"), step, REQUEST_LATENESS + MARGIN)
-    run_buffered(row_filter(stream), sink, root)
-    return sink.latest_output(out_name) if latest else sink.output(out_name)
+def _api_decisions(spark: SparkSession, data_dir: str, root: str, max_requests: int) -> DataFrame:
+    written = _requests_job(spark, data_dir, root, access.api_requests, ratelimit.API_WINDOW, max_requests)
+    return limiter.latest_decisions(written)
 
 
-def stream_rate_limit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """API limiter decisions, decided continuously per client address."""
-    return _requests_job(
-        spark, data_dir, output_dir, "stream_rate_limit", access.api_requests,
-        jobs.rate_limit_step(ratelimit.API_WINDOW, ratelimit.API_MAX), "decisions",
-    )
+def stream_rate_limit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_requests: int = ratelimit.API_MAX
+) -> DataFrame:
+    """API limiter decisions, made continuously per client address."""
+    root = output_dir or new_run_dir(spark, "stream_rate_limit")
+    return ratelimit.decisions(_api_decisions(spark, data_dir, root, max_requests), "ip_address")
+
+
+def stream_rate_limit_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_requests: int = ratelimit.API_MAX
+) -> DataFrame:
+    """Each address's bursts of API requests with the share that the limiter rejected."""
+    root = output_dir or new_run_dir(spark, "stream_rate_limit_sessions")
+    return limiter.bursts(_api_decisions(spark, data_dir, root, max_requests))
 
 
 def stream_api_gateway(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The API request log, appended continuously."""
     tokens = load_tables(spark, data_dir).api_tokens
-    return _requests_job(
-        spark, data_dir, output_dir, "stream_api_gateway", access.api_requests,
-        jobs.gateway_step(tokens), "log",
+
+    def entries(requests: DataFrame) -> DataFrame:
+        classified = access.classify_requests(requests, tokens)
+        return access.request_log_rows(classified.withColumn("allowed", F.lit(True)))
+
+    root = output_dir or new_run_dir(spark, "stream_api_gateway")
+    return limiter.allowed_entries(
+        _requests_job(spark, data_dir, root, access.api_requests, ratelimit.API_WINDOW, ratelimit.API_MAX, entries)
     )
 
 
 def stream_token_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per-token usage kept current while the request log streams in."""
-    tokens = load_tables(spark, data_dir).api_tokens
-    return _requests_job(
-        spark, data_dir, output_dir, "stream_token_usage", access.api_requests,
-        jobs.gateway_step(tokens, with_usage=True), "usage", latest=True,
+    """Per-token usage of the continuously written request log."""
+    root = output_dir or new_run_dir(spark, "stream_token_usage")
+    logged = stream_api_gateway(spark, data_dir, root).select(
+        "api_token_id", F.col("endpoint_accessed").alias("url"), F.col("created_at").alias("ts")
     )
+    return access.token_usage(logged, load_tables(spark, data_dir).api_tokens)
 
 
 def stream_login_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sign-in limiter and login audit rows, appended continuously."""
+    """Login audit rows behind the sign-in limiter, appended continuously."""
     accounts = load_tables(spark, data_dir).accounts
-    return _requests_job(
-        spark, data_dir, output_dir, "stream_login_audit", access.auth_form_posts,
-        jobs.login_audit_step(accounts), "audit",
+
+    def entries(requests: DataFrame) -> DataFrame:
+        return access.login_audit_rows(access.classify_logins(access.login_posts(requests), accounts))
+
+    root = output_dir or new_run_dir(spark, "stream_login_audit")
+    return limiter.allowed_entries(
+        _requests_job(spark, data_dir, root, access.auth_form_posts, ratelimit.AUTH_WINDOW, ratelimit.AUTH_MAX, entries)
     )
 
 
-def _commands_job(spark, data_dir, output_dir, name, step, out_name):
-    root = output_dir or new_run_dir(spark, name)
-    stream = replay_as_stream(spark, data_dir, "bid_commands", "command_id", COMMAND_LATENESS, root)
-    sink = BufferedStream(spark, os.path.join(root, "sink"), step, COMMAND_LATENESS + MARGIN)
-    run_buffered(stream, sink, root)
-    return sink.output(out_name)
+def _commands_job(spark: SparkSession, data_dir: str, root: str, update: Callable[[DataFrame, int], None]) -> None:
+    """Hand the bid commands that arrived to ``update``, batch by batch."""
+    (
+        table_stream(spark, data_dir, "bid_commands").writeStream.foreachBatch(update)
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 def stream_bid_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bid admission and revisions maintained as commands arrive."""
-    t = load_tables(spark, data_dir)
-    return _commands_job(spark, data_dir, output_dir, "stream_bid_ledger", jobs.bid_ledger_step(t), "decisions")
+    """Bid admission, revisions and bids, kept current as commands arrive."""
+    root = output_dir or new_run_dir(spark, "stream_bid_ledger")
+    ledger = auction.Ledger(load_tables(spark, data_dir), root)
+    _commands_job(spark, data_dir, root, ledger.update)
+    return ledger.read("decisions")
 
 
 def stream_settlement(
@@ -129,13 +145,9 @@ def stream_settlement(
     first_day: _dt.date = SETTLEMENT_DAYS[0],
     last_day: _dt.date = SETTLEMENT_DAYS[1],
 ) -> DataFrame:
-    """Settle each day once its 18:00 cutoff plus the lateness bound has passed."""
-    t = load_tables(spark, data_dir)
-    days = [first_day + _dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    # Settlement waits for the lateness bound itself, so the sink's watermark
-    # carries no extra margin here.
+    """Settle each day once its cutoff and the lateness bound have passed, and the rest at the end of the input."""
     root = output_dir or new_run_dir(spark, "stream_settlement")
-    stream = replay_as_stream(spark, data_dir, "bid_commands", "command_id", COMMAND_LATENESS, root)
-    sink = BufferedStream(spark, os.path.join(root, "sink"), jobs.settlement_step(t, days), COMMAND_LATENESS)
-    run_buffered(stream, sink, root)
-    return sink.output("outcomes")
+    settling = auction.Settling(load_tables(spark, data_dir), root, first_day, last_day, COMMAND_LATENESS)
+    _commands_job(spark, data_dir, root, settling.update)
+    settling.finish()
+    return settling.outcomes()

@@ -29,7 +29,7 @@ def write_day_partitioned(
     key.  A large day is written by several tasks.
     """
     rows = df.withColumn(day_col, F.to_date(F.col(ts_col)))
-    if key and (earlier := _stored_log(df.sparkSession, path)) is not None:
+    if key and (earlier := stored_log(df.sparkSession, path)) is not None:
         rows = cut_lineage(rows)
         touched = earlier.join(F.broadcast(rows.select(day_col).distinct()), day_col, "left_semi")
         kept = touched.join(rows.select(key), key, "left_anti").select(rows.columns)
@@ -43,12 +43,12 @@ def write_day_partitioned(
     )
 
 
-def _stored_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """The log written at a path before, or None if there is no such path."""
+def stored_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The log written at a path before, or None if there is no such path or no row was ever written."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
@@ -101,11 +101,8 @@ def publish_snapshots(
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Newest published version below ``root`` (None when nothing is published)."""
-    try:
-        row = spark.read.parquet(os.path.join(root, "_manifest")).agg(F.max("version")).first()
-    except Exception:
-        return None
-    return row[0] if row else None
+    manifest = stored_log(spark, os.path.join(root, "_manifest"))
+    return manifest.agg(F.max("version")).first()[0] if manifest is not None else None
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:

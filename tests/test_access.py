@@ -220,3 +220,22 @@ def test_audit_rows_only_for_audited_outcomes(spark, small_dir):
     actions = {r["action"] for r in out.select("action").distinct().collect()}
     assert actions <= {"login_failed", "login_success"}
     assert out.count() == out.select("request_id").distinct().count()
+
+
+def test_sign_in_attacks_agree_with_decisions_and_logins(spark, small_dir):
+    decided = access_plans.auth_rate_limit_decisions(spark, small_dir).toPandas()
+    logins = access_plans.classify_logins(spark, small_dir).toPandas().set_index("request_id")
+    want = {}
+    for (address, start), window in decided.groupby(["ip_address", "window_start"], dropna=False):
+        if window["allowed"].all():
+            continue
+        posts = window[window["request_id"].isin(logins.index)]
+        tried = logins.loc[posts["request_id"], "account_id"].dropna()
+        let_in = logins.loc[posts[posts["allowed"]]["request_id"]]
+        entered = let_in[let_in["outcome"] == "success"]["account_id"]
+        want[address, start] = (len(window), int((~window["allowed"]).sum()), tried.nunique(), sorted(set(entered.astype(int))))
+    got = {
+        (r["ip_address"], r["window_start"]): (r["requests"], r["rejected"], r["accounts_tried"], [int(a) for a in r["accounts_entered"]])
+        for _, r in access_plans.sign_in_attacks(spark, small_dir).toPandas().iterrows()
+    }
+    assert want and got == want

@@ -1,66 +1,94 @@
-"""Streaming jobs equal their batch versions, also across a stop and restart."""
+"""Streaming jobs equal their batch versions, also when more input arrives after a finished run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import tempfile
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from laurel.operators import access
-from laurel.plans import access as access_plans
-from laurel.plans import bidding as bidding_plans
-from laurel.plans import streams
-from laurel.schemas import SCHEMAS
-from laurel.sources.tables import table_path
-from laurel.streaming import jobs
-from laurel.streaming.buffered import BufferedStream, land_in_arrival_order
+from laurel.plans import access, bidding, streams
+from laurel.sources.tables import load_tables, table_path
 
+from .helpers import spark_rows
 
-def _same(a, b, cols):
-    a, b = a.select(*cols), b.select(*cols)
-    return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
+def same(got, want):
+    assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
 
-def test_stream_rate_limit_equals_batch(spark, tiny_dir):
-    got = streams.stream_rate_limit(spark, tiny_dir)
-    want = access_plans.api_rate_limit_decisions(spark, tiny_dir)
-    assert _same(got, want, want.columns)
 
+class Arriving:
+    """A copy of a data folder in which one table arrives in three parts, in order of receipt."""
 
-def test_stream_bid_ledger_equals_batch(spark, tiny_dir):
-    got = streams.stream_bid_ledger(spark, tiny_dir)
-    want = bidding_plans.admit_bid_commands(spark, tiny_dir)
-    assert _same(got, want, want.columns)
+    def __init__(self, spark, data_dir, folder, table):
+        for name in os.listdir(data_dir):
+            if name != f"{table}.parquet":
+                shutil.copy(os.path.join(data_dir, name), folder)
+        self.folder, self.path = str(folder), table_path(str(folder), table)
+        rows = load_tables(spark, data_dir)[table]
+        received = F.unix_micros("received_at")
+        low, high = rows.select(received.alias("at")).approxQuantile("at", [0.3, 0.7], 0.001)
+        self.parts = [rows.where(received < low), rows.where((received >= low) & (received < high)), rows.where(received >= high)]
 
+    def next_part(self):
+        self.parts.pop(0).coalesce(2).write.mode("append").parquet(self.path)
 
-def test_restart_neither_loses_nor_repeats(spark, tiny_dir):
-    root = tempfile.mkdtemp(prefix="restart-", dir="/tmp")
-    table = spark.read.schema(SCHEMAS["web_requests"]).parquet(table_path(tiny_dir, "web_requests"))
-    cut = table.approxQuantile("request_id", [0.5], 0.0)[0]
-    landing = os.path.join(root, "landing")
-    step = jobs.rate_limit_step(max_requests=2)
-    sink = BufferedStream(spark, os.path.join(root, "sink"), step, streams.REQUEST_LATENESS + streams.MARGIN)
 
-    def run():
-        stream = spark.readStream.schema(SCHEMAS["web_requests"]).option("maxFilesPerTrigger", 1).parquet(landing)
-        stream = stream.withWatermark("ts", "49 hours").dropDuplicatesWithinWatermark(["request_id"])
-        query = (
-            access.api_requests(stream).writeStream.foreachBatch(sink)
-            .option("checkpointLocation", os.path.join(root, "checkpoint"))
-            .trigger(availableNow=True).start()
+@pytest.mark.parametrize(
+    ("table", "job", "batch"),
+    [
+        ("web_requests", streams.stream_api_gateway, access.api_gateway_log),
+        ("web_requests", streams.stream_token_usage, access.token_usage),
+        ("web_requests", streams.stream_login_audit, access.auth_login_audit),
+        ("bid_commands", streams.stream_bid_ledger, bidding.admit_bid_commands),
+    ],
+)
+def test_equals_batch_after_every_arrival(spark, tiny_dir, tmp_path, table, job, batch):
+    data = tmp_path / "data"
+    data.mkdir()
+    arriving = Arriving(spark, tiny_dir, data, table)
+    while arriving.parts:
+        arriving.next_part()
+        got = job(spark, arriving.folder, str(tmp_path / "out"))
+        same(got, batch(spark, arriving.folder))
+    same(job(spark, arriving.folder, str(tmp_path / "out")), batch(spark, tiny_dir))  # nothing new
+
+
+def test_limiter_corrects_decisions_that_late_requests_change(spark, tiny_dir, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    arriving = Arriving(spark, tiny_dir, data, "web_requests")
+    while arriving.parts:
+        arriving.next_part()
+        got = streams.stream_rate_limit(spark, arriving.folder, str(tmp_path / "out"), max_requests=2)
+        same(got, access.api_rate_limit_decisions(spark, arriving.folder, max_requests=2))
+
+
+def test_bursts(spark, tiny_dir):
+    got = streams.stream_rate_limit_sessions(spark, tiny_dir, max_requests=2)
+    allowed = {r["request_id"]: r["allowed"] for r in access.api_rate_limit_decisions(spark, tiny_dir, max_requests=2).collect()}
+    requests = load_tables(spark, tiny_dir).web_requests.where("url LIKE '/api/%'").select("request_id", "ip_address", "ts").distinct()
+    open_bursts, bursts = {}, []
+    for r in sorted(requests.collect(), key=lambda r: (r["ts"], r["request_id"])):
+        burst = open_bursts.get(r["ip_address"])
+        if burst is None or r["ts"] - burst[-1]["ts"] > dt.timedelta(minutes=15):
+            burst = open_bursts[r["ip_address"]] = []
+            bursts.append(burst)
+        burst.append(r)
+    want = {
+        (b[0]["ip_address"], b[0]["ts"]): (
+            (b[-1]["ts"] - b[0]["ts"]).total_seconds(), len(b), sum(not allowed[r["request_id"]] for r in b) / len(b)
         )
-        query.awaitTermination()
-
-    # First part of the log arrives, the job stops; the rest arrives, the job restarts.
-    land_in_arrival_order(table.where(F.col("request_id") <= cut), landing, "received_at", 3)
-    run()
-    before = set(sink.committed())
-    sink(spark.createDataFrame([], SCHEMAS["web_requests"]), max(before))
-    assert set(sink.committed()) == before
-    land_in_arrival_order(table.where(F.col("request_id") > cut), landing, "received_at", 3)
-    run()
-    sink.finish()
-    got = sink.output("decisions")
-    want = access_plans.api_rate_limit_decisions(spark, tiny_dir, max_requests=2)
-    assert _same(got, want, want.columns)
+        for b in bursts
+    }
+    found = {(r["ip_address"], r["burst_start"]): (r["span_seconds"], r["requests"], r["rejected_share"]) for r in got.collect()}
+    assert found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_settlement_equals_replay_and_never_reopens_a_day(spark, tiny_dir, tmp_path):
+    want = bidding.backfill_auctions(spark, tiny_dir)
+    same(streams.stream_settlement(spark, tiny_dir, str(tmp_path)), want)
+    same(streams.stream_settlement(spark, tiny_dir, str(tmp_path)), want)
