@@ -86,14 +86,13 @@ def monthly_quota(featured: DataFrame, event_attendance: DataFrame, base: int =
     )
 
 
-def stored_bids_by_day(bids: DataFrame, cycles: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """Per (account_id, cycle_date) with a stored (or earlier admitted) bid: its current amount."""
-    stored = bids.join(F.broadcast(cycles.select("cycle_id", "cycle_date")), "cycle_id", "inner").select(
-        "account_id", "cycle_date", F.col("current_bid_amount").alias("amount")
+def stored_bids_by_day(bids: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Per (account_id, cycle_date) with a stored bid: its current amount and its id."""
+    stored = bids.join(F.broadcast(cycles.select("cycle_id", "cycle_date")), "cycle_id", "inner")
+    return stored.groupBy("account_id", "cycle_date").agg(
+        F.max("current_bid_amount").alias("_stored_amount"),
+        F.max_by("bid_id", F.struct("current_bid_amount", "bid_id")).alias("stored_bid_id"),
     )
-    if prior is not None:
-        stored = stored.unionByName(prior.select("account_id", "cycle_date", "amount"))
-    return stored.groupBy("account_id", "cycle_date").agg(F.max("amount").alias("_stored_amount"))
 
 
 def admit_bid_commands(
@@ -104,19 +103,15 @@ def admit_bid_commands(
     event_attendance: DataFrame,
     accounts: DataFrame,
     blocked: DataFrame | None = None,
-    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Accept or reject each place and raise command, with its reason.
 
-    ``prior`` optionally lists bids made by commands judged earlier
-    (account_id, cycle_date, amount); they count like stored bids, so a
-    command log can be admitted in consecutive parts.
-
     ``blocked`` optionally lists (account_id, cycle_date) pairs whose quota is
     used up by wins outside the stored features (a replay's own wins); their
     places are refused as limit_reached.  Returns every command column plus
     cycle_date, accepted, reason, amount (stored two-decimal amount after an
-    accepted command) and the helper columns amount_exact and is_valid.
+    accepted command), stored_bid_id (the bid that the account already had that
+    day) and the helper columns amount_exact and is_valid.
     """
     v = validate_bid_amounts(commands).withColumn("cycle_date", F.to_date("ts"))
     known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
@@ -127,7 +122,7 @@ def admit_bid_commands(
         .join(F.broadcast(cycles), "cycle_date", "left")
         .withColumn("month", month_of("cycle_date"))
         .join(quota, ["account_id", "month"], "left")
-        .join(stored_bids_by_day(bids, bid_cycles, prior), ["account_id", "cycle_date"], "left")
+        .join(stored_bids_by_day(bids, bid_cycles), ["account_id", "cycle_date"], "left")
     )
     at_quota = F.coalesce(F.col("wins"), F.lit(0)) >= F.coalesce(F.col("monthly_limit"), F.lit(BASE_LIMIT))
     if blocked is not None:
@@ -221,26 +216,18 @@ def new_bid_id(account_id: Column, cycle_date: Column) -> Column:
     return F.xxhash64(F.lit("bid"), account_id, cycle_date).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def bid_revisions(decisions: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+def bid_revisions(decisions: DataFrame) -> DataFrame:
     """One revision per accepted command; a place is revision 1, each raise the next.
 
-    ``offsets`` (account_id, cycle_date, revisions) continues the numbering
-    of bids whose earlier revisions were written before.
+    A raise of a stored bid keeps that bid's id.  The stored amount counts as its
+    revision 1, since the bids table does not tell how often it was raised.
     """
     accepted = decisions.where(F.col("accepted"))
     w = Window.partitionBy("account_id", "cycle_date").orderBy("ts", "command_id")
-    if offsets is not None:
-        accepted = accepted.join(
-            offsets.select("account_id", "cycle_date", F.col("revisions").alias("_offset")),
-            ["account_id", "cycle_date"],
-            "left",
-        )
-        number = F.row_number().over(w) + F.coalesce(F.col("_offset"), F.lit(0))
-    else:
-        number = F.row_number().over(w)
+    number = F.row_number().over(w) + F.col("stored_bid_id").isNotNull().cast("int")
     return accepted.select(
         "command_id",
-        new_bid_id(F.col("account_id"), F.col("cycle_date")).alias("bid_id"),
+        F.coalesce("stored_bid_id", new_bid_id(F.col("account_id"), F.col("cycle_date"))).alias("bid_id"),
         "account_id",
         "cycle_date",
         number.cast("int").alias("revision_number"),
@@ -250,7 +237,7 @@ def bid_revisions(decisions: DataFrame, offsets: DataFrame | None = None) -> Dat
 
 
 def bids_from_revisions(revisions: DataFrame, cycles: DataFrame) -> DataFrame:
-    """The bids table rows of new bids: last revision's amount, status active."""
+    """The bids table rows of placed or raised bids: last revision's amount, status active."""
     per_bid = revisions.groupBy("bid_id", "account_id", "cycle_date").agg(
         F.max_by("bid_amount", "revision_number").alias("current_bid_amount"),
         F.min("created_at").alias("created_at"),
@@ -269,6 +256,20 @@ def bids_from_revisions(revisions: DataFrame, cycles: DataFrame) -> DataFrame:
     )
 
 
+def bids_after(bids: DataFrame, changed: DataFrame) -> DataFrame:
+    """The whole bids table once bids were placed and raised; a raised bid keeps its creation time."""
+    raised = changed.select("bid_id", F.struct("current_bid_amount", "updated_at").alias("_raised"))
+    kept = bids.join(raised, "bid_id", "left").withColumns({
+        "current_bid_amount": F.coalesce("_raised.current_bid_amount", "current_bid_amount"),
+        "updated_at": F.coalesce("_raised.updated_at", "updated_at"),
+    })
+    placed = changed.join(bids.select("bid_id"), "bid_id", "left_anti")
+    return kept.select(bids.columns).unionByName(placed.select(bids.columns))
+
+
+NOTIFICATION = "email string, account_id bigint, status string, cycle_date date"
+
+
 def command_notifications(decisions: DataFrame, accounts: DataFrame) -> DataFrame:
     """'Bid placed' / 'Bid updated' outbox rows of accepted commands."""
     status = F.when(F.col("op") == "place", F.lit("Bid placed")).otherwise(F.lit("Bid updated"))

@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 from laurel.operators.auction import BASE_LIMIT, highest_bids, month_of
 from laurel.session import cut_lineage
 from laurel.operators.bidding import (
+    CLOSING_HOUR,
     admit_bid_commands,
     bid_revisions,
+    bids_after,
     bids_from_revisions,
     ensure_cycles,
     command_days,
@@ -31,6 +33,10 @@ from laurel.operators.bidding import (
 OUTCOMES = ["no_cycle", "already_closed", "no_bids", "limit_reached", "winner_selected"]
 
 
+BID_LIST = "array<struct<bid_id:bigint,account_id:bigint,amount:decimal(10,2)>>"
+FEATURE_COLUMNS = ["feature_id", "cycle_id", "account_id", "bid_id", "featured_date", "winning_bid_amount"]
+
+
 def day_range(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per day from start to end inclusive (column cycle_date)."""
     return spark.range(1).select(
@@ -138,34 +144,49 @@ def settle(
     )
 
 
-def settled_bids(outcomes: DataFrame, bids: DataFrame) -> DataFrame:
-    """Bids of cycles settled in the run with their new status and flag.
+def settled_in_run(outcomes: DataFrame) -> DataFrame:
+    """The outcomes that close a cycle (one row per day)."""
+    return outcomes.where(F.col("outcome").isin("no_bids", "limit_reached", "winner_selected"))
+
+
+def _marked_bids(outcomes: DataFrame, bids: DataFrame, how: str) -> DataFrame:
+    """Bids with the status and flag that settlement gives them, and cycle_date if it was settled.
 
     Winner cycles: the winning bid is won/true, the rest lost/false.
     limit_reached cycles keep their bids unchanged.
     """
-    settled = outcomes.where(F.col("outcome").isin("no_bids", "limit_reached", "winner_selected")).select(
-        "cycle_id", "outcome", "winning_bid_id"
-    )
-    joined = bids.join(F.broadcast(settled), "cycle_id", "inner")
+    settled = settled_in_run(outcomes).select("cycle_id", "cycle_date", "outcome", "winning_bid_id")
     is_win = F.col("outcome") == "winner_selected"
-    return joined.select(
-        "bid_id",
-        "cycle_id",
-        "account_id",
-        F.when(is_win & (F.col("bid_id") == F.col("winning_bid_id")), F.lit("won"))
-        .when(is_win, F.lit("lost"))
-        .otherwise(F.col("bid_status"))
-        .alias("bid_status"),
-        F.when(is_win, F.col("bid_id") == F.col("winning_bid_id")).otherwise(F.col("is_winner")).alias("is_winner"),
-    )
+    won = F.col("bid_id") == F.col("winning_bid_id")
+    return bids.join(F.broadcast(settled), "cycle_id", how).withColumns({
+        "bid_status": F.when(is_win, F.when(won, F.lit("won")).otherwise(F.lit("lost"))).otherwise(F.col("bid_status")),
+        "is_winner": F.when(is_win, won).otherwise(F.col("is_winner")),
+    }).select(*bids.columns, "cycle_date")
+
+
+def settled_bids(outcomes: DataFrame, bids: DataFrame) -> DataFrame:
+    """Bids of cycles settled in the run with their new status and flag."""
+    return _marked_bids(outcomes, bids, "inner").select("bid_id", "cycle_id", "account_id", "bid_status", "is_winner")
+
+
+def settlement_changes(
+    outcomes: DataFrame, features: DataFrame, bid_cycles: DataFrame, bids: DataFrame, accounts: DataFrame
+) -> dict[str, DataFrame]:
+    """The rows that settled days change or add, per table, each with its day as changed_day."""
+    day = F.col("cycle_date").alias("changed_day")
+    closed = bid_cycles.join(F.broadcast(settled_in_run(outcomes).select("cycle_id")), "cycle_id", "left_semi")
+    notices = settlement_notifications(outcomes, bids, accounts)
+    return {
+        "bid_cycles": closed.withColumn("status", F.lit("closed")).select("*", day),
+        "bids": _marked_bids(outcomes, bids, "inner").select(*bids.columns, day),
+        "featured": features.select(*FEATURE_COLUMNS, day),
+        "notifications": notices.select("*", day),
+    }
 
 
 def closed_cycles(outcomes: DataFrame, bid_cycles: DataFrame) -> DataFrame:
     """The cycle table with every settled cycle closed."""
-    settled = outcomes.where(F.col("outcome").isin("no_bids", "limit_reached", "winner_selected")).select(
-        "cycle_id"
-    ).withColumn("_settled", F.lit(True))
+    settled = settled_in_run(outcomes).select("cycle_id").withColumn("_settled", F.lit(True))
     return bid_cycles.join(F.broadcast(settled), "cycle_id", "left").withColumn(
         "status", F.when(F.col("_settled"), F.lit("closed")).otherwise(F.col("status"))
     ).drop("_settled")
@@ -173,17 +194,7 @@ def closed_cycles(outcomes: DataFrame, bid_cycles: DataFrame) -> DataFrame:
 
 def updated_bids(outcomes: DataFrame, bids: DataFrame) -> DataFrame:
     """The whole bids table after marking settled cycles."""
-    changes = settled_bids(outcomes, bids).select(
-        "bid_id", F.col("bid_status").alias("_s"), F.col("is_winner").alias("_w")
-    )
-    return bids.join(changes, "bid_id", "left").select(
-        *[
-            F.coalesce(F.col("_s"), F.col("bid_status")).alias("bid_status") if c == "bid_status"
-            else F.coalesce(F.col("_w"), F.col("is_winner")).alias("is_winner") if c == "is_winner"
-            else F.col(c)
-            for c in bids.columns
-        ]
-    )
+    return _marked_bids(outcomes, bids, "left").drop("cycle_date")
 
 
 def feature_rows(outcomes: DataFrame, featured: DataFrame) -> DataFrame:
@@ -244,6 +255,57 @@ def overdue_days(bid_cycles: DataFrame, as_of: str, closing_hour: int = 18) -> D
     ).select("cycle_date")
 
 
+def audit(bid_cycles: DataFrame, bids: DataFrame, featured: DataFrame, event_attendance: DataFrame) -> DataFrame:
+    """Per closed cycle its top three bids and why the first did or did not win.
+
+    tied counts the other bids at the top amount.  prior_features are the top
+    bidder's features of the month up to the day.  verdict: no_bids, won_tie, won,
+    closed (bid after the cutoff), quota, or unexplained.
+    """
+    closed = bid_cycles.where("status = 'closed'").select("cycle_id", "cycle_date")
+    settled = bids.join(F.broadcast(closed.select("cycle_id")), "cycle_id", "left_semi")
+    order = Window.partitionBy("cycle_id").orderBy(F.col("current_bid_amount").desc(), "created_at", "bid_id")
+    # Spark cuts each task's share to three rows a cycle before the shuffle.
+    ranked = settled.withColumn("rank", F.row_number().over(order)).where("rank <= 3")
+    bid = F.struct("bid_id", "account_id", F.col("current_bid_amount").alias("amount"))
+    first = F.struct("account_id", "bid_status", "created_at")
+    top = ranked.groupBy("cycle_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", bid.alias("bid")))).alias("ranked"),
+        F.min_by(first, "rank").alias("top"),
+    )
+    amounts = settled.groupBy("cycle_id", "current_bid_amount").count()
+    ties = amounts.groupBy("cycle_id").agg((F.max_by("count", "current_bid_amount") - 1).alias("tied"))
+    days = closed.join(top, "cycle_id", "left").join(ties, "cycle_id", "left")
+    days = days.withColumns({"account_id": F.col("top.account_id"), "month": month_of("cycle_date")})
+
+    held = featured.select("account_id", "featured_date")
+    prior = days.join(held, "account_id").where("featured_date BETWEEN month AND cycle_date")
+    prior = prior.groupBy("cycle_id").agg(F.count("*").alias("prior"))
+    limits = monthly_quota(featured, event_attendance).select("account_id", "month", "monthly_limit")
+    days = days.join(prior, "cycle_id", "left").join(limits, ["account_id", "month"], "left")
+
+    has_bids = F.col("top").isNotNull()
+    features = F.coalesce("prior", F.lit(0))
+    limit = F.coalesce("monthly_limit", F.lit(BASE_LIMIT))
+    cutoff = F.col("cycle_date").cast("timestamp") + F.make_dt_interval(F.lit(0), F.lit(CLOSING_HOUR))
+    won = F.col("top.bid_status") == "won"
+    return days.select(
+        "cycle_id",
+        "cycle_date",
+        F.coalesce(F.col("ranked.bid"), F.array().cast(BID_LIST)).alias("top_bids"),
+        F.coalesce("tied", F.lit(0)).cast("bigint").alias("tied"),
+        F.when(has_bids, features).cast("bigint").alias("prior_features"),
+        F.when(has_bids, limit).cast("int").alias("monthly_limit"),
+        F.when(~has_bids, "no_bids")
+        .when(won & (F.col("tied") > 0), "won_tie")
+        .when(won, "won")
+        .when(F.col("top.created_at") >= cutoff, "closed")
+        .when(features >= limit, "quota")
+        .otherwise("unexplained")
+        .alias("verdict"),
+    )
+
+
 # ---- replay of a command log with daily settlement --------------------------
 
 def replay_candidates(days: DataFrame, featured: DataFrame) -> int:
@@ -331,7 +393,7 @@ def replay(
     3. Turn the replay's own wins into blocked (account, day) pairs and admit
        again with them, giving the final decisions, bids and revisions.
 
-    Returns outcomes, decisions, revisions, bids (new) and features (new).
+    Returns outcomes, decisions, revisions, bids (placed or raised) and all cycles.
     """
     days = days.select("cycle_date").distinct()
     cmds = commands.join(F.broadcast(days), F.to_date("ts") == F.col("cycle_date"), "left_semi")
@@ -343,13 +405,8 @@ def replay(
         "cycle_id",
         "inner",
     )
-    pool = new_bids.select(
-        "cycle_date", "account_id", "bid_id", "current_bid_amount", "created_at", F.lit(False).alias("is_stored")
-    ).unionByName(
-        stored.select(
-            "cycle_date", "account_id", "bid_id", "current_bid_amount", "created_at", F.lit(True).alias("is_stored")
-        )
-    )
+    pool = bids_after(stored.withColumn("is_stored", F.lit(True)), new_bids.withColumn("is_stored", F.lit(False)))
+    pool = pool.select("cycle_date", "account_id", "bid_id", "current_bid_amount", "created_at", "is_stored")
     rank_w = Window.partitionBy("cycle_date").orderBy(
         F.col("current_bid_amount").desc(), "created_at", "bid_id"
     )

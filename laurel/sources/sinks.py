@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laurel.session import cut_lineage
 
@@ -92,17 +94,87 @@ def publish_snapshots(
     with ThreadPoolExecutor(max_workers=min(len(frames), 8)) as pool:
         for future in [pool.submit(write, name) for name in frames]:
             future.result()
-    manifest = spark.createDataFrame(
-        [(version, sorted(frames))], "version string, tables array<string>"
-    )
-    manifest.write.mode("append").parquet(os.path.join(root, "_manifest"))
+    _announce(spark, root, version, sorted(frames))
     return version
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Newest published version below ``root`` (None when nothing is published)."""
-    manifest = stored_log(spark, os.path.join(root, "_manifest"))
-    return manifest.agg(F.max("version")).first()[0] if manifest is not None else None
+MANIFEST = "version string, tables array<string>, changed_day date"
+
+
+def _announce(spark: SparkSession, root: str, version: str, tables: list[str], day: _dt.date | None = None) -> None:
+    """Make written tables visible to readers; ``day`` is set for the changes of one day."""
+    entry = spark.createDataFrame([(version, tables, day)], MANIFEST)
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(root, "_manifest"))
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    path = os.path.join(root, "_manifest")
+    return None if stored_log(spark, path) is None else spark.read.schema(MANIFEST).parquet(path)
+
+
+def publish_changes(frames: dict[str, DataFrame], days: list[_dt.date], root: str) -> None:
+    """Publish rows that replace stored rows of equal key, one day after the other.
+
+    Each frame names the day that a row belongs to in ``changed_day``.  All rows
+    are written first; then each day becomes visible on its own, with all its
+    tables together.  After a stop the announced days stand and the others count
+    as never written.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    for name, rows in frames.items():
+        target = os.path.join(root, "changes", name, f"v={version}")
+        rows.hint("rebalance", "changed_day").write.partitionBy("changed_day").parquet(target)
+    for day in sorted(days):
+        _announce(spark, root, version, sorted(frames), day)
+
+
+def published_changes(spark: SparkSession, root: str, name: str, schema: StructType, after: str = "") -> DataFrame | None:
+    """Rows of a table announced by :func:`publish_changes` after a version (None if there are none)."""
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        return None
+    announced = manifest.where(
+        F.array_contains("tables", name) & F.col("changed_day").isNotNull() & (F.col("version") > after)
+    )
+    days = [f"{version}/{day}" for version, day in announced.select("version", "changed_day").collect()]
+    if not days:
+        return None
+    base = os.path.join(root, "changes", name)
+    written = StructType([*schema.fields]).add("v", "string").add("changed_day", "date")
+    rows = spark.read.schema(written).option("basePath", base).parquet(
+        *sorted({os.path.join(base, f"v={day.split('/')[0]}") for day in days})
+    )
+    return rows.where(F.concat_ws("/", "v", "changed_day").isin(days)).select(schema.names)
+
+
+def published_table(
+    spark: SparkSession, root: str, name: str, schema: StructType, original: Callable[[], DataFrame]
+) -> DataFrame:
+    """A table as the jobs that published below ``root`` left it.
+
+    That is its newest snapshot, or the original table if none was published,
+    with later changes put in place of the rows of equal key (the first column).
+    """
+    version = latest_version(spark, root, name)
+    table = read_snapshot(spark, root, name, version).select(schema.names) if version else original()
+    changes = published_changes(spark, root, name, schema, after=version or "")
+    if changes is None:
+        return table
+    key = schema.names[0]
+    changes = changes.dropDuplicates([key])  # two runs at once may settle a day twice, with equal rows
+    return table.join(changes.select(key), key, "left_anti").unionByName(changes)
+
+
+def latest_version(spark: SparkSession, root: str, name: str | None = None) -> str | None:
+    """Newest snapshot version below ``root``, or the newest that holds a table (None if there is none)."""
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        return None
+    snapshots = manifest.where("changed_day IS NULL")
+    if name:
+        snapshots = snapshots.where(F.array_contains("tables", name))
+    return snapshots.agg(F.max("version")).first()[0]
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:

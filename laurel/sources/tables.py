@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laurel.schemas import SCHEMAS, TABLE_NAMES
+from laurel.sources.sinks import published_table
 
 
 class SchemaMismatch(ValueError):
@@ -39,6 +42,29 @@ def schema_problems(found: StructType, declared: StructType) -> list[str]:
     return problems
 
 
+def _file_problems(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    """Differences between a table's files and the declared schema, whichever file has them.
+
+    Spark compares the types of all files while it merges their schemas.  A column
+    that one file lacks is read as null there, so only files without any value in
+    some column are opened by themselves.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path)
+    except PySparkException as error:
+        if "MERGE" not in (error.getCondition() or ""):
+            raise
+        return [f"files disagree: {error}"]
+    problems = schema_problems(merged.schema, declared)
+    if problems or len(merged.inputFiles()) < 2:
+        return problems
+    filled = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.least(*[F.count(name) for name in declared.names]).alias("values")
+    )
+    doubtful = [file for (file,) in filled.where("values = 0").select("file").collect()]
+    return [p for file in doubtful for p in schema_problems(spark.read.parquet(file).schema, declared)]
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, strict: bool = False
 ) -> DataFrame:
@@ -50,8 +76,7 @@ def read_table(
     declared = SCHEMAS[name]
     path = table_path(data_dir, name)
     if strict:
-        found = spark.read.parquet(path).schema
-        problems = schema_problems(found, declared)
+        problems = _file_problems(spark, path, declared)
         if problems:
             raise SchemaMismatch(f"{name}: " + "; ".join(problems))
     return spark.read.schema(declared).parquet(path)
@@ -62,21 +87,28 @@ class Tables:
 
     Days, months and the 18:00 auction cutoff are UTC by definition, so
     loading the tables pins the session time zone to UTC.
+
+    Tables that jobs published below ``published`` (by default the data folder
+    itself) are read as those jobs left them; all others come from their files.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False, published: str | None = None):
         if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self.strict = strict
+        self.published = published or data_dir
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name, self.strict)
+            self._cache[name] = published_table(
+                self.spark, self.published, name, SCHEMAS[name],
+                lambda: read_table(self.spark, self.data_dir, name, self.strict),
+            )
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -84,7 +116,7 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables swapped for other DataFrames of the same shape."""
-        other = Tables(self.spark, self.data_dir, self.strict)
+        other = Tables(self.spark, self.data_dir, self.strict, self.published)
         other._cache = dict(self._cache)
         other._cache.update(frames)
         return other
@@ -98,9 +130,11 @@ class Tables:
         return self.web_requests.distinct()
 
 
-def load_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> Tables:
-    """All twelve tables of a data folder."""
-    return Tables(spark, data_dir, strict)
+def load_tables(
+    spark: SparkSession, data_dir: str, strict: bool = False, published: str | None = None
+) -> Tables:
+    """All twelve tables of a data folder, as jobs that published below ``published`` left them."""
+    return Tables(spark, data_dir, strict, published)
 
 
 def tables_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Tables:
