@@ -15,7 +15,8 @@ from laurel.sources.tables import load_tables
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return access.classify_requests(access.api_requests(t.requests()), t.api_tokens).select(
+    requests = t.requests("ts", "url", "authorization", "handler_status")
+    return access.classify_requests(access.api_requests(requests), t.api_tokens).select(
         "request_id", "decision", "status", "api_token_id", "account_id"
     )
 
@@ -67,7 +68,8 @@ def api_gateway_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def classify_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return access.classify_logins(access.login_posts(t.requests()), t.accounts).select(
+    requests = t.requests("http_method", "url", "form_email", "password_ok")
+    return access.classify_logins(access.login_posts(requests), t.accounts).select(
         "request_id", "outcome", "account_id", "audit_action"
     )
 
@@ -102,4 +104,5 @@ def account_lookup_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redeem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return access.redeem_tokens(access.token_attempts(t.requests()), t.one_time_tokens)
+    requests = t.requests("ts", "http_method", "url", "form_token")
+    return access.redeem_tokens(access.token_attempts(requests), t.one_time_tokens)

@@ -11,4 +11,4 @@ from laurel.sources.tables import load_tables
 def ingest_form_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed query-string parameters of every request, with rejects listed."""
     t = load_tables(spark, data_dir)
-    return ingest.request_parameters(t.requests())
+    return ingest.request_parameters(t.requests("url"))

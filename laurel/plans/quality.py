@@ -56,4 +56,5 @@ def validate_employment(spark: SparkSession, data_dir: str, output_dir: str | No
 def validate_auth_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every sign-in form post of the request log (codes only)."""
     t = load_tables(spark, data_dir)
-    return validation.validate_auth_forms(validation.sign_in_forms(t.requests()))
+    requests = t.requests("http_method", "url", "form_email", "form_token", "password_ok")
+    return validation.validate_auth_forms(validation.sign_in_forms(requests))

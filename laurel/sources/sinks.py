@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,13 @@ def read_day_partitioned(spark: SparkSession, path: str, day_col: str = "day") -
     return spark.read.parquet(path).drop(day_col)
 
 
+def _write_side_by_side(write: Callable[[str], None], names: Iterable[str]) -> None:
+    """Write independent tables at the same time; returns, or fails, once all have ended."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for future in [pool.submit(write, name) for name in names]:
+            future.result()
+
+
 def publish_snapshots(
     frames: dict[str, DataFrame],
     root: str,
@@ -87,13 +95,7 @@ def publish_snapshots(
         else:
             df.write.mode("overwrite").parquet(target)
 
-    # The tables are independent, so their write jobs run side by side; the
-    # manifest row is written only once every one of them has succeeded.
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=min(len(frames), 8)) as pool:
-        for future in [pool.submit(write, name) for name in frames]:
-            future.result()
+    _write_side_by_side(write, frames)
     _announce(spark, root, version, sorted(frames))
     return version
 
@@ -122,9 +124,12 @@ def publish_changes(frames: dict[str, DataFrame], days: list[_dt.date], root: st
     """
     spark = next(iter(frames.values())).sparkSession
     version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    for name, rows in frames.items():
+
+    def write(name: str) -> None:
         target = os.path.join(root, "changes", name, f"v={version}")
-        rows.hint("rebalance", "changed_day").write.partitionBy("changed_day").parquet(target)
+        frames[name].hint("rebalance", "changed_day").write.partitionBy("changed_day").parquet(target)
+
+    _write_side_by_side(write, frames)
     for day in sorted(days):
         _announce(spark, root, version, sorted(frames), day)
 

@@ -121,13 +121,14 @@ class Tables:
         other._cache.update(frames)
         return other
 
-    def requests(self) -> DataFrame:
-        """web_requests once per request_id.
+    def requests(self, *columns: str) -> DataFrame:
+        """web_requests once per request_id, with the named columns (default: all).
 
-        Repeated deliveries are exact copies, so a hash distinct over the row
-        removes them without the sort a keyed de-duplication needs.
+        Repeated deliveries are exact copies, so a hash distinct over request_id
+        and the columns in use removes them; no other column is read or shuffled.
         """
-        return self.web_requests.distinct()
+        log = self.web_requests
+        return (log.select("request_id", *columns) if columns else log).distinct()
 
 
 def load_tables(
