@@ -11,7 +11,8 @@ from laurel.llm.common import bound, stored
 
 # What is detected; all start where no letter or digit stands before.
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}|[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])"
+# A masked secret such as ******** hides its value already.
+SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']*[\p{L}\p{N}])[^\s\"']{6,}|[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,}(?:[ .-]?\d{2,})*|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}(?!\d)"
@@ -27,6 +28,7 @@ GIVEN = {
     ("f", "cyrillic"): ["Алла", "Вера", "Дарья", "Елена", "Инна", "Лариса", "Мария", "Нина", "Ольга", "Софья"],
 }
 HEX = "0123456789abcdef"
+SAME_LENGTH = 3  # draws in an entity's own length; each later one is a character longer
 # What the 16 values of a key stream stand for, by kind of character.
 STREAMS = {
     r"[0-9]": "0123456789012345",
@@ -35,6 +37,7 @@ STREAMS = {
     r"[аеиоуыэюяё]": "аеиоуаеиоаеиоуае",
     r"[а-я]": "бвгдзклмнпрстфхш",
     r"\p{L}": "bcdfghklmnprstvz",
+    r"\p{N}": "0123456789012345",
 }
 
 
@@ -68,19 +71,26 @@ def identity(entity: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity; the same one wherever key, entity and attempt are the same."""
+    """The replacement of an entity; the same one wherever key, entity and attempt are the same.
+
+    Few values are as short as ``+100``, and all may be taken: late attempts give
+    longer ones, so that some attempt is free however many entities there are.
+    """
     draw = lambda *parts: F.sha2(F.concat_ws("|", F.lit(key), *parts).cast("binary"), 512)
-    return bound(draw(identity(entity), attempt.cast("string")), lambda stream: replacement(entity, stream, draw))
+    return bound(draw(identity(entity), attempt.cast("string")), lambda stream: replacement(entity, stream, draw, F.greatest(attempt - SAME_LENGTH, F.lit(0))))
 
 
-def replacement(entity: Column, stream: Column, draw: Callable[..., Column]) -> Column:
-    """The surrogate of an entity from its key stream, by kind."""
+def replacement(entity: Column, stream: Column, draw: Callable[..., Column], more: Column) -> Column:
+    """The surrogate of an entity from its key stream, by kind, with ``more`` characters than the entity."""
+    longer = lambda value: F.concat(value, F.repeat(F.lit("0"), more))
     name, secret = secret_parts(entity)
     number = lambda i: F.conv(F.substr(stream, F.lit(2 * i + 1), F.lit(2)), 16, 10)
     host = F.lower(F.substring_index(entity, "@", -1))
-    email = F.concat(disguised(F.substring_index(entity, "@", 1), stream), F.lit("@"), F.substr(draw(host), F.lit(1), F.lit(8)), F.lit(".example"))
+    email = F.concat(disguised(longer(F.substring_index(entity, "@", 1)), stream), F.lit("@"), F.substr(draw(host), F.lit(1), F.lit(8)), F.lit(".example"))
     # 240.0.0.0/4 is reserved: no real host has such an address.
     address = F.concat_ws(".", (F.lit(240) + number(0).cast("int") % 16).cast("string"), number(1), number(2), number(3))
+    # 2001:db8::/32 is reserved for examples, and has room when the other is full.
+    long_address = F.concat_ws(":", F.lit("2001:db8"), *(F.substr(stream, F.lit(4 * i + 1), F.lit(4)) for i in range(6)))
     family = F.regexp_extract(entity, r"(\p{L}+)$", 1)
     given = F.regexp_extract(entity, r" (\p{L}+)[ -]\p{L}+$", 1)
     title = F.regexp_extract(entity, r"^\S+ ", 0)
@@ -90,16 +100,17 @@ def replacement(entity: Column, stream: Column, draw: Callable[..., Column]) ->
         F.when(F.pmod(F.xxhash64(F.lower(given)), F.lit(2)) == 0, script("f")).otherwise(script("m"))
     )
     # Short family names are drawn out, as few others have their length.
-    person = F.concat(title, F.when(given != "", F.concat(first, F.lit(" "))).otherwise(""), disguised(F.rpad(family, F.greatest(F.length(family), F.lit(7)), F.lower(family)), stream))
+    person = F.concat(title, F.when(given != "", F.concat(first, F.lit(" "))).otherwise(""), disguised(F.rpad(family, F.greatest(F.length(family), F.lit(7)) + more, F.lower(family)), stream))
     code = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .-])", 0)  # a phone number keeps its country
-    whole = F.ceil(F.length(secret) / F.lit(128)).cast("int")  # hexadecimal secrets stay hexadecimal
+    size = F.length(secret) + more
+    whole = F.ceil(size / F.lit(128)).cast("int")  # hexadecimal secrets stay hexadecimal
     return (
         F.when(entity.rlike(rf"^{EMAIL}$"), email)
-        .when(entity.rlike(rf"^{ADDRESS}$"), address)
+        .when(entity.rlike(rf"^{ADDRESS}$"), F.when(more > 0, long_address).otherwise(address))
         .when(entity.rlike(rf"^{PERSON}$"), person)
-        .when(entity.rlike(r"^\+"), F.concat(code, disguised(F.substr(entity, F.length(code) + 1), stream)))
-        .when(secret.rlike(r"^[0-9a-f]*[a-f][0-9a-f]*$"), F.concat(name, F.substr(F.repeat(stream, whole), F.lit(1), F.length(secret))))
-        .otherwise(F.concat(name, disguised(secret, stream)))
+        .when(entity.rlike(r"^\+"), F.concat(code, disguised(longer(F.substr(entity, F.length(code) + 1)), stream)))
+        .when(secret.rlike(r"^[0-9a-f]*[a-f][0-9a-f]*$"), F.concat(name, F.substr(F.repeat(stream, whole), F.lit(1), size)))
+        .otherwise(F.concat(name, disguised(longer(secret), stream)))
     )
 
 

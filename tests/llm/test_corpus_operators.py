@@ -248,6 +248,17 @@ def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     assert len(set(out)) == len(texts)
 
 
+def test_replacement_ends_when_short_values_run_out(spark):
+    """Masked secrets stay; more short numbers and mailboxes than there are values of their length get longer ones."""
+    masked = ["password: ********", "token = ------ and 'pwd=......'"]
+    numbers = [f"+{i}" for i in range(100, 900)]
+    letters = [f"{c}@host.example" for c in "abcdefghijklmnopqrstuvwxyz"] + [f"secret=*****{c}" for c in "aeiou"]
+    rows = pii.replace_personal_data(docs_of(spark, masked + numbers + letters), "k").orderBy("doc.doc_id").select("doc.text").collect()
+    out = [r[0] for r in rows]
+    assert out[:2] == masked
+    assert len(set(out)) == len(out) and not set(out[2:]) & set(numbers + letters)
+
+
 def test_plan_is_gapless_and_tight():
     rng = random.Random(11)
     for capacity in (10, 64):
