@@ -98,6 +98,29 @@ def test_licenses(spark, odd_docs):
         licenses.scan_licenses(odd_docs, [("X", "too short")])
 
 
+def test_license_wordings(spark):
+    """Usual wordings are found, and only the license that they name."""
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = "Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    cases = [
+        ("Distributed under the MIT License", "MIT"), ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("shared under a CC BY-SA 4.0 license", "CC-BY-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        (header.format("General Public License", "3"), "GPL-3.0"), (header.format("General Public License", "2"), "GPL-2.0"),
+        (header.format("Lesser General Public License", "3"), "LGPL-3.0"), (header.format("Lesser General Public License", "2.1"), "LGPL-2.1"),
+        (header.format("Affero General Public License", "3"), "AGPL-3.0"), ("under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"), ("released under the terms of the GNU GPL v3", "GPL-3.0"),
+        ("made available under the terms of the Eclipse Public License v. 2.0", "EPL-2.0"), ("It is released under the ISC License.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+        (bsd.format(""), "BSD-2-Clause"), (bsd.format("3. Neither the name of the copyright holder may be used. "), "BSD-3-Clause"),
+    ]
+    rng = random.Random(14)
+    texts = [f"{prose(rng, 60)}\n{notice}\n{prose(rng, 60)}" for notice, _ in cases]
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs_of(spark, texts)).collect())
+    assert found == [(i, license) for i, (_, license) in enumerate(cases)]
+
+
 def test_search_against_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = {i: rng.integers(-3, 4, 6).tolist() for i in range(300)}
