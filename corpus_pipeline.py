@@ -24,12 +24,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group (5-word shingles, similarity of 0.8).
 
-    Rows without a doc_id are kept if their group has no other; of rows with
-    equal doc_ids all or none are kept.
+    Rows are told apart by a number of their own, so doc_ids may be null or
+    repeated.  Rows without words are in no group and are all kept.
     """
-    dropped = neardup.group_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(stored(dropped, "dropped"), F.col("doc.doc_id").eqNullSafe(F.col("dropped")), "left_anti").select("doc.*")
+    # Written first: a number given anew on each read could name another row.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = neardup.group_duplicates(rows.select("row", "doc.text"), key="row")
+    dropped = stored(groups.where(~F.col("kept")).select("row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from laurel.llm import language, licenses, mixing, neardup, packing, pii, quality, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, lang string, doc string, kept boolean"  # two names clash on purpose
@@ -193,6 +194,17 @@ def test_near_duplicates_odd_rows(spark, odd_docs):
     assert neardup.group_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Null and repeated doc_ids neither take other rows along nor save copies."""
+    rng = random.Random(16)
+    texts = [prose(rng, 50) for _ in range(6)]
+    ids = [(1, 0), (None, 0), (None, 1), (2, 2), (2, 0), (2, 3), (3, 4), (3, 4), (None, 5), (None, 5)]
+    docs = spark.createDataFrame([(i, texts[t], "s", None, "x", None) for i, t in ids], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+
+
 def test_close_signatures_always_meet():
     rng = np.random.default_rng(9)
     a = rng.integers(0, 2**16, (200, neardup.VALUES)).astype(np.uint16)
