@@ -15,10 +15,44 @@ EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']*[\p{L}\p{N}])[^\s\"']{6,}|[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,}(?:[ .-]?\d{2,})*|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}(?!\d)"
+LONG_ADDRESS = r"(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe[89ab][0-9a-f])(?:(?::[0-9A-Fa-f]{1,4}){7}|(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\p{N}])"
+ACCOUNT = r"(?:(?=(?:[A-Z]*\d){10})[A-Z]{2}\d{2}[A-Z0-9]{11,30}|[A-Z]{2}\d{2} [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: \d[A-Z0-9]{0,2})?)(?![\p{L}\p{N}])"  # IBAN
+SOCIAL = r"\d{3}-\d{2}-\d{4}(?!\d)"
+NATIONAL = "|".join([  # phone numbers without a country, as written in several of them
+    r"[2-9]\d{2}[ .]\d{3}[ .-]\d{4}(?!\d)",
+    r"0\d{2,4}[ ./-]\d{3,4}[ -]\d{3,4}(?!\d)",
+    r"0\d{1,4}[ /-]\d{5,8}(?!\d)",
+    r"0\d(?:[ .-]\d{2}){4}(?!\d)",
+    r"0[1-9]\d{8,9}(?!\d)",
+    r"\(0\d{1,4}\) ?\d{3,4}[ -]?\d{3,4}(?!\d)",
+    r"(?:8[ -]?)?\(\d{3,5}\)[ -]?\d{2,3}-\d{2}-\d{2}(?!\d)",
+])
+PHONE = rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,}}(?:[ .-]?\d{{2,}})*|\(\d{{3}}\) ?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}}(?!\d)|{NATIONAL}"
 MEN, WOMEN = r"Mr|Herr|Monsieur|Señor|Sr|Господин|Г-н", r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа"
-PERSON = rf"(?:{MEN}|{WOMEN}|Dr|Prof)\.? (?:\p{{Lu}}\p{{Ll}}+[ -])?\p{{Lu}}\p{{Ll}}+"
-FOUND = rf"(?<![\p{{L}}\p{{N}}])(?:{EMAIL}|{SECRET}|{ADDRESS}|{CARD}|{PHONE}|{PERSON})"
+# Given names that tell a person without a title; none is a common word too.
+KNOWN_WOMEN = (
+    "Alice|Amanda|Amy|Andrea|Angela|Anna|Anne|Barbara|Birgit|Camille|Carmen|Caroline|Catherine|Christine|Claire|Clara|Claudia|Deborah|Diana|Elena|Elisabeth|"
+    "Elizabeth|Emily|Emma|Eva|Fatima|Hannah|Heike|Helen|Helena|Isabel|Isabelle|Jane|Janet|Jennifer|Jessica|Joan|Julia|Julie|Karen|Karin|Katherine|Laura|Linda|Lisa|"
+    "Lucy|Margaret|Maria|María|Marie|Martha|Mary|Melissa|Michelle|Monika|Nancy|Nicole|Nora|Olivia|Pamela|Patricia|Petra|Rachel|Rebecca|Sabine|Samantha|Sandra|Sara|"
+    "Sarah|Sharon|Sophie|Stephanie|Susan|Susanne|Ursula|Vera|Алла|Анна|Вера|Дарья|Екатерина|Елена|Инна|Ирина|Лариса|Мария|Наталья|Нина|Ольга|Светлана|Софья|Татьяна"
+)
+KNOWN_MEN = (
+    "Adam|Ahmed|Alexander|Andreas|Andrew|Anthony|Antonio|Benjamin|Brian|Bruno|Carlos|Charles|Christopher|Daniel|David|Donald|Edward|Eric|Felix|François|Gary|George|"
+    "Gregory|Hans|Henry|Hugo|Jacob|James|Jason|Javier|Jean|Jeffrey|Joe|John|Jonas|Jonathan|José|Joseph|Joshua|Juan|Jürgen|Kenneth|Kevin|Klaus|Larry|Leo|Luis|Manuel|"
+    "Martin|Matthew|Michael|Michel|Miguel|Mohammed|Nicholas|Oscar|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Ronald|Ryan|Samuel|Scott|Simon|Stefan|"
+    "Stephen|Steven|Thomas|Timothy|Tom|Victor|William|Wolfgang|Александр|Алексей|Андрей|Антон|Борис|Виктор|Владимир|Денис|Дмитрий|Иван|Лев|Максим|Михаил|Николай|Олег|Павел|Роман|Сергей"
+)
+NAME = r"\p{Lu}\p{Ll}+"
+TITLE = rf"(?:{MEN}|{WOMEN}|Dr|Prof)\.? "
+LABEL = r"(?:(?:(?:Full |First |Last )?[Nn]ame|Nom|Nombre|Имя|Contact|Attn|Patient|Author|Signed): |Dear |Contact )"
+# What follows a label without being a name.
+NO_NAME = (
+    r"(?:All|Board|Center|Centre|Colleagues?|Committee|Customers?|Department|Details|Editors?|Everyone|Form|Friends?|God|Guests?|Hiring|Info|Information|Ladies|Lens|Madam|"
+    r"Members?|Our|Page|Parents|Person|Readers?|Recruiter|Sales|Santa|Sirs?|Students?|Support|Team|The|This|Us|Valued|Your?)(?!\p{L})"
+)
+LED = rf"(?:{LABEL}(?:{TITLE})?|{TITLE})"  # what stands before a name and stays
+PERSON = rf"(?:{LED}(?!{NO_NAME})(?:{NAME}[ -])?{NAME}|(?:{KNOWN_WOMEN}|{KNOWN_MEN}) (?:\p{{Lu}}\. |{NAME} (?=\p{{Lu}}\p{{Ll}}))?{NAME})"
+FOUND = rf"(?<![\p{{L}}\p{{N}}])(?:{EMAIL}|{SECRET}|{LONG_ADDRESS}|{ADDRESS}|{ACCOUNT}|{CARD}|{SOCIAL}|{PHONE}|{PERSON})"
 
 # Given names that replace given names, by gender and script.
 GIVEN = {
@@ -92,23 +126,26 @@ def replacement(entity: Column, stream: Column, draw: Callable[..., Column], mor
     # 2001:db8::/32 is reserved for examples, and has room when the other is full.
     long_address = F.concat_ws(":", F.lit("2001:db8"), *(F.substr(stream, F.lit(4 * i + 1), F.lit(4)) for i in range(6)))
     family = F.regexp_extract(entity, r"(\p{L}+)$", 1)
-    given = F.regexp_extract(entity, r" (\p{L}+)[ -]\p{L}+$", 1)
-    title = F.regexp_extract(entity, r"^\S+ ", 0)
+    title = F.regexp_extract(entity, rf"^{LED}", 0)
+    given = F.regexp_extract(F.substr(entity, F.length(title) + 1), r"^(\p{L}+)[ -]", 1)
     pick = lambda names: F.get(F.array(*map(F.lit, names)), F.conv(F.substr(draw(F.lower(given)), F.lit(1), F.lit(6)), 16, 10).cast("int") % len(names))
     script = lambda gender: F.when(given.rlike(r"\p{IsCyrillic}"), pick(GIVEN[gender, "cyrillic"])).otherwise(pick(GIVEN[gender, "latin"]))
-    first = F.when(title.rlike(rf"^(?:{WOMEN})\b"), script("f")).when(title.rlike(rf"^(?:{MEN})\b"), script("m")).otherwise(
+    woman = title.rlike(rf"(?:^| )(?:{WOMEN})\.? $") | (~title.rlike(rf"(?:^| )(?:{MEN})\.? $") & given.rlike(f"^(?:{KNOWN_WOMEN})$"))
+    man = title.rlike(rf"(?:^| )(?:{MEN})\.? $") | given.rlike(f"^(?:{KNOWN_MEN})$")
+    first = F.when(woman, script("f")).when(man, script("m")).otherwise(
         F.when(F.pmod(F.xxhash64(F.lower(given)), F.lit(2)) == 0, script("f")).otherwise(script("m"))
     )
     # Short family names are drawn out, as few others have their length.
     person = F.concat(title, F.when(given != "", F.concat(first, F.lit(" "))).otherwise(""), disguised(F.rpad(family, F.greatest(F.length(family), F.lit(7)) + more, F.lower(family)), stream))
-    code = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .-])", 0)  # a phone number keeps its country
+    code = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .-])|[A-Z]{2})", 0)  # phone and account numbers keep their country
     size = F.length(secret) + more
     whole = F.ceil(size / F.lit(128)).cast("int")  # hexadecimal secrets stay hexadecimal
     return (
         F.when(entity.rlike(rf"^{EMAIL}$"), email)
         .when(entity.rlike(rf"^{ADDRESS}$"), F.when(more > 0, long_address).otherwise(address))
+        .when(entity.rlike(rf"^{LONG_ADDRESS}$"), long_address)
         .when(entity.rlike(rf"^{PERSON}$"), person)
-        .when(entity.rlike(r"^\+"), F.concat(code, disguised(longer(F.substr(entity, F.length(code) + 1)), stream)))
+        .when(entity.rlike(rf"^(?:\+|{ACCOUNT}$)"), F.concat(code, disguised(longer(F.substr(entity, F.length(code) + 1)), stream)))
         .when(secret.rlike(r"^[0-9a-f]*[a-f][0-9a-f]*$"), F.concat(name, F.substr(F.repeat(stream, whole), F.lit(1), size)))
         .otherwise(F.concat(name, disguised(longer(secret), stream)))
     )
@@ -137,8 +174,9 @@ def repeated_draws(docs: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Every document with personal data in its text replaced by surrogates.
 
-    Found are email and IPv4 addresses, phone and card numbers, secrets and
-    persons named with a title.  ``key`` is the secret that fixes the surrogates:
+    Found are email, IPv4 and IPv6 addresses, phone, card, bank account (IBAN)
+    and social security numbers, secrets, and persons named with a title, after a
+    label such as ``Name:`` or ``Dear``, or by a common given name.  ``key`` is the secret that fixes the surrogates:
     one entity gets the same surrogate in all documents and letter cases, two
     entities get different ones, and none gets a value that occurs in the
     texts.  Surrogates keep kind, format, script, case and a person's gender.

@@ -283,6 +283,21 @@ def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     assert len(set(out)) == len(texts)
 
 
+def test_common_kinds_of_personal_data_are_replaced(spark):
+    """Each value goes, what stands around it stays."""
+    values = ["123-45-6789", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "2001:db8:85a3::8a2e:370:7334", "fe80:0:0:0:1:2:3:4", "415.555.0123", "415 555 0123",
+              "020 7946 0958", "01632 960001", "030/12345678", "01 23 45 67 89", "8 (495) 123-45-67", "Jane Miller", "Peter J. Walker", "Иван Петров"]
+    labelled = ["Name: Xenia Miller", "Dear Xenia, hello", "Contact Xenia Miller today", "Dear Mr. Miller"]
+    plain = ["Contact Us or Dear Sir, on 01.02.2024 at 12:30:45, std::dead, 1 200 300 items, ISO 9001 and 3.14159"]
+    texts = [f"see {v}, then" for v in values] + labelled + plain
+    out = pii.replace_personal_data(docs_of(spark, texts), "k").orderBy("doc.doc_id").select("doc.text", "replaced").collect()
+    for value, (text, replaced) in zip(values, out):
+        assert replaced == 1 and text.startswith("see ") and text.endswith(", then") and value.split()[-1] not in text, (value, text)
+    after = [r["text"] for r in out[len(values) :]]
+    assert not any("Xenia" in t or "Miller" in t for t in after) and after[-1] == plain[0]
+    assert after[0].startswith("Name: ") and after[1].endswith(", hello") and after[2].endswith(" today") and after[3].startswith("Dear Mr. ")
+
+
 def test_replacement_ends_when_short_values_run_out(spark):
     """Masked secrets stay; more short numbers and mailboxes than there are values of their length get longer ones."""
     masked = ["password: ********", "token = ------ and 'pwd=......'"]
