@@ -17,6 +17,7 @@ from laurel.llm.common import stored
 
 # How a byte-level BPE splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MARKER = "<|endoftext|>"  # a single token where a text holds it
 END_OF_TEXT = 0  # id put after every document
 SALTS = 64  # parts in which the documents of one length are ranked
 PLAN = "length long, from_rank long, to_rank long, first_sequence long, per_sequence long, first_offset long"
@@ -29,11 +30,12 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        # The marker's id follows those of the ranks, as in the .json file.
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
+        return lambda text: encoding.encode(text, allowed_special="all")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -341,6 +341,16 @@ def tokenizers_dir():
     return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
 
 
+def test_end_of_text_marker_is_one_token(tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    for text in ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n x", "<|endoftext|", "It's  \n"]:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert packing.load_encoder(path)(text) == packing.load_encoder(path.replace(".json", ".tiktoken"))(text) == ids
+
+
 def test_packing_round_trip(spark, odd_docs, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     ranks = packing.load_encoder(path.replace(".json", ".tiktoken"))
