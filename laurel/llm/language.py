@@ -14,7 +14,7 @@ from laurel.llm.common import shipped
 
 GRAM = 4
 PROBES = 3
-MAX_LANGUAGES = 64  # bits of a mask
+WORD = 64  # languages in a word of a mask
 CHUNK = 1_000_000  # characters handled at once
 PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -64,7 +64,10 @@ def hashed_grams(texts: list[str], fold: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass
 class LanguageFilters:
-    """One Bloom filter per language, sliced so that a slot holds all languages' bits."""
+    """One Bloom filter per language, sliced so that a slot holds all languages' bits.
+
+    ``masks`` has a row of slots for every WORD languages.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -75,11 +78,11 @@ class LanguageFilters:
     def build(cls, grams: dict[str, np.ndarray]) -> "LanguageFilters":
         languages = sorted(grams)
         most = max([1, *(len(g) for g in grams.values())])
-        masks = np.zeros(1 << int(np.ceil(np.log2(8 * most))), np.uint64)
-        for bit, language in enumerate(languages):
-            for slot in cls.slots(grams[language].astype(np.uint64), len(masks)):
-                masks[slot] |= np.uint64(1 << bit)
-        filled = np.array([((masks >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(languages))])
+        masks = np.zeros((-(-len(languages) // WORD), 1 << int(np.ceil(np.log2(8 * most)))), np.uint64)
+        for i, language in enumerate(languages):
+            for slot in cls.slots(grams[language].astype(np.uint64), masks.shape[1]):
+                masks[i // WORD, slot] |= np.uint64(1 << i % WORD)
+        filled = np.array([((masks[i // WORD] >> np.uint64(i % WORD)) & np.uint64(1)).mean() for i in range(len(languages))])
         return cls(languages, masks, filled**PROBES, letter_table())
 
     @staticmethod
@@ -95,13 +98,15 @@ class LanguageFilters:
             return names, scores
         for first, part in chunks([t or "" for t in texts]):
             hashes, owner, has_letter = hashed_grams(part, self.fold)
-            found = np.full(len(hashes), np.uint64(2**64 - 1))
-            for slot in self.slots(hashes, len(self.masks)):
-                found &= self.masks[slot]
             total = np.maximum(np.bincount(owner, minlength=len(part)), 1)
-            hits = np.column_stack([
-                np.bincount(owner, (found >> np.uint64(b)) & np.uint64(1), len(part)) for b in range(len(self.languages))
-            ])
+            hits = np.zeros((len(part), len(self.languages)))
+            slots = list(self.slots(hashes, self.masks.shape[1]))
+            for word, masks in enumerate(self.masks):
+                found = np.full(len(hashes), np.uint64(2**64 - 1))
+                for slot in slots:
+                    found &= masks[slot]
+                for i in range(word * WORD, min((word + 1) * WORD, len(self.languages))):
+                    hits[:, i] = np.bincount(owner, (found >> np.uint64(i % WORD)) & np.uint64(1), len(part))
             # Of the grams a language lacks, its filter still reports the false rate.
             share = np.clip((hits / total[:, None] - self.false_rate) / (1 - self.false_rate), 0, 1)
             best = share.argmax(1)
@@ -128,14 +133,14 @@ def fit_languages(
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text")
     )
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"a mask holds {MAX_LANGUAGES} languages; the rows name more")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageFilters([], np.zeros(1, np.uint64), np.zeros(0), np.zeros(0))
+        return LanguageFilters([], np.zeros((0, 1), np.uint64), np.zeros(0), np.zeros(0))
     fold = labelled.sparkSession.sparkContext.broadcast(letter_table())
-    share = F.coalesce(*(F.when(F.col("lang") == k, F.lit(rows_per_language / n)) for k, n in sizes.items()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    per_language = labelled.sparkSession.createDataFrame(
+        [(k, rows_per_language / n, min_share * min(n, rows_per_language)) for k, n in sizes.items()], "lang string, share double, least double"
+    )
+    chosen = rows.join(F.broadcast(per_language), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
 
     def count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,8 +155,7 @@ def fit_languages(
                     yield pd.DataFrame({"lang": name, "gram": grams.view(np.int64), "texts": texts})
 
     counted = chosen.mapInPandas(count_texts, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
-    least = F.coalesce(*(F.when(F.col("lang") == k, F.lit(min_share * min(n, rows_per_language))) for k, n in sizes.items()))
-    kept = counted.where(F.col("texts") >= least).select("lang", "gram").toPandas()
+    kept = counted.join(F.broadcast(per_language), "lang").where(F.col("texts") >= F.col("least")).select("lang", "gram").toPandas()
     return LanguageFilters.build({k: g["gram"].to_numpy(np.int64).view(np.uint64) for k, g in kept.groupby("lang")})
 
 

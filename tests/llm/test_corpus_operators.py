@@ -157,6 +157,15 @@ def test_languages(spark, odd_docs):
     assert {r[0] for r in language.identify_languages(odd_docs, nothing).select("lang_pred").collect()} == {"und"}
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    rng = random.Random(15)
+    letters = {f"l{i:02}": "".join(chr(0x4E00 + 8 * i + k) for k in range(8)) for i in range(70)}
+    rows = [(i, prose(rng, 60, letters[lang]), "s", lang, "x", None) for i, lang in enumerate(list(letters) * 6)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = language.identify_languages(docs, language.fit_languages(docs.where("doc_id < 350"))).where("doc.doc_id >= 350")
+    assert found.where("lang_pred = doc.lang").count() == 70
+
+
 def shingle_set(text, n):
     words = (text or "").lower().split(" ") if (text or "").strip() else []
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
