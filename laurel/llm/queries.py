@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurel.llm import language, licenses, mixing, neardup, packing, pii, quality, topk, toxicity, warc
+from laurel.llm import bpe, infill, language, licenses, mixing, neardup, packing, pii, quality, topk, toxicity, warc, whitening
 from laurel.llm.common import read_corpus
 
 SURROGATE_KEY = "laurel-surrogates-1"  # a deployment sets a secret of its own
@@ -88,3 +88,41 @@ def replace_private_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in sequences of at most 2048 tokens."""
     return packing.pack_documents(read_corpus(spark, data_dir, "documents"), tokenizer_path())
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 32 leading principal components of all vectors, each with a variance of one.
+
+    Entries count in steps of 1/64, as whole numbers.  ``deviation`` is n^2 times
+    the squared distance from the mean, null where that exceeds a long.
+    """
+    vectors = read_corpus(spark, data_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = vectors.select("vec_id", steps.alias("x"))
+    fit = whitening.fit_whitening(rows, components=32, vector="x")
+    whitened = whitening.whiten(rows, fit, "x")
+    n, sums, variances, total = (fit.n, fit.sums, fit.variances, fit.total_variance) if fit else (0, [], [], 1.0)
+    away = F.zip_with("doc.x", F.lit([int(s) for s in sums]).cast("array<long>"), lambda x, s: x * n - s)
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    return whitened.select("doc.vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit([float(v / total) for v in variances]).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of that text and of the text restored from it."""
+    pieces = infill.fill_in_middle(read_corpus(spark, data_dir, "documents"))
+    return infill.check_restoration(pieces).withColumnRenamed("key", "doc_id")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, with digests of its ids and of the text decoded from them."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode_texts(docs, tokenizer, bpe.build_lexicon(docs, tokenizer)).select("doc.doc_id", "ids")
+    return bpe.decode_ids(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
