@@ -96,9 +96,8 @@ def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries count in steps of 1/64, as whole numbers.  ``deviation`` is n^2 times
     the squared distance from the mean, null where that exceeds a long.
     """
-    vectors = read_corpus(spark, data_dir, "embeddings").where(whitening.usable(F.col("embedding")))
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
-    rows = vectors.select("vec_id", steps.alias("x"))
+    rows = read_corpus(spark, data_dir, "embeddings").select("vec_id", F.when(whitening.usable(F.col("embedding")), steps).alias("x"))
     fit = whitening.fit_whitening(rows, components=32, vector="x")
     whitened = whitening.whiten(rows, fit, "x")
     n, sums, variances, total = (fit.n, fit.sums, fit.variances, fit.total_variance) if fit else (0, [], [], 1.0)
