@@ -12,12 +12,14 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurel.llm.common import stored
 from laurel.session import new_run_dir
 
 # How a byte-level BPE splits text before it merges bytes.
@@ -25,6 +27,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LEXICON_WORDS = 1 << 16
 LEXICON_CHARS = 40  # longer words are rare; they are merged like unseen ones
 HELD_WORDS = 1 << 18
+ID_SPACE = 1 << 24  # a merge is one number: its place in the merge list times this, plus the new id
+NO_MERGE = 1 << 62
+SINGLE = [bytes([b]) for b in range(256)]
 
 
 def byte_letters() -> dict[str, int]:
@@ -127,15 +132,18 @@ class Lexicon:
 
     def find(self, word: bytes) -> list[int] | None:
         """The ids of a word, or None if it is not in the lexicon."""
-        state, found = self.start, []
-        for i in range(len(word)):
-            arc = self.data.find(word[i : i + 1], self.labels + self.firsts[state], self.labels + self.firsts[state + 1]) - self.labels
+        search, firsts, targets, labels = self.data.find, self.firsts, self.targets, self.labels
+        state, passed = self.start, []
+        for byte in word:
+            arc = search(SINGLE[byte], labels + firsts[state], labels + firsts[state + 1]) - labels
             if arc < 0:
                 return None
-            if self.given[arc]:
-                found += self.pool(self.given[arc])
-            state = self.targets[arc]
-        return None if self.ends[state] < 0 else found + self.pool(self.ends[state])
+            passed.append(arc)
+            state = targets[arc]
+        if self.ends[state] < 0:
+            return None
+        given = [*(self.given[arc] for arc in passed), self.ends[state]]
+        return [i for number in given if number for i in self.pool(number)]
 
     def pool(self, number: int) -> list[int]:
         return self.ids[self.offsets[number] : self.offsets[number + 1]].tolist()
@@ -156,39 +164,39 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.of_byte = [ids[letter] for letter in sorted(letters, key=letters.get)]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in told["model"]["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.merges = {(ids[a], ids[b]): rank * ID_SPACE + ids[a + b] for rank, (a, b) in enumerate(pairs)}
         self.words = regex.compile(SPLIT).findall
         self.parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split if self.special else lambda text: [text]
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: its bytes, merged pair by pair in the order of the merge list."""
         ids, end = [self.of_byte[b] for b in word], len(word)
-        if end <= LEXICON_CHARS:  # looking at all pairs anew is faster than a heap here
-            known, none = self.merges.get, (len(self.merges), -1)
-            while len(ids) > 1:
-                found = [known(pair, none) for pair in zip(ids, ids[1:])]
-                best = min(found)
-                if best is none:
-                    break
-                i = found.index(best)
-                ids[i : i + 2] = [best[1]]
+        if end <= LEXICON_CHARS:  # a search through all pairs is faster than a heap here
+            known, none = self.merges.get, NO_MERGE
+            pairs = [known(pair, none) for pair in zip(ids, ids[1:])]
+            while pairs and (best := min(pairs)) != none:
+                i = pairs.index(best)
+                ids[i] = best % ID_SPACE
+                del ids[i + 1], pairs[i]
+                if i < len(pairs):
+                    pairs[i] = known((ids[i], ids[i + 1]), none)
+                if i:
+                    pairs[i - 1] = known((ids[i - 1], ids[i]), none)
             return ids
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        waiting = [(*self.merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
-        waiting = [(rank, i, merged) for rank, merged, i in waiting]
+        waiting = [(self.merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(waiting)
         while waiting:
-            rank, i, merged = heapq.heappop(waiting)
+            merge, i = heapq.heappop(waiting)
             other = after[i]
-            if ids[i] < 0 or other == end or self.merges.get((ids[i], ids[other]), (-1,))[0] != rank:
+            if ids[i] < 0 or other == end or self.merges.get((ids[i], ids[other])) != merge:
                 continue  # one of the two has been merged since
-            ids[i], ids[other], after[i] = merged, -1, after[other]
+            ids[i], ids[other], after[i] = merge % ID_SPACE, -1, after[other]
             if after[i] < end:
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
                 if left >= 0 and right < end and (ids[left], ids[right]) in self.merges:
-                    found = self.merges[ids[left], ids[right]]
-                    heapq.heappush(waiting, (found[0], left, found[1]))
+                    heapq.heappush(waiting, (self.merges[ids[left], ids[right]], left))
         return [i for i in ids if i >= 0]
 
 
@@ -201,6 +209,7 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None) -> None:
         self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.assigned: set[str] = set()  # characters met so far that Python's Unicode tables know
 
     def look_up(self, word: str) -> list[int]:
         data = word.encode()
@@ -208,8 +217,10 @@ class Encoder(dict):
         return self.vocabulary.merge(data) if found is None else found
 
     def __missing__(self, word: str) -> list[int]:
-        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
-            raise NewLetters
+        if not word.isascii() and not self.assigned.issuperset(word):
+            if any(unicodedata.category(c) == "Cn" for c in word):
+                raise NewLetters
+            self.assigned.update(word)
         ids = self.look_up(word)
         if len(word) <= LEXICON_CHARS:
             if len(self) >= HELD_WORDS:
@@ -256,13 +267,21 @@ def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
 
 
 def build_lexicon(docs: DataFrame, tokenizer: str, words: int = LEXICON_WORDS, text: str = "text") -> str:
-    """Compile the most frequent words of all texts (at most ``words``) and hand the file to the executors.
+    """Compile the most frequent words of all texts (``words`` at most, each met twice or more) and hand the file to the executors.
 
     Returns the file's name among the application's files.  The lexicon makes
     encoding faster and never changes its result.
     """
     spark = docs.sparkSession
-    frequent = count_words(docs, tokenizer, text).orderBy(F.desc("n"), "word").limit(words).select("word").collect()
+    counts = stored(count_words(docs, tokenizer, text).where("n > 1"), "words")
+    grade = F.floor(F.log2("n") * 16)  # a few hundred grades at most, whatever the size of the corpus
+    least, held = None, 0
+    for row in counts.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():
+        held += row["count"]
+        if held > words:
+            break
+        least = row["grade"]
+    frequent = counts.where(grade >= F.lit(least)).select("word").collect()  # at most ``words`` rows
     merge = Vocabulary(tokenizer).merge
     data = compile_lexicon((word, tuple(merge(word))) for word in sorted(r["word"].encode() for r in frequent))
     folder = new_run_dir(spark, "lexicon")
@@ -304,6 +323,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFram
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = Vocabulary(tokenizer).bytes_of.__getitem__
         for rows in batches:
-            yield pa.array([None if r is None else b"".join(map(bytes_of, r)).decode("utf-8", "replace") for r in rows.to_pylist()], pa.string())
+            parts = list(map(bytes_of, rows.flatten().to_numpy(zero_copy_only=False).tolist()))
+            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            texts = [b"".join(parts[a:b]).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
+            yield pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
     return encoded.withColumn("decoded", decode(F.col(ids)))

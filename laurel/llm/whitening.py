@@ -47,7 +47,8 @@ def usable(vector: Column) -> Column:
 
 def matrix(column: pa.Array) -> np.ndarray:
     """Equally long vectors as rows of one array."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(column), len(flat) // max(len(column), 1))
 
 
 def added_up(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray | None:
@@ -139,7 +140,7 @@ def leading_eigenvalues(diagonal: np.ndarray, beside: np.ndarray, count: int) ->
 def solve_shifted(diagonal: np.ndarray, beside: np.ndarray, shifts: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solve (T - shift) x = right for every shift at once, exchanging rows where the pivot is smaller."""
     size = len(diagonal)
-    least = np.finfo(float).eps * max(np.abs(diagonal).max(), np.abs(beside).max(initial=0), np.finfo(float).tiny)
+    least = np.finfo(float).eps * (max(np.abs(diagonal).max(), np.abs(beside).max(initial=0)) or 1.0)
     main, next1, next2 = diagonal[:, None] - shifts, np.zeros((size, len(shifts))), np.zeros((size, len(shifts)))
     next1[:-1] = beside[:, None]
     x = right.copy()
@@ -227,7 +228,7 @@ def whiten(rows: DataFrame, fit: Whitening | None, vector: str = "embedding") ->
         fitted = load()
         for column in batches:
             there = column.is_valid().to_numpy(zero_copy_only=False)
-            flat = fitted.apply(matrix(column.drop_null()).reshape(-1, length))
+            flat = fitted.apply(matrix(column.drop_null()).reshape(there.sum(), length))
             offsets = np.append(0, np.cumsum(there * flat.shape[1])).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.ravel()), mask=pa.array(~there))
 
