@@ -26,9 +26,9 @@ from laurel.session import new_run_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEXICON_WORDS = 1 << 16
 LEXICON_CHARS = 40  # longer words are rare; they are merged like unseen ones
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 17
 ID_SPACE = 1 << 24  # a merge is one number: its place in the merge list times this, plus the new id
-NO_MERGE = 1 << 62
+SHORT = 200  # bytes of a word that the library merges; longer ones are merged with a heap
 SINGLE = [bytes([b]) for b in range(256)]
 
 
@@ -154,35 +154,29 @@ class Vocabulary:
 
     def __init__(self, path: str) -> None:
         import regex
+        import tiktoken
 
         with open(path, encoding="utf-8") as file:
             told = json.load(file)
         letters, ids = byte_letters(), told["model"]["vocab"]
         self.path = path
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
-        self.bytes_of |= {t["id"]: t["content"].encode() for t in told["added_tokens"]}
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
+        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items() if token not in self.special}
         self.of_byte = [ids[letter] for letter in sorted(letters, key=letters.get)]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in told["model"]["merges"])
         self.merges = {(ids[a], ids[b]): rank * ID_SPACE + ids[a + b] for rank, (a, b) in enumerate(pairs)}
+        # Ids follow the merge list, so they serve as ranks; the pattern takes a word as it is.
+        ranks = {data: i for i, data in self.bytes_of.items()}
+        self.merge_short = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.bytes_of |= {t["id"]: t["content"].encode() for t in told["added_tokens"]}
         self.words = regex.compile(SPLIT).findall
         self.parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split if self.special else lambda text: [text]
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: its bytes, merged pair by pair in the order of the merge list."""
+        if len(word) <= SHORT:
+            return self.merge_short(word.decode())
         ids, end = [self.of_byte[b] for b in word], len(word)
-        if end <= LEXICON_CHARS:  # a search through all pairs is faster than a heap here
-            known, none = self.merges.get, NO_MERGE
-            pairs = [known(pair, none) for pair in zip(ids, ids[1:])]
-            while pairs and (best := min(pairs)) != none:
-                i = pairs.index(best)
-                ids[i] = best % ID_SPACE
-                del ids[i + 1], pairs[i]
-                if i < len(pairs):
-                    pairs[i] = known((ids[i], ids[i + 1]), none)
-                if i:
-                    pairs[i - 1] = known((ids[i - 1], ids[i]), none)
-            return ids
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         waiting = [(self.merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(waiting)
@@ -323,9 +317,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFram
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = Vocabulary(tokenizer).bytes_of.__getitem__
         for rows in batches:
-            parts = list(map(bytes_of, rows.flatten().to_numpy(zero_copy_only=False).tolist()))
+            flat = rows.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-            texts = [b"".join(parts[a:b]).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
+            texts = [b"".join(map(bytes_of, flat[a:b].tolist())).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
             yield pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
     return encoded.withColumn("decoded", decode(F.col(ids)))
