@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.llm.common import shipped
+from laurel.llm.common import shipped, uniform
 
 GRAM = 4
 PROBES = 3
@@ -125,7 +125,8 @@ def fit_languages(
 ) -> LanguageFilters:
     """Learn the n-grams of each language from about ``rows_per_language`` texts of it.
 
-    The texts are chosen by a hash of their content.  A language contains the
+    Rows are drawn by a hash of the text and the row's number, so copies of a text
+    are drawn like any other rows and every language keeps its share.  A language contains the
     n-grams found in at least ``min_share`` of its texts, which also bounds
     their number.  Rows without text or language take no part; without any
     rows the filters know no language.
@@ -133,14 +134,14 @@ def fit_languages(
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text")
     )
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilters([], np.zeros((0, 1), np.uint64), np.zeros(0), np.zeros(0))
     fold = labelled.sparkSession.sparkContext.broadcast(letter_table())
     per_language = labelled.sparkSession.createDataFrame(
         [(k, rows_per_language / n, min_share * min(n, rows_per_language)) for k, n in sizes.items()], "lang string, share double, least double"
     )
-    chosen = rows.join(F.broadcast(per_language), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
+    drawn = rows.withColumn("drawn", uniform(F.col("text"), F.monotonically_increasing_id()))
+    chosen = drawn.join(F.broadcast(per_language), "lang").where("drawn < share").select("lang", "text")
 
     def count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -24,7 +24,10 @@ PLAN = "length long, from_rank long, to_rank long, first_sequence long, per_sequ
 
 
 def load_encoder(path: str) -> Callable[[str], list[int]]:
-    """The text-to-ids function of a tokenizer file: ``.json`` or the same vocabulary as ``.tiktoken`` ranks."""
+    """The text-to-ids function of a tokenizer file: ``.json`` or the same vocabulary as ``.tiktoken`` ranks.
+
+    The ranks are faster; a text that their library refuses goes to the ``.json`` file beside them.
+    """
     if path.endswith(".tiktoken"):
         import tiktoken
 
@@ -32,7 +35,16 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         # The marker's id follows those of the ranks, as in the .json file.
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
-        return lambda text: encoding.encode(text, allowed_special="all")
+        exact: list[Callable[[str], list[int]]] = []
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # refuses some texts, such as a million blanks in a row
+                exact[:] = exact or [load_encoder(path.removesuffix(".tiktoken") + ".json")]
+                return exact[0](text)
+
+        return encode
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from laurel.llm.common import bound, stored
 
-# What is detected; all start where no letter or digit stands before.
-EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# What is detected; all start where no letter or digit stands before.  Groups that
+# may repeat without limit do so possessively, so that no text exhausts the stack.
+EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]++)++"
 # A masked secret such as ******** hides its value already.
 SECRET = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']*[\p{L}\p{N}])[^\s\"']{6,}|[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
@@ -27,7 +28,7 @@ NATIONAL = "|".join([  # phone numbers without a country, as written in several
     r"\(0\d{1,4}\) ?\d{3,4}[ -]?\d{3,4}(?!\d)",
     r"(?:8[ -]?)?\(\d{3,5}\)[ -]?\d{2,3}-\d{2}-\d{2}(?!\d)",
 ])
-PHONE = rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,}}(?:[ .-]?\d{{2,}})*|\(\d{{3}}\) ?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}}(?!\d)|{NATIONAL}"
+PHONE = rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,}}(?:[ .-]?\d{{2,}}+)*+|\(\d{{3}}\) ?\d{{3}}-\d{{4}}|\d{{3}}-\d{{3}}-\d{{4}}(?!\d)|{NATIONAL}"
 MEN, WOMEN = r"Mr|Herr|Monsieur|Señor|Sr|Господин|Г-н", r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа"
 # Given names that tell a person without a title; none is a common word too.
 KNOWN_WOMEN = (
@@ -81,15 +82,14 @@ def disguised(value: Column, stream: Column) -> Column:
     ``stream`` holds 128 hexadecimal digits; other characters stay.
     """
 
-    def replaced(place: Column) -> Column:
-        char = F.substr(value, place, F.lit(1))
-        key = F.substr(stream, F.pmod(place - 1, F.lit(128)) + 1, F.lit(1))
+    def replaced(char: Column, place: Column) -> Column:
+        key = F.substr(stream, F.pmod(place, F.lit(128)) + 1, F.lit(1))
         out = char
         for kind, letters in reversed(STREAMS.items()):
             out = F.when(F.lower(char).rlike(kind), F.translate(key, HEX, letters)).otherwise(out)
         return F.when(char != F.lower(char), F.upper(out)).otherwise(out)
 
-    return F.when(F.length(value) > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), replaced), "")).otherwise("")
+    return F.when(F.length(value) > 0, F.array_join(F.transform(F.split(value, ""), replaced), "")).otherwise("")
 
 
 def secret_parts(entity: Column) -> tuple[Column, Column]:
@@ -104,18 +104,46 @@ def identity(entity: Column) -> Column:
     return F.lower(F.when(entity.rlike(rf"^{PERSON}$"), F.regexp_extract(entity, r"(\p{L}+)$", 1)).otherwise(secret))
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
+def person_parts(entity: Column) -> tuple[Column, Column, Column]:
+    """A person's title or label, given name (either may be empty) and gender, f or m."""
+    title = F.regexp_extract(entity, rf"^{LED}", 0)
+    given = F.regexp_extract(F.substr(entity, F.length(title) + 1), r"^(\p{L}+)[ -]", 1)
+    woman = title.rlike(rf"(?:^| )(?:{WOMEN})\.? $") | (~title.rlike(rf"(?:^| )(?:{MEN})\.? $") & given.rlike(f"^(?:{KNOWN_WOMEN})$"))
+    man = title.rlike(rf"(?:^| )(?:{MEN})\.? $") | given.rlike(f"^(?:{KNOWN_MEN})$")
+    drawn = F.when(F.pmod(F.xxhash64(F.lower(given)), F.lit(2)) == 0, "f").otherwise("m")
+    return title, given, F.when(woman, "f").when(man, "m").otherwise(drawn)
+
+
+def given_identity(entity: Column) -> Column:
+    """What tells given names apart; null for entities without one."""
+    _, given, gender = person_parts(entity)
+    return F.when(entity.rlike(rf"^{PERSON}$") & (given != ""), F.concat_ws(" ", F.lit("given"), gender, F.lower(given)))
+
+
+def given_surrogate(entity: Column, key: str, attempt: Column) -> Column:
+    """A given name of the same gender and script; from the second attempt on, a double name, as there are more of these."""
+    _, given, gender = person_parts(entity)
+    stream = F.sha2(F.concat_ws("|", F.lit(key), F.lower(given), F.when(attempt > 0, attempt.cast("string"))).cast("binary"), 512)
+    pick = lambda names: F.get(F.array(*map(F.lit, names)), F.conv(F.substr(stream, F.lit(1), F.lit(6)), 16, 10).cast("int") % len(names))
+    script = lambda sex: F.when(given.rlike(r"\p{IsCyrillic}"), pick(GIVEN[sex, "cyrillic"])).otherwise(pick(GIVEN[sex, "latin"]))
+    second = disguised(F.rpad(given, F.greatest(F.length(given), F.lit(6)) + attempt, F.lower(given)), stream)
+    return F.concat(F.when(gender == "f", script("f")).otherwise(script("m")), F.when(attempt > 0, F.concat(F.lit("-"), second)).otherwise(""))
+
+
+def surrogate(entity: Column, key: str, attempt: Column, given_attempt: Column | None = None) -> Column:
     """The replacement of an entity; the same one wherever key, entity and attempt are the same.
 
     Few values are as short as ``+100``, and all may be taken: late attempts give
     longer ones, so that some attempt is free however many entities there are.
     """
     draw = lambda *parts: F.sha2(F.concat_ws("|", F.lit(key), *parts).cast("binary"), 512)
-    return bound(draw(identity(entity), attempt.cast("string")), lambda stream: replacement(entity, stream, draw, F.greatest(attempt - SAME_LENGTH, F.lit(0))))
+    return bound(draw(identity(entity), attempt.cast("string")), lambda stream: replacement(
+        entity, stream, draw, F.greatest(attempt - SAME_LENGTH, F.lit(0)), given_surrogate(entity, key, F.lit(0) if given_attempt is None else given_attempt)
+    ))
 
 
-def replacement(entity: Column, stream: Column, draw: Callable[..., Column], more: Column) -> Column:
-    """The surrogate of an entity from its key stream, by kind, with ``more`` characters than the entity."""
+def replacement(entity: Column, stream: Column, draw: Callable[..., Column], more: Column, first: Column) -> Column:
+    """The surrogate of an entity from its key stream, by kind, with ``more`` characters than the entity; ``first`` replaces a given name."""
     longer = lambda value: F.concat(value, F.repeat(F.lit("0"), more))
     name, secret = secret_parts(entity)
     number = lambda i: F.conv(F.substr(stream, F.lit(2 * i + 1), F.lit(2)), 16, 10)
@@ -126,15 +154,7 @@ def replacement(entity: Column, stream: Column, draw: Callable[..., Column], mor
     # 2001:db8::/32 is reserved for examples, and has room when the other is full.
     long_address = F.concat_ws(":", F.lit("2001:db8"), *(F.substr(stream, F.lit(4 * i + 1), F.lit(4)) for i in range(6)))
     family = F.regexp_extract(entity, r"(\p{L}+)$", 1)
-    title = F.regexp_extract(entity, rf"^{LED}", 0)
-    given = F.regexp_extract(F.substr(entity, F.length(title) + 1), r"^(\p{L}+)[ -]", 1)
-    pick = lambda names: F.get(F.array(*map(F.lit, names)), F.conv(F.substr(draw(F.lower(given)), F.lit(1), F.lit(6)), 16, 10).cast("int") % len(names))
-    script = lambda gender: F.when(given.rlike(r"\p{IsCyrillic}"), pick(GIVEN[gender, "cyrillic"])).otherwise(pick(GIVEN[gender, "latin"]))
-    woman = title.rlike(rf"(?:^| )(?:{WOMEN})\.? $") | (~title.rlike(rf"(?:^| )(?:{MEN})\.? $") & given.rlike(f"^(?:{KNOWN_WOMEN})$"))
-    man = title.rlike(rf"(?:^| )(?:{MEN})\.? $") | given.rlike(f"^(?:{KNOWN_MEN})$")
-    first = F.when(woman, script("f")).when(man, script("m")).otherwise(
-        F.when(F.pmod(F.xxhash64(F.lower(given)), F.lit(2)) == 0, script("f")).otherwise(script("m"))
-    )
+    title, given, _ = person_parts(entity)
     # Short family names are drawn out, as few others have their length.
     person = F.concat(title, F.when(given != "", F.concat(first, F.lit(" "))).otherwise(""), disguised(F.rpad(family, F.greatest(F.length(family), F.lit(7)) + more, F.lower(family)), stream))
     code = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .-])|[A-Z]{2})", 0)  # phone and account numbers keep their country
@@ -158,8 +178,15 @@ def repeated_draws(docs: DataFrame, key: str) -> DataFrame:
     ``docs`` has ``found``, the entities of a text.
     """
     seen = docs.select(F.explode(F.array_distinct("found")).alias("example"))
-    drawn = seen.groupBy(identity(F.col("example")).alias("entity")).agg(F.min("example").alias("example"))
-    drawn = stored(drawn.withColumn("attempt", F.lit(0)).withColumn("drawn", identity(surrogate(F.col("example"), key, F.col("attempt")))), "surrogates")
+    # A person counts twice: by the family name, and by the given name that tells relatives apart.
+    parts = F.array_compact(F.array(identity(F.col("example")), given_identity(F.col("example"))))
+    drawn = seen.select("example", F.posexplode(parts).alias("part", "entity")).groupBy("entity", "part").agg(F.min("example").alias("example"))
+
+    def draw(example: Column, attempt: Column) -> Column:
+        given = F.concat(F.lit("drawn given "), F.lower(given_surrogate(example, key, attempt)))
+        return F.when(F.col("part") > 0, given).otherwise(identity(surrogate(example, key, attempt)))
+
+    drawn = stored(drawn.withColumn("attempt", F.lit(0)).withColumn("drawn", draw(F.col("example"), F.col("attempt"))), "surrogates")
     while True:
         order = Window.partitionBy("drawn").orderBy("attempt", "entity")
         real = drawn.select(F.col("entity").alias("drawn"), F.lit(True).alias("real"))
@@ -167,8 +194,8 @@ def repeated_draws(docs: DataFrame, key: str) -> DataFrame:
         taken = (F.col("place") > 1) | F.col("real").isNotNull()
         if judged.where(taken).isEmpty():
             return drawn.where("attempt > 0").select("entity", "attempt")
-        again = judged.withColumn("attempt", F.col("attempt") + F.when(taken, 1).otherwise(0)).select("entity", "example", "attempt", F.when(~taken, F.col("drawn")).alias("drawn"))
-        drawn = stored(again.withColumn("drawn", F.coalesce("drawn", identity(surrogate(F.col("example"), key, F.col("attempt"))))), "surrogates")
+        again = judged.withColumn("attempt", F.col("attempt") + F.when(taken, 1).otherwise(0)).select("entity", "part", "example", "attempt", F.when(~taken, F.col("drawn")).alias("drawn"))
+        drawn = stored(again.withColumn("drawn", F.coalesce("drawn", draw(F.col("example"), F.col("attempt")))), "surrogates")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -179,26 +206,27 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     label such as ``Name:`` or ``Dear``, or by a common given name.  ``key`` is the secret that fixes the surrogates:
     one entity gets the same surrogate in all documents and letter cases, two
     entities get different ones, and none gets a value that occurs in the
-    texts.  Surrogates keep kind, format, script, case and a person's gender.
-    Persons are told apart by their family names.
+    texts, however long they are.  Surrogates keep kind, format, script, case and a person's gender.
+    Persons with one family name keep one, and are told apart by their given names.
 
     Columns: doc (struct of all input columns, whatever their names, the text
     replaced) and replaced (how many entities).  A null text stays null; rows
-    with equal texts are treated alike.
+    with equal texts are treated alike; an empty table gives an empty one.
     """
     content = F.col(f"doc.{text}")
     rows = docs.select(F.struct("*").alias("doc")).withColumn("found", F.regexp_extract_all(content, F.lit(FOUND), F.lit(0)))
     again = repeated_draws(rows.where(F.size("found") > 0).select("found"), key)
-    attempt = lambda entity: F.lit(0)
+    attempt = given_attempt = lambda entity: F.lit(0)
     if not again.isEmpty():
         # For each text that holds such entities, their attempts; looked up by the text's hash.
-        held = rows.where(F.size("found") > 0).select(F.xxhash64(content).alias("of"), F.explode(F.array_distinct(F.transform("found", identity))).alias("entity"))
+        held = rows.where(F.size("found") > 0).select(F.xxhash64(content).alias("of"), F.explode(F.array_distinct(F.concat(F.transform("found", identity), F.array_compact(F.transform("found", given_identity))))).alias("entity"))
         held = held.distinct().join(again, "entity").groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts"))
         rows = rows.join(stored(held, "attempts"), F.xxhash64(content) == F.col("of"), "left")
         attempt = lambda entity: F.coalesce(F.element_at("attempts", identity(entity)), F.lit(0))
+        given_attempt = lambda entity: F.coalesce(F.element_at("attempts", given_identity(entity)), F.lit(0))
     between = F.split(content, FOUND, -1)
     pieces = F.zip_with(
-        between, "found", lambda plain, entity: F.concat(plain, F.coalesce(surrogate(entity, key, attempt(entity)), F.lit("")))
+        between, "found", lambda plain, entity: F.concat(plain, F.coalesce(surrogate(entity, key, attempt(entity), given_attempt(entity)), F.lit("")))
     )
     replaced = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(content)
     return rows.select(

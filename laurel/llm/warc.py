@@ -19,6 +19,7 @@ from laurel.session import new_run_dir
 
 MAGIC = b"\x1f\x8b\x08"
 READ = 1 << 20
+MOST_TASKS = 100_000  # beyond that, a task reads several ranges
 RECORD = (
     "path string, offset long, record_id string, record_type string, refers_to string, "
     "target_uri string, payload_digest string, payload_bytes long, payload binary"
@@ -148,7 +149,9 @@ def read_archives(files: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     full payload), payload (null for a revisit).
     """
     starts = F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes))
-    ranges = files.where("bytes > 0").select("path", F.explode(starts).alias("start")).repartition("path", "start")
+    # Range rows are tiny: without a number of their own, partitions would be merged into one.
+    wanted = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    ranges = files.where("bytes > 0").select("path", F.explode(starts).alias("start")).repartition(min(int(wanted), MOST_TASKS), "path", "start")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -157,6 +157,15 @@ def test_languages(spark, odd_docs):
     assert {r[0] for r in language.identify_languages(odd_docs, nothing).select("lang_pred").collect()} == {"und"}
 
 
+def test_languages_of_one_frequent_text_each(spark):
+    """However often its only text repeats, every language is learnt."""
+    rng = random.Random(21)
+    texts = {f"l{i}": prose(rng, 40, "abcdefghijklmnopqrstuvwxyz"[3 * i : 3 * i + 5]) for i in range(8)}
+    rows = spark.createDataFrame(list(texts.items()), "lang string, text string")
+    filters = language.fit_languages(rows.join(spark.range(8000), how="cross").select("lang", "text"), rows_per_language=100)
+    assert filters.languages == sorted(texts) and filters.identify(list(texts.values()))[0] == list(texts)
+
+
 def test_more_languages_than_a_word_has_bits(spark):
     rng = random.Random(15)
     letters = {f"l{i:02}": "".join(chr(0x4E00 + 8 * i + k) for k in range(8)) for i in range(70)}
@@ -239,6 +248,13 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_several_tasks_read_one_archive(spark):
+    pages = spark.range(3000).selectExpr("id AS page_id", "'http://h.example/' AS url", "repeat(sha2(string(id), 512), 9) AS html")
+    files = warc.write_archives(pages.coalesce(1))
+    records = warc.read_archives(files, split_bytes=1 << 16).select("record_id", F.spark_partition_id().alias("task")).collect()
+    assert len({r["record_id"] for r in records}) == len(records) == 3000 and len({r["task"] for r in records}) > 4
+
+
 def test_reader_skips_damaged_bytes_and_chance_magic(tmp_path):
     records = [warc.record_bytes(i, "u", f"page {i}" * 50, None) for i in range(5)]
     noise = b"\x1f\x8b\x08 chance"
@@ -283,6 +299,23 @@ def test_surrogates_are_consistent_and_distinct(spark, odd_docs):
     assert pii.replace_personal_data(odd_docs, "k").select("doc.*").columns == odd_docs.columns
 
 
+def test_relatives_stay_apart(spark):
+    """Of 40 people with one family name, each keeps a name of their own; the family keeps one name."""
+    texts = [f"Mr. {g} Smith" for g in pii.KNOWN_MEN.split("|")[:20]] + [f"Mrs. {g} Smith" for g in pii.KNOWN_WOMEN.split("|")[:20]]
+    texts += ["Mr. James Smith and Mr. Smith", "Mr. William Smith", "MR. X"]
+    out = [r[0] for r in pii.replace_personal_data(docs_of(spark, texts), "k").orderBy("doc.doc_id").select("doc.text").collect()]
+    assert len(set(out[:40])) == 40 and len({t.split()[-1] for t in out[:40]}) == 1 and "Smith" not in " ".join(out)
+    assert out[40].endswith(f" and Mr. {out[0].split()[-1]}") and out[40].split(" and ")[0] != out[41]
+
+
+def test_long_repetitions_do_not_end_the_job(spark):
+    """Made-up values whose parts repeat 10,000 times."""
+    many = 10_000
+    texts = ["+12" + " 34" * many, "a@b" + ".cd" * many, "1" + " 2" * many, "AB12" + " CD34" * many, "0" * many, "x=" * many, "name." * many, "Dear " * many, "ab:" * many]
+    out = pii.replace_personal_data(docs_of(spark, texts), "k").orderBy("doc.doc_id").select("doc.text", "replaced").collect()
+    assert out[0]["replaced"] == out[1]["replaced"] == 1 and out[0]["text"][:4] == "+12 " and out[1]["text"].endswith(".example")
+
+
 def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     """With addresses drawn from a few values, distinct entities still get distinct surrogates."""
     full = pii.disguised
@@ -350,6 +383,12 @@ def tokenizers_dir():
     return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
 
 
+def test_texts_that_the_faster_tokenizer_refuses(tokenizers_dir):
+    text = "a" + " " * 999_999 + "b"
+    ids = [packing.load_encoder(os.path.join(tokenizers_dir, f"byte_bpe_50k.{kind}"))(text) for kind in ("tiktoken", "json")]
+    assert ids[0] == ids[1] and len(ids[0]) == 1_000_000
+
+
 def test_end_of_text_marker_is_one_token(tokenizers_dir):
     from tokenizers import Tokenizer
 
