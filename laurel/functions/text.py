@@ -21,9 +21,10 @@ EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 # A web link: optional http or https scheme, a host of dot-separated labels
 # ending in a top-level label of two or more letters, then an optional path,
-# query or fragment; no white space anywhere.
+# query or fragment; no white space anywhere.  The labels repeat possessively:
+# otherwise a host of thousands of labels would exhaust the stack.
 URL_PATTERN = (
-    r"^(https?://)?([A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)+[A-Za-z]{2,}"
+    r"^(?:https?://)?(?:[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?\.)++[A-Za-z]{2,}"
     r"(:[0-9]{1,5})?([/?#][^\s]*)?\z"
 )
 

@@ -16,6 +16,12 @@ def test_a_final_line_break_is_refused(spark):
     assert [tuple(r) for r in got] == [(True, True, True), (False, False, False)]
 
 
+def test_long_links_are_judged(spark):
+    """Hosts of 50,000 labels neither fail the job nor stop being links."""
+    df = spark.sql("SELECT repeat('ab.', 50000) || 'example/x' AS good, repeat('ab.', 50000) || '-' AS bad, 'http://a-b.c.example.:80' AS dot")
+    assert tuple(df.select(is_url("good"), is_url("bad"), is_url("dot")).first()) == (True, False, False)
+
+
 def test_password_symbols(spark):
     df = spark.createDataFrame([("Abcdefg1#",), ("Abcdefg1",), ("Abcdefg1|",)], "p string")
     errors = validation.rule_errors(*validation.password_errors(F.col("p"), F.col("p")))
