@@ -7,12 +7,15 @@ updates left joins with ``when``.  Changes carry a ``seq`` that orders them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laurel.functions.ids import stable_id
 from laurel.functions.text import empty_to_null, is_email, normalised_email, ws_trim
-from laurel.schemas import MAX_LENGTHS, NOT_NULL, PARENTS, UNIQUE_KEYS
+from laurel.schemas import DEPENDENTS, MAX_LENGTHS, NOT_NULL, OUTLIVES_PARENT, PARENTS, UNIQUE_KEYS
+from laurel.session import cut_lineage
 
 # ---- cascade delete ----------------------------------------------------------
 
@@ -102,6 +105,40 @@ CHECKED_TABLES = [
 ]
 
 
+def cascade_delete(tables: dict[str, DataFrame], doomed: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete rows of any tables together with everything that depends on them.
+
+    ``doomed`` names, per table, rows by its key.  The declared links are walked
+    from parents to children; each table is joined with the deleted keys of its
+    parents only.  Returns (new tables, report per table: expired rows, dependent
+    rows deleted besides, rows that only lost their link, rows kept).
+    """
+    gone: dict[str, DataFrame] = {}
+    new, reports = {}, []
+    for name, (key, parents) in DEPENDENTS.items():
+        rows = tables[name].withColumn("_expired", F.lit(False))
+        if name in doomed:
+            named = doomed[name].select(key).distinct().withColumn("_named", F.lit(True))
+            rows = rows.join(named, key, "left").withColumn("_expired", F.col("_named").isNotNull()).drop("_named")
+        orphan = F.lit(False)
+        for column, parent in parents.items():
+            lost = gone[parent].select(F.col(DEPENDENTS[parent][0]).alias(column), F.lit(True).alias(f"_lost_{column}"))
+            rows = rows.join(lost, column, "left")
+            orphan = orphan | F.col(f"_lost_{column}").isNotNull()
+        rows = rows.withColumn("_orphan", orphan & ~F.col("_expired"))
+        deleted = F.col("_expired") if name in OUTLIVES_PARENT else F.col("_expired") | F.col("_orphan")
+        if any(name in links.values() for _, links in DEPENDENTS.values()):
+            gone[name] = cut_lineage(rows.where(deleted).select(key).distinct())  # children join these keys, and so do their own
+        unlinked = F.col("_orphan") if name in OUTLIVES_PARENT else F.lit(False)
+        value = lambda c: F.when(~unlinked, F.col(c)).alias(c) if c in parents and name in OUTLIVES_PARENT else F.col(c)
+        new[name] = rows.where(~deleted).select(*map(value, tables[name].columns))
+        reports.append(rows.agg(
+            F.count_if("_expired").alias("expired"), F.count_if(deleted & ~F.col("_expired")).alias("dependent"),
+            F.count_if(unlinked).alias("nulled"), F.count_if(~deleted).alias("kept"),
+        ).select(F.lit(name).alias("table_name"), "*"))
+    return new, reduce(DataFrame.unionByName, reports)
+
+
 def _shared_value_rows(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
     """Rows whose key value (non-NULL) occurs more than once."""
     first = df.columns[0]

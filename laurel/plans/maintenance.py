@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators import changes, profiles, tokens
 from laurel.plans.auction import SNAPSHOT_AS_OF
-from laurel.schemas import DAY_PARTITIONED, TABLE_NAMES
+from laurel.schemas import DAY_PARTITIONED, DEPENDENTS, TABLE_NAMES
 from laurel.session import new_run_dir
 from laurel.sources.sinks import export_json, publish_snapshots, read_snapshot
 from laurel.sources.tables import load_tables, read_table
@@ -71,6 +71,25 @@ def cascade_delete_accounts(spark: SparkSession, data_dir: str, output_dir: str
     return read_snapshot(spark, root, "report")
 
 
+def retention_purge(spark: SparkSession, data_dir: str, keep_from: str = "2025-07-01", output_dir: str | None = None) -> DataFrame:
+    """Delete cycles, attendance and closed accounts from before ``keep_from``, with all that depends on them.
+
+    The ten tables are published together; a second run deletes nothing more.
+    Returns one row per table with its expired, dependent, nulled and kept rows.
+    """
+    t = load_tables(spark, data_dir, published=output_dir)
+    first_day = F.lit(keep_from).cast("date")
+    expired = {
+        "bid_cycles": t.bid_cycles.where(F.col("cycle_date") < first_day),
+        "event_attendance": t.event_attendance.where(F.col("event_date") < first_day),
+        "accounts": t.accounts.where(~F.col("is_active") & (F.col("updated_at") < first_day.cast("timestamp"))),
+    }
+    new_tables, report = changes.cascade_delete({name: t[name] for name in DEPENDENTS}, expired)
+    root = output_dir or new_run_dir(spark, "retention_purge")
+    publish_snapshots({**new_tables, "purge_report": report}, root)
+    return read_snapshot(spark, root, "purge_report")
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return changes.constraint_violations({name: t[name] for name in changes.CHECKED_TABLES})

@@ -142,6 +142,20 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES = list(SCHEMAS)
 
+# Forms that wait to be taken in; they are no part of the site's stored tables.
+SCHEMAS["form_posts"] = _schema(
+    ("post_id", LongType()),
+    ("ts", TimestampType()),
+    ("received_at", TimestampType()),
+    ("account_id", LongType()),
+    ("section", StringType()),
+    ("op", StringType()),
+    ("qualification_id", LongType()),
+    ("employment_id", LongType()),
+    ("content_type", StringType()),
+    ("body", StringType()),
+)
+
 # Columns that must never be null, per table.
 NOT_NULL: dict[str, list[str]] = {
     "accounts": ["account_id", "created_at", "email", "full_name", "is_active",
@@ -183,6 +197,22 @@ PARENTS: dict[str, tuple[str, str]] = {
     "bid_id": ("bids", "bid_id"),
 }
 
+# What a deleted row takes along: per table its key and the parents named by its columns.
+# Parents come before their children.
+DEPENDENTS: dict[str, tuple[str, dict[str, str]]] = {
+    "accounts": ("account_id", {}),
+    "bid_cycles": ("cycle_id", {}),
+    "profiles": ("profile_id", {"account_id": "accounts"}),
+    "event_attendance": ("attendance_id", {"account_id": "accounts"}),
+    "one_time_tokens": ("token_id", {"account_id": "accounts"}),
+    "bids": ("bid_id", {"account_id": "accounts", "cycle_id": "bid_cycles"}),
+    "qualifications": ("entry_id", {"profile_id": "profiles"}),
+    "employment": ("entry_id", {"profile_id": "profiles"}),
+    "featured": ("feature_id", {"account_id": "accounts", "cycle_id": "bid_cycles", "bid_id": "bids"}),
+    "api_tokens": ("token_id", {"account_id": "accounts"}),
+}
+OUTLIVES_PARENT = {"api_tokens"}  # keeps its rows and loses the link
+
 # Maximum lengths of text columns.
 MAX_LENGTHS: dict[str, dict[str, int]] = {
     "accounts": {"full_name": 255, "email": 255},
