@@ -26,7 +26,7 @@ from laurel.session import new_run_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEXICON_WORDS = 1 << 16
 LEXICON_CHARS = 40  # longer words are rare; they are merged like unseen ones
-HELD_WORDS = 1 << 17
+HELD_WORDS = 1 << 16
 ID_SPACE = 1 << 24  # a merge is one number: its place in the merge list times this, plus the new id
 SHORT = 200  # bytes of a word that the library merges; longer ones are merged with a heap
 SINGLE = [bytes([b]) for b in range(256)]
@@ -199,10 +199,11 @@ class NewLetters(Exception):
 
 
 class Encoder(dict):
-    """Texts to ids.  As a dict, it holds the ids of the words met lately."""
+    """Texts to ids.  As a dict, it holds the ids of the words met lately; ``older`` those met before them."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None) -> None:
         self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.older: dict[str, tuple[int, ...]] = {}
         self.assigned: set[str] = set()  # characters met so far that Python's Unicode tables know
 
     def look_up(self, word: str) -> list[int]:
@@ -210,14 +211,20 @@ class Encoder(dict):
         found = self.lexicon.find(data) if self.lexicon else None
         return self.vocabulary.merge(data) if found is None else found
 
-    def __missing__(self, word: str) -> list[int]:
+    def check_letters(self, word: str) -> None:
         if not word.isascii() and not self.assigned.issuperset(word):
             if any(unicodedata.category(c) == "Cn" for c in word):
                 raise NewLetters
             self.assigned.update(word)
-        ids = self.look_up(word)
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.older.get(word)
+        if ids is None:
+            self.check_letters(word)
+            ids = tuple(self.look_up(word))
         if len(word) <= LEXICON_CHARS:
             if len(self) >= HELD_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -251,7 +258,7 @@ def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
         for batch in batches:
             for content in batch.column(0).to_pylist():
                 counts.update(words(content))
-                if len(counts) > HELD_WORDS:
+                if len(counts) > 8 * HELD_WORDS:
                     yield rows()
                     counts.clear()
         yield rows()
@@ -303,7 +310,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon: str | None = None, te
         for texts in batches:
             ids, offsets = array("i"), array("i", [0])
             for content in texts.to_pylist():
-                ids.extend(encoder.encode(content or ""))
+                ids.fromlist(encoder.encode(content or ""))
                 offsets.append(len(ids))
             yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
