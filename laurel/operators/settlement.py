@@ -48,11 +48,17 @@ def _month_start(d: _dt.date) -> _dt.date:
     return d.replace(day=1)
 
 
+def feature_days(featured: DataFrame) -> DataFrame:
+    """The days whose winner finds the feature date taken: (cycle_date, day_taken)."""
+    return featured.select(F.date_sub("featured_date", 1).alias("cycle_date")).distinct().withColumn("day_taken", F.lit(True))
+
+
 def _quota_fold(pdf: pd.DataFrame) -> pd.DataFrame:
     """One account's candidate days, in date order, against its monthly quota.
 
     Columns in: account_id, cycle_date, stored_wins (features stored in the
-    day's month), monthly_limit.  A win on day d adds a feature on d + 1.
+    day's month), monthly_limit, day_taken.  A win on day d adds a feature on
+    d + 1, unless that day has one already: such a win uses up no quota.
     """
     pdf = pdf.sort_values("cycle_date")
     run_wins: dict = {}
@@ -63,6 +69,8 @@ def _quota_fold(pdf: pd.DataFrame) -> pd.DataFrame:
         total = int(row.stored_wins) + run_wins.get(month, 0)
         if total < int(row.monthly_limit):
             won.append(True)
+            if row.day_taken:
+                continue
             nxt = _month_start(day + _dt.timedelta(days=1))
             run_wins[nxt] = run_wins.get(nxt, 0) + 1
         else:
@@ -115,13 +123,16 @@ def settle(
         F.col("cycle_id").isNotNull() & (F.col("status") != "closed") & F.col("top_bid_id").isNotNull()
     ).select(F.col("top_account_id").alias("account_id"), "cycle_date")
     quota = monthly_quota(featured, event_attendance)
+    # One row per feature date, so its size is bounded by the calendar.
+    taken = feature_days(featured)
     with_quota = candidates.withColumn("month", month_of("cycle_date")).join(
         quota, ["account_id", "month"], "left"
-    ).select(
+    ).join(F.broadcast(taken), "cycle_date", "left").select(
         "account_id",
         "cycle_date",
         F.coalesce(F.col("wins"), F.lit(0)).alias("stored_wins"),
         F.coalesce(F.col("monthly_limit"), F.lit(BASE_LIMIT)).alias("monthly_limit"),
+        F.coalesce(F.col("day_taken"), F.lit(False)).alias("day_taken"),
     )
     folded = with_quota.groupBy("account_id").applyInPandas(_quota_fold, _fold_schema())
     result = per_day.join(folded.select("cycle_date", "won"), "cycle_date", "left")
@@ -324,7 +335,8 @@ def _replay_fold(pdf: pd.DataFrame) -> pd.DataFrame:
     """All days of a replay in date order over their best few candidates.
 
     Columns in: cycle_date, rank, account_id, bid_id, amount, is_stored,
-    stored_wins, monthly_limit, cycle_state ('none', 'closed', 'open').
+    stored_wins, monthly_limit, cycle_state ('none', 'closed', 'open'),
+    day_taken (the day's feature date has a feature, so a win uses up no quota).
     Returns per day the outcome and winner.
     """
     pdf = pdf.sort_values(["cycle_date", "rank"])
@@ -355,9 +367,9 @@ def _replay_fold(pdf: pd.DataFrame) -> pd.DataFrame:
         if used >= int(r.monthly_limit):
             out.append((day, "limit_reached", None, None, None))
             continue
-        nxt = _month_start(d + _dt.timedelta(days=1))
-        key = (int(r.account_id), nxt)
-        run_wins[key] = run_wins.get(key, 0) + 1
+        if not rows["day_taken"].iloc[0]:
+            key = (int(r.account_id), _month_start(d + _dt.timedelta(days=1)))
+            run_wins[key] = run_wins.get(key, 0) + 1
         out.append((day, "winner_selected", int(r.account_id), int(r.bid_id), r.amount))
     return pd.DataFrame(out, columns=["cycle_date", "outcome", "winner_account_id", "winning_bid_id", "winning_amount"])
 
@@ -424,7 +436,7 @@ def replay(
         .otherwise(F.lit("none"))
         .alias("cycle_state"),
     )
-    fold_in = day_state.join(best, "cycle_date", "left").select(
+    fold_in = day_state.join(best, "cycle_date", "left").join(F.broadcast(feature_days(featured)), "cycle_date", "left").select(
         F.lit(1).alias("_all"),
         "cycle_date",
         "rank",
@@ -435,6 +447,7 @@ def replay(
         F.coalesce(F.col("wins"), F.lit(0)).alias("stored_wins"),
         F.coalesce(F.col("monthly_limit"), F.lit(BASE_LIMIT)).alias("monthly_limit"),
         "cycle_state",
+        F.coalesce("day_taken", F.lit(False)).alias("day_taken"),
     )
     outcomes = fold_in.groupBy("_all").applyInPandas(_replay_fold, _replay_schema())
     outcomes = outcomes.withColumn(

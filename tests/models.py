@@ -40,6 +40,7 @@ class Quota:
     """Features per (account, month) and attended months, for the monthly limit."""
 
     def __init__(self, featured_rows, attendance_rows):
+        self.feature_dates = {f["featured_date"] for f in featured_rows}
         self.wins: dict = {}
         for r in featured_rows:
             key = (r["account_id"], month(r["featured_date"]))
@@ -123,5 +124,6 @@ def settle_day(day, cycle, bids, quota):
     best = top_bid(bids)
     if quota.at_quota(best["account_id"], day):
         return "limit_reached", None
-    quota.add_win(best["account_id"], day + dt.timedelta(days=1))
+    if day + dt.timedelta(days=1) not in quota.feature_dates:  # else the win creates no feature
+        quota.add_win(best["account_id"], day + dt.timedelta(days=1))
     return "winner_selected", best

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators import bidding, settlement
 from laurel.plans import bidding as bidding_plans
+from laurel.schemas import SCHEMAS
 from laurel.sources.tables import load_tables, tables_from_frames
 
 from . import models
@@ -237,6 +238,16 @@ def test_quota_blocks_the_fourth_win_without_runner_up(spark):
     assert set(_outcomes(spark, t, "2026-03-01", "2026-03-04").values()) == {"winner_selected"}
 
 
+def test_win_without_a_feature_uses_no_quota(spark):
+    """Two features are stored, one of them on the date of the next win: that win leaves room for another."""
+    cycles = [_cycle(i, f"2026-03-0{i}") for i in range(1, 5)]
+    bids = [_bid(10 * i, i, 1, "50", f"2026-03-0{i} 09:00:00") for i in range(1, 5)]
+    t = _hand_tables(spark, [], bids=bids, cycles=cycles)
+    stored = [(1, 90, 1, 900, dt.date(2026, 3, 2), Decimal("9")), (2, 91, 1, 901, dt.date(2026, 3, 20), Decimal("9"))]
+    t = t.replace(featured=spark.createDataFrame(stored, SCHEMAS["featured"]))
+    assert list(dict(sorted(_outcomes(spark, t, "2026-03-01", "2026-03-03").items())).values()) == ["winner_selected", "winner_selected", "limit_reached"]
+
+
 def test_month_end_win_counts_next_month(spark):
     days = ["2026-01-31", "2026-02-01", "2026-02-02", "2026-02-03"]
     cycles = [_cycle(i + 1, d) for i, d in enumerate(days)]
