@@ -168,6 +168,10 @@ def token_usage(logged: DataFrame, api_tokens: DataFrame) -> DataFrame:
         F.max("ts").alias("last_used"),
         F.count_distinct("url").alias("unique_endpoints"),
     )
+    return _usage_of_all(api_tokens, stats)
+
+
+def _usage_of_all(api_tokens: DataFrame, stats: DataFrame) -> DataFrame:
     return api_tokens.select("token_id").join(
         stats.withColumnRenamed("api_token_id", "token_id"), "token_id", "left"
     ).select(
@@ -179,6 +183,27 @@ def token_usage(logged: DataFrame, api_tokens: DataFrame) -> DataFrame:
     )
 
 
+DAILY_USAGE = "api_token_id long, url string, requests long, first_used timestamp, last_used timestamp, day date"
+
+
+def daily_usage(logged: DataFrame) -> DataFrame:
+    """Logged requests (api_token_id, ts, url) counted per UTC day, token and url (DAILY_USAGE)."""
+    return logged.groupBy(F.to_date("ts").alias("_day"), "api_token_id", "url").agg(
+        F.count("*").alias("requests"), F.min("ts").alias("first_used"), F.max("ts").alias("last_used")
+    ).drop("_day")
+
+
+def usage_of_days(daily: DataFrame, api_tokens: DataFrame) -> DataFrame:
+    """token_usage from the counts of :func:`daily_usage`."""
+    stats = daily.groupBy("api_token_id").agg(
+        F.sum("requests").alias("total_requests"),
+        F.min("first_used").alias("first_used"),
+        F.max("last_used").alias("last_used"),
+        F.count_distinct("url").alias("unique_endpoints"),
+    )
+    return _usage_of_all(api_tokens, stats)
+
+
 def approx_token_usage(logged: DataFrame, api_tokens: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """token_usage with the distinct-endpoint count estimated by a HyperLogLog sketch."""
     stats = logged.groupBy("api_token_id").agg(

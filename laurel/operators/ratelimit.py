@@ -259,7 +259,7 @@ def _fold_chunks(window_us: int):
     return run
 
 
-def _scan_chunks(window_us: int, max_requests: int):
+def _scan_chunks(window_us: int, max_requests: int, chunk_us: int):
     """mapInPandas: replay each chunk in order from the window it inherits.
 
     A chunk starts from its inherited window (start, count) when it has one,
@@ -291,6 +291,7 @@ def _scan_chunks(window_us: int, max_requests: int):
             out["window_start"] = from_epoch_us(starts).to_numpy()
             out["position"] = pos
             out["allowed"] = pos <= max_requests
+            out["burst_start"] = from_epoch_us(pdf["_chunk_start"] - pdf["_chunk"] * chunk_us).to_numpy()
             yield out
 
     return run
@@ -304,7 +305,9 @@ def rate_limit(
     seeds: DataFrame | None = None,
     chunk: _dt.timedelta = CHUNK,
 ) -> DataFrame:
-    """Limiter decisions: key, ts, request_id, window_start, position, allowed.
+    """Limiter decisions: key, ts, request_id, window_start, position, allowed, burst_start.
+
+    A burst is a run of a key's requests that follow each other within a window.
 
     ``requests`` must carry ``ts`` and ``request_id``; ``key`` names the
     limiter key column (NULL is its own key).  Only those three columns enter
@@ -382,9 +385,9 @@ def rate_limit(
         T.StructField("_key_value", requests.schema[key].dataType), T.StructField("ts", T.TimestampType()),
         T.StructField("request_id", T.LongType()), T.StructField("_seed", T.BooleanType()),
         T.StructField("window_start", T.TimestampType()), T.StructField("position", T.IntegerType()),
-        T.StructField("allowed", T.BooleanType()),
+        T.StructField("allowed", T.BooleanType()), T.StructField("burst_start", T.TimestampType()),
     ])
-    scan = _scan_chunks(window_us, max_requests)
+    scan = _scan_chunks(window_us, max_requests, chunk_us)
     limited = (
         first_chunks.mapInPandas(scan, out_schema)
         .unionByName(later_chunks.select(*first_chunks.columns).mapInPandas(scan, out_schema))
@@ -404,18 +407,19 @@ def with_decisions(requests: DataFrame, limited: DataFrame, key: str) -> DataFra
 
 
 def limiter_state(limited: DataFrame, key: str, idle_before=None, window: _dt.timedelta | None = None) -> DataFrame:
-    """Each key's window after its latest request: (key, last_ts, window_start, position).
+    """Each key's window after its latest request: (key, last_ts, window_start, position, burst_start).
 
     Keys whose last request is more than a window before ``idle_before`` are
     dropped: any later request opens a fresh window anyway.
     """
     latest = limited.groupBy(key).agg(
-        F.max_by(F.struct("ts", "window_start", "position"), F.struct("ts", "request_id")).alias("_s")
+        F.max_by(F.struct("ts", "window_start", "position", "burst_start"), F.struct("ts", "request_id")).alias("_s")
     ).select(
         key,
         F.col("_s.ts").alias("last_ts"),
         F.col("_s.window_start").alias("window_start"),
         F.col("_s.position").alias("position"),
+        F.col("_s.burst_start").alias("burst_start"),
     )
     if idle_before is not None and window is not None:
         horizon = F.lit(idle_before).cast("timestamp") - F.make_dt_interval(

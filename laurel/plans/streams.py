@@ -21,8 +21,7 @@ from laurel.session import new_run_dir
 from laurel.sources.tables import load_tables, table_path
 from laurel.streaming import auction, limiter
 
-# Lateness bounds promised by the logs, plus a margin for requests.
-REQUEST_LATENESS = _dt.timedelta(hours=49)
+# How late a command may arrive.
 COMMAND_LATENESS = _dt.timedelta(hours=6)
 SETTLEMENT_DAYS = (_dt.date(2026, 1, 4), _dt.date(2026, 1, 10))
 FILES_PER_BATCH = 1000
@@ -37,34 +36,27 @@ def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, table).removesuffix(".parquet") + "[.]parquet")
 
 
-def _requests_job(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    relevant: Callable[[DataFrame], DataFrame],
-    window: _dt.timedelta,
-    max_requests: int,
-    entries: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Run the limiter over the requests that arrived; everything written so far."""
-    requests = relevant(table_stream(spark, data_dir, "web_requests"))
-    decided = limiter.decided_stream(requests, window, max_requests, REQUEST_LATENESS)
-    if entries:
-        decided = limiter.with_entries(decided, entries(requests))
-    written = os.path.join(root, "decisions")
+def _run(
+    spark: SparkSession, data_dir: str, table: str, root: str, update: Callable[[DataFrame, int], object]
+) -> None:
+    """Hand the rows of a table that arrived to ``update``, batch by batch."""
+
+    def take(rows: DataFrame, batch_id: int) -> None:
+        update(rows, batch_id)
+
     (
-        decided.writeStream.format("parquet")
+        table_stream(spark, data_dir, table).writeStream.foreachBatch(take)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
-        .start(written)
+        .start()
         .awaitTermination()
     )
-    return spark.read.schema(decided.schema).parquet(written)
 
 
 def _api_decisions(spark: SparkSession, data_dir: str, root: str, max_requests: int) -> DataFrame:
-    written = _requests_job(spark, data_dir, root, access.api_requests, ratelimit.API_WINDOW, max_requests)
-    return limiter.latest_decisions(written)
+    decided = limiter.Limiter(spark, root, ratelimit.API_WINDOW, max_requests)
+    _run(spark, data_dir, "web_requests", root, lambda rows, batch: decided.update(access.api_requests(rows), batch))
+    return decided.decisions()
 
 
 def stream_rate_limit(
@@ -83,58 +75,56 @@ def stream_rate_limit_sessions(
     return limiter.bursts(_api_decisions(spark, data_dir, root, max_requests))
 
 
-def stream_api_gateway(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The API request log, appended continuously."""
-    tokens = load_tables(spark, data_dir).api_tokens
+def _request_log(spark: SparkSession, data_dir: str, root: str, max_requests: int) -> limiter.AllowedLog:
+    t = load_tables(spark, data_dir)
 
     def entries(requests: DataFrame) -> DataFrame:
-        classified = access.classify_requests(requests, tokens)
+        classified = access.classify_requests(requests, t.api_tokens)
         return access.request_log_rows(classified.withColumn("allowed", F.lit(True)))
 
+    decided = limiter.Limiter(spark, root, ratelimit.API_WINDOW, max_requests)
+    return limiter.AllowedLog(decided, "api_request_logs", entries, t.web_requests)
+
+
+def stream_api_gateway(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_requests: int = ratelimit.API_MAX
+) -> DataFrame:
+    """The API request log, written by UTC day as requests arrive."""
     root = output_dir or new_run_dir(spark, "stream_api_gateway")
-    return limiter.allowed_entries(
-        _requests_job(spark, data_dir, root, access.api_requests, ratelimit.API_WINDOW, ratelimit.API_MAX, entries)
-    )
+    log = _request_log(spark, data_dir, root, max_requests)
+    _run(spark, data_dir, "web_requests", root, lambda rows, batch: log.update(access.api_requests(rows), batch))
+    return log.read()
 
 
-def stream_token_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per-token usage of the continuously written request log."""
+def stream_token_usage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_requests: int = ratelimit.API_MAX
+) -> DataFrame:
+    """The usage table of the API tokens, brought up to date with each batch of requests."""
     root = output_dir or new_run_dir(spark, "stream_token_usage")
-    logged = stream_api_gateway(spark, data_dir, root).select(
-        "api_token_id", F.col("endpoint_accessed").alias("url"), F.col("created_at").alias("ts")
-    )
-    return access.token_usage(logged, load_tables(spark, data_dir).api_tokens)
+    usage = limiter.Usage(_request_log(spark, data_dir, root, max_requests), load_tables(spark, data_dir).api_tokens)
+    _run(spark, data_dir, "web_requests", root, lambda rows, batch: usage.update(access.api_requests(rows), batch))
+    return usage.read()
 
 
 def stream_login_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Login audit rows behind the sign-in limiter, appended continuously."""
-    accounts = load_tables(spark, data_dir).accounts
+    """Login audit rows behind the sign-in limiter, written by UTC day as form posts arrive."""
+    t = load_tables(spark, data_dir)
 
     def entries(requests: DataFrame) -> DataFrame:
-        return access.login_audit_rows(access.classify_logins(access.login_posts(requests), accounts))
+        return access.login_audit_rows(access.classify_logins(access.login_posts(requests), t.accounts))
 
     root = output_dir or new_run_dir(spark, "stream_login_audit")
-    return limiter.allowed_entries(
-        _requests_job(spark, data_dir, root, access.auth_form_posts, ratelimit.AUTH_WINDOW, ratelimit.AUTH_MAX, entries)
-    )
-
-
-def _commands_job(spark: SparkSession, data_dir: str, root: str, update: Callable[[DataFrame, int], None]) -> None:
-    """Hand the bid commands that arrived to ``update``, batch by batch."""
-    (
-        table_stream(spark, data_dir, "bid_commands").writeStream.foreachBatch(update)
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    decided = limiter.Limiter(spark, root, ratelimit.AUTH_WINDOW, ratelimit.AUTH_MAX)
+    log = limiter.AllowedLog(decided, "auth_audit_logs", entries, t.web_requests)
+    _run(spark, data_dir, "web_requests", root, lambda rows, batch: log.update(access.auth_form_posts(rows), batch))
+    return log.read()
 
 
 def stream_bid_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bid admission, revisions and bids, kept current as commands arrive."""
     root = output_dir or new_run_dir(spark, "stream_bid_ledger")
     ledger = auction.Ledger(load_tables(spark, data_dir), root)
-    _commands_job(spark, data_dir, root, ledger.update)
+    _run(spark, data_dir, "bid_commands", root, ledger.update)
     return ledger.read("decisions")
 
 
@@ -148,6 +138,6 @@ def stream_settlement(
     """Settle each day once its cutoff and the lateness bound have passed, and the rest at the end of the input."""
     root = output_dir or new_run_dir(spark, "stream_settlement")
     settling = auction.Settling(load_tables(spark, data_dir), root, first_day, last_day, COMMAND_LATENESS)
-    _commands_job(spark, data_dir, root, settling.update)
+    _run(spark, data_dir, "bid_commands", root, settling.update)
     settling.finish()
     return settling.outcomes()

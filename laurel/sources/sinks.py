@@ -46,6 +46,46 @@ def write_day_partitioned(
     )
 
 
+def replace_days(rows: DataFrame, path: str, ts_col: str, days: list[_dt.date], day_col: str = "day") -> None:
+    """Make ``rows`` all that a log holds of some days; a day without rows is emptied."""
+    rows = cut_lineage(rows)
+    earlier = stored_log(rows.sparkSession, path)
+    if earlier is not None:
+        held = earlier.where(F.col(day_col).isin(days)).select(day_col).distinct()
+        for (day,) in held.join(rows.select(F.to_date(ts_col).alias(day_col)), day_col, "left_anti").collect():
+            rows.limit(0).write.mode("overwrite").parquet(os.path.join(path, f"{day_col}={day}"))
+    write_day_partitioned(rows, path, ts_col, day_col)
+
+
+def write_batch(rows: DataFrame, path: str, ts_col: str, batch_id: int) -> None:
+    """Write a micro-batch in a folder of its own, so a repeated batch replaces only itself.
+
+    Each file holds a range of times, so that readers skip those that they need not read.
+    """
+    in_order = rows.repartitionByRange(ts_col).sortWithinPartitions(ts_col)
+    in_order.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All rows written below a path; none if nothing was written yet.
+
+    ``schema`` names the folders' partition column too, if there is one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def on_days(rows: DataFrame, ts_col: str, days: list[_dt.date]) -> DataFrame:
+    """Rows of some UTC days; the range of times lets the scan skip files."""
+    ts = F.col(ts_col)
+    within = (ts >= F.lit(min(days))) & (ts < F.lit(max(days) + _dt.timedelta(days=1)))
+    return rows.where(within & F.to_date(ts).isin(days))
+
+
 def stored_log(spark: SparkSession, path: str) -> DataFrame | None:
     """The log written at a path before, or None if there is no such path or no row was ever written."""
     try:

@@ -1,112 +1,152 @@
-"""The request limiter over a stream: decided at once, corrected when late requests arrive.
-
-Spark keeps one state per client address: the open window and burst, and the
-requests that a late one may still precede.  Once the watermark has passed a
-request its decision is final and it leaves the state; an address that stays
-idle for a whole window after that is forgotten.  What an address holds is so
-bounded by its requests within the lateness bound (36 bytes each).
-
-Every decision carries a revision; of several for one request the latest counts.
+"""The request limiter over a stream: a micro-batch replays only what its requests can change.
+
+An address is replayed from its first request of the batch on, starting from the
+window that was open before.  The replay is the one of
+:mod:`laurel.operators.ratelimit`, which cuts an address's time into hours that
+are summarised and replayed by tasks of their own, so a busy address fills no
+task.  Stored decisions that lie further back than a batch reaches are not read,
+so an idle address costs nothing.
+
+Everything that a batch adds goes into a folder of its own, and a batch reads
+only the folders of earlier ones.  A batch that is run again after a stop thus
+replaces exactly what it wrote.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
+import os
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from laurel.operators.ratelimit import from_epoch_us, replay_windows, to_epoch_us
-
-DECISIONS = (
-    "request_id long, ip_address string, ts timestamp, window_start timestamp, position int, "
-    "allowed boolean, burst_start timestamp, revision int"
-)
-# The last final request's time, window, position and burst; the revision; the requests not yet final.
-STATE = "last_ts long, window_start long, position long, burst_start long, revision int, pending binary"
-PENDING = np.dtype([("ts", "i8"), ("id", "i8"), ("window", "i8"), ("position", "i4"), ("burst", "i8")])
-
-
-def burst_starts(ts: np.ndarray, window_us: int, last_ts: int | None, start: int | None) -> np.ndarray:
-    """For each request the first of its burst: requests that follow each other within a window."""
-    before = np.r_[ts[0] - window_us - 1 if last_ts is None else last_ts, ts[:-1]]
-    opens = ts - before > window_us
-    opener = np.maximum.accumulate(np.where(opens, np.arange(len(ts)), -1))
-    return np.where(opener < 0, 0 if start is None else start, ts[opener])
-
-
-def decided_stream(requests: DataFrame, window: _dt.timedelta, max_requests: int, lateness: _dt.timedelta) -> DataFrame:
-    """Limiter decisions of a request stream (DECISIONS); repeated deliveries count once.
-
-    ``requests`` is a stream with request_id, ip_address and ts, of which none is
-    later than ``lateness`` behind the newest ts.
+from pyspark.sql.types import StructType
+
+from laurel.operators import access, ratelimit
+from laurel.session import cut_lineage
+from laurel.sources.sinks import on_days, read_batches, replace_days, write_batch
+
+REQUESTS = "request_id long, ip_address string, ts timestamp"
+DECISIONS = REQUESTS + ", window_start timestamp, position int, allowed boolean, burst_start timestamp"
+
+
+def _with(schema: StructType, column: str, kind: str) -> StructType:
+    return StructType([*schema.fields]).add(column, kind)
+
+
+def one_per_request(rows: DataFrame, order: Column) -> DataFrame:
+    """Of the rows that several batches wrote for a request, the last by ``order``."""
+    columns = [c for c in rows.columns if c not in ("request_id", "batch")]
+    last = rows.groupBy("request_id").agg(F.max_by(F.struct(*columns), order).alias("row"))
+    return last.select("request_id", "row.*")
+
+
+class Limiter:
+    """Limiter decisions below one folder, kept current while requests arrive in any order."""
+
+    def __init__(self, spark: SparkSession, root: str, window: _dt.timedelta, max_requests: int):
+        self.spark, self.root, self.window, self.max_requests = spark, root, window, max_requests
+
+    def _written(self) -> DataFrame:
+        return read_batches(self.spark, os.path.join(self.root, "decisions"), DECISIONS + ", batch long")
+
+    def decisions(self, days: list[_dt.date] | None = None) -> DataFrame:
+        """The decision that counts for each request (DECISIONS), of some days or of all."""
+        written = self._written()
+        return one_per_request(written if days is None else on_days(written, "ts", days), F.col("batch"))
+
+    def update(self, requests: DataFrame, batch_id: int) -> list[_dt.date]:
+        """Take in a batch of requests; the days on which a decision is new or has changed.
+
+        Repeated deliveries change nothing.
+        """
+        arrived = os.path.join(self.root, "requests")
+        write_batch(requests.select("request_id", "ip_address", "ts").distinct(), arrived, "ts", batch_id)
+        # From here on in the job's own session: a stream's session plans without adaptive execution.
+        new = read_batches(self.spark, os.path.join(arrived, f"batch={batch_id}"), REQUESTS)
+        (reach,) = new.agg(F.unix_micros(F.min("ts") - F.lit(self.window))).first()
+        if reach is None:
+            return []
+        earlier = one_per_request(
+            self._written().where((F.col("ts") >= F.timestamp_micros(F.lit(reach))) & (F.col("batch") < batch_id)), F.col("batch")
+        )
+        firsts = new.groupBy(F.col("ip_address").alias("address")).agg(F.min("ts").alias("first"))
+        near = cut_lineage(
+            earlier.join(firsts, F.col("ip_address").eqNullSafe(F.col("address")))
+            .where(F.col("ts") >= F.col("first") - F.lit(self.window))
+            .drop("address")
+        )
+        again = near.where("ts >= first")
+        seeds = cut_lineage(ratelimit.limiter_state(near.where("ts < first"), "ip_address"))
+        replayed = ratelimit.rate_limit(
+            new.union(again.select(new.columns)), "ip_address", self.window, self.max_requests, seeds=seeds
+        ).where(~F.col("_seed"))
+        # A burst that seems to start at the seed goes on from an earlier one.
+        opened = seeds.select(F.col("ip_address").alias("address"), "last_ts", F.col("burst_start").alias("opened"))
+        goes_on = F.col("ip_address").eqNullSafe(F.col("address")) & (F.col("burst_start") == F.col("last_ts"))
+        replayed = replayed.join(opened, goes_on, "left").withColumn("burst_start", F.coalesce("opened", "burst_start"))
+        known = again.select("request_id", "window_start", "position", "burst_start")
+        changed = cut_lineage(
+            replayed.join(known, known.columns, "left_anti").select(self._written().drop("batch").columns)
+        )
+        write_batch(changed, os.path.join(self.root, "decisions"), "ts", batch_id)
+        return [day for (day,) in changed.select(F.to_date("ts")).distinct().collect()]
+
+
+class AllowedLog:
+    """A log of the requests that the limiter allows, as plain Parquet by UTC day.
+
+    ``entries`` turns request rows into log rows with request_id and created_at.
+    They are kept as judged on arrival.  A late request can push another over the
+    limit, which then leaves the log, so each batch writes the days anew on which
+    a decision changed.
     """
-    window_us = window // _dt.timedelta(microseconds=1)
-
-    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last_ts, start, count, burst, revision, held = state.get if state.exists else (None, None, 0, None, 0, b"")
-        pending = [np.frombuffer(held, PENDING)]
-        for batch in batches:
-            new = np.zeros(len(batch), PENDING)
-            new["ts"], new["id"], new["position"] = to_epoch_us(batch["ts"]), batch["request_id"], -1
-            pending.append(new)
-        rows = np.concatenate(pending)
-        rows = rows[np.unique(rows["id"], return_index=True)[1]]  # the first of each id, so known before new
-        rows = rows[np.argsort(rows["ts"], kind="stable")]
-        before = rows.copy()
-        rows["window"], rows["position"] = replay_windows(rows["ts"], window_us, start, count)
-        rows["burst"] = burst_starts(rows["ts"], window_us, last_ts, burst)
-        changed = rows[rows != before]
-
-        watermark = state.getCurrentWatermarkMs() * 1000
-        final = int(np.searchsorted(rows["ts"], watermark, "right"))
-        if final:
-            last = rows[final - 1]
-            last_ts, start, count, burst = (int(last[f]) for f in ("ts", "window", "position", "burst"))
-        state.update((last_ts, start, count, burst, revision + 1, rows[final:].tobytes()))
-        state.setTimeoutTimestamp(max(int(rows["ts"][-1]) + window_us, watermark) // 1000 + 1)
-        yield pd.DataFrame({
-            "request_id": changed["id"], "ip_address": pd.Series([key[0]] * len(changed), dtype=object),
-            "ts": from_epoch_us(changed["ts"]), "window_start": from_epoch_us(changed["window"]),
-            "position": changed["position"], "allowed": changed["position"] <= max_requests,
-            "burst_start": from_epoch_us(changed["burst"]), "revision": np.full(len(changed), revision, "i4"),
-        })
-
-    narrow = requests.select("request_id", "ip_address", "ts")
-    return narrow.withWatermark("ts", f"{int(lateness.total_seconds())} seconds").groupBy("ip_address").applyInPandasWithState(
-        decide, DECISIONS, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def with_entries(decided: DataFrame, entries: DataFrame) -> DataFrame:
-    """One stream of decisions and of what is to be logged about allowed requests.
 
-    Entries never enter the limiter's state; :func:`allowed_entries` brings both
-    together by request_id.
+    def __init__(self, limiter: Limiter, name: str, entries: Callable[[DataFrame], DataFrame], sample: DataFrame):
+        self.limiter, self.entries = limiter, entries
+        self.schema = entries(sample).schema
+        self.path = os.path.join(limiter.root, name)
+
+    def update(self, requests: DataFrame, batch_id: int) -> list[_dt.date]:
+        """Take in a batch of requests; the days that were written anew."""
+        judged = os.path.join(self.limiter.root, "entries")
+        write_batch(self.entries(requests), judged, "created_at", batch_id)
+        days = self.limiter.update(requests, batch_id)
+        if days:
+            allowed = self.limiter.decisions(days).where("allowed").select("request_id")
+            found = read_batches(self.limiter.spark, judged, _with(self.schema, "batch", "long"))
+            rows = one_per_request(on_days(found, "created_at", days), -F.col("batch")).join(allowed, "request_id", "left_semi")
+            replace_days(rows, self.path, "created_at", days)
+        return days
+
+    def read(self, days: list[_dt.date] | None = None) -> DataFrame:
+        rows = read_batches(self.limiter.spark, self.path, _with(self.schema, "day", "date"))
+        return (rows if days is None else rows.where(F.col("day").isin(days))).select(self.schema.names)
+
+
+class Usage:
+    """Usage per API token, kept current with a request log.
+
+    The requests of each (day, token, url) are counted once per day that the log
+    writes anew, so neither a late request nor a repeated batch counts twice, and
+    distinct urls stay exact.  The table itself has one row per token.
     """
-    nested = entries.select("request_id", F.struct("*").alias("entry"))
-    return decided.unionByName(nested, allowMissingColumns=True)
 
-
-def latest_decisions(written: DataFrame) -> DataFrame:
-    """The decision that counts for each request, from all that were written."""
-    columns = [c for c in written.columns if c not in ("request_id", "revision", "entry")]
-    return written.groupBy("request_id").agg(F.max_by(F.struct(*columns), "revision").alias("d")).select("request_id", "d.*")
-
-
-def allowed_entries(written: DataFrame) -> DataFrame:
-    """The log entries of requests that the limiter allows, each once."""
-    latest = written.groupBy("request_id").agg(
-        F.max_by("allowed", "revision").alias("allowed"), F.any_value("entry", F.lit(True)).alias("entry")
-    )
-    return latest.where(F.col("allowed") & F.col("entry").isNotNull()).select("entry.*")
+    def __init__(self, log: AllowedLog, api_tokens: DataFrame):
+        self.log, self.api_tokens = log, api_tokens
+        self.counts = os.path.join(log.limiter.root, "usage_by_day")
+        self.path = os.path.join(log.limiter.root, "token_usage")
+
+    def update(self, requests: DataFrame, batch_id: int) -> None:
+        days = self.log.update(requests, batch_id)
+        if days:
+            logged = self.log.read(days).withColumnsRenamed({"endpoint_accessed": "url", "created_at": "ts"})
+            replace_days(access.daily_usage(logged), self.counts, "first_used", days)
+        counts = read_batches(self.log.limiter.spark, self.counts, access.DAILY_USAGE)
+        access.usage_of_days(counts, self.api_tokens).write.mode("overwrite").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.log.limiter.spark.read.parquet(self.path)
 
 
 def bursts(decisions: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from laurel.operators import access as requests_of_api
 from laurel.plans import access, bidding, streams
 from laurel.sources.tables import load_tables, table_path
+from laurel.streaming import limiter
 
 from .helpers import spark_rows
 
@@ -66,6 +68,58 @@ def test_limiter_corrects_decisions_that_late_requests_change(spark, tiny_dir, t
         same(got, access.api_rate_limit_decisions(spark, arriving.folder, max_requests=2))
 
 
+WINDOW = dt.timedelta(minutes=15)
+
+
+def made_up_requests(spark, rows):
+    """Requests (id, minutes after 23:50, address, url) made up for these tests."""
+    midnight = dt.datetime(2026, 1, 1, 23, 50)
+    values = [(i, ip, midnight + dt.timedelta(minutes=m), url) for i, m, ip, url in rows]
+    return spark.createDataFrame(values, "request_id long, ip_address string, ts timestamp, url string")
+
+
+def log_entries(requests):
+    return requests.select("request_id", F.lit(7).cast("long").alias("api_token_id"),
+                           F.col("url").alias("endpoint_accessed"), F.col("ts").alias("created_at"))
+
+
+def test_late_request_pushes_the_last_one_of_a_day_out_of_log_and_usage(spark, tmp_path):
+    first = made_up_requests(spark, [(1, 7, None, "/a"), (2, 8, None, "/b"), (3, 12, None, "/c"), (4, 40, "x", "/a")])
+    late = made_up_requests(spark, [(5, 6, None, "/a"), (2, 8, None, "/b")])  # one new, one delivered again
+    tokens = spark.createDataFrame([(7,), (8,)], "token_id long")
+    log = limiter.AllowedLog(limiter.Limiter(spark, str(tmp_path), WINDOW, 3), "log", log_entries, first)
+    usage = limiter.Usage(log, tokens)
+
+    def state():
+        return sorted(r.request_id for r in log.read().collect()), {r.token_id: (r.total_requests, r.unique_endpoints) for r in usage.read().collect()}
+
+    usage.update(first.where("request_id < 4"), 0)
+    assert state() == ([1, 2, 3], {7: (3, 3), 8: (0, 0)})
+    for _ in range(2):  # a batch that is repeated after a stop counts nothing twice
+        usage.update(late, 1)
+        assert state() == ([1, 2, 5], {7: (3, 2), 8: (0, 0)})  # 3, alone on its day, is now the fourth of its window
+    usage.update(first.where("request_id = 4"), 2)
+    assert state() == ([1, 2, 4, 5], {7: (4, 2), 8: (0, 0)})
+    usage.update(first.limit(0), 3)
+    assert state() == ([1, 2, 4, 5], {7: (4, 2), 8: (0, 0)})
+
+
+def test_bursts_go_on_over_batches_and_merge(spark, tmp_path):
+    rows = [(i, m, "x", "/") for i, m in enumerate([0, 10, 20, 50, 60, 35, 70])]
+    limits = limiter.Limiter(spark, str(tmp_path), WINDOW, 100)
+    for batch, part in enumerate([rows[:3], rows[3:5], rows[5:6], rows[6:]]):
+        limits.update(made_up_requests(spark, part), batch)
+        found = sorted(r.requests for r in limiter.bursts(limits.decisions()).collect())
+        assert found == [[3], [2, 3], [6], [7]][batch]
+
+
+def test_daily_counts_give_the_usage_table(spark, tiny_dir):
+    t = load_tables(spark, tiny_dir)
+    gated = requests_of_api.gateway(t.web_requests, t.api_tokens, columns=[])
+    daily = requests_of_api.daily_usage(requests_of_api.logged_requests(gated))
+    same(requests_of_api.usage_of_days(daily, t.api_tokens), access.token_usage(spark, tiny_dir))
+
+
 def test_bursts(spark, tiny_dir):
     got = streams.stream_rate_limit_sessions(spark, tiny_dir, max_requests=2)
     allowed = {r["request_id"]: r["allowed"] for r in access.api_rate_limit_decisions(spark, tiny_dir, max_requests=2).collect()}
