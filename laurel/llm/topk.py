@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.llm.common import stored
+from laurel.session import new_run_dir
 
 # Rows of a packed block: one dense score array is queries x candidates of 8 bytes.
 QUERY_ROWS = 512
 CANDIDATE_ROWS = 4096
+# Query blocks that one pass over the candidates takes along, on average: 8 MB for 64 components.
+PASS_BLOCKS = 16
 
 
 def to_postings(keys: np.ndarray, vectors: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -78,7 +81,14 @@ def pack_blocks(vectors: DataFrame, size: int) -> DataFrame:
     return packed.select(F.monotonically_increasing_id().alias("block"), "*")
 
 
-def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "key", vector: str = "vector") -> DataFrame:
+def search_top_k(
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = 5,
+    key: str = "key",
+    vector: str = "vector",
+    pass_blocks: int = PASS_BLOCKS,
+) -> DataFrame:
     """For every query row, its k best other rows by inner product, exactly.
 
     ``vectors`` has a long key and an array<bigint> vector; rows without a
@@ -87,9 +97,11 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "k
     Vectors may differ in length: missing components count as zero.  Ties go
     to the smaller key.  A query with fewer than k others gets them all.
 
-    Queries and candidates are packed into blocks; every pair of a query block
-    and a candidate block is one unit of work that keeps k rows per query, and
-    those are merged per query.  Columns: query_key, rank (from 1), key, score.
+    Queries and candidates are packed into blocks.  Candidate blocks stay where
+    they are stored: each pass sends a bounded group of query blocks to all of
+    them, keeps k rows per query and task, and merges those per query.  An empty
+    table gives an empty result; other columns, whatever their names, are ignored.
+    Columns: query_key, rank (from 1), key, score.
     """
     v = F.col(vector)
     clean = (
@@ -101,28 +113,33 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "k
     )
     rows = stored(clean, "search-rows")
     candidates = stored(pack_blocks(rows.select("key", "vector"), CANDIDATE_ROWS), "search-blocks")
-    queries = pack_blocks(rows.where("is_query").select("key", "vector"), QUERY_ROWS)
-    # The smaller side, the queries, goes to every candidate block.
-    sent = queries.select(F.struct("*").alias("q")).join(candidates.select("block"), F.lit(True), "cross")
-    pairs = sent.join(candidates, "block").repartition(F.col("block"), F.col("q.block"))
+    queries = stored(pack_blocks(rows.where("is_query").select("key", "vector"), QUERY_ROWS), "search-queries")
+    passes = -(-queries.count() // pass_blocks)
 
     def unpack(block) -> tuple:
         return tuple(np.frombuffer(block[c], np.int64) for c in ("keys", "starts", "rows", "weights"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for pair in batch.to_dict("records"):
-                mine, theirs = unpack(pair["q"]), unpack(pair)
-                scores, found = accumulate(mine, theirs), []
-                for row, own in enumerate(mine[0]):
-                    best = select_best(scores[row], theirs[0], own, k)
-                    found.append(pd.DataFrame({"query_key": own, "key": theirs[0][best], "score": scores[row][best]}))
-                yield pd.concat(found)
+            for block in batch.to_dict("records"):
+                theirs = unpack(block)
+                for mine in map(unpack, block["queries"]):
+                    scores = accumulate(mine, theirs)
+                    best = [select_best(scores[row], theirs[0], own, k) for row, own in enumerate(mine[0])]
+                    row, column = np.repeat(np.arange(len(best)), [len(b) for b in best]), np.concatenate(best)
+                    yield pd.DataFrame({"query_key": mine[0][row], "key": theirs[0][column], "score": scores[row, column]})
 
     best_first = Window.partitionBy("query_key").orderBy(F.desc("score"), "key")
-    return (
-        pairs.mapInPandas(search, "query_key long, key long, score long")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("query_key", "rank", "key", "score")
-    )
+    found = new_run_dir(vectors.sparkSession, "search-found")
+    for number in range(max(passes, 1)):
+        taken = queries.where(F.pmod(F.xxhash64("block"), F.lit(max(passes, 1))) == number)
+        sent = taken.agg(F.collect_list(F.struct("keys", "starts", "rows", "weights")).alias("queries"))
+        (
+            candidates.crossJoin(F.broadcast(sent))
+            .mapInPandas(search, "query_key long, key long, score long")
+            .withColumn("rank", F.row_number().over(best_first))
+            .where(F.col("rank") <= k)
+            .select("query_key", "rank", "key", "score")
+            .write.mode("append").parquet(found)
+        )
+    return vectors.sparkSession.read.schema("query_key long, rank int, key long, score long").parquet(found)

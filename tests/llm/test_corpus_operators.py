@@ -136,6 +136,19 @@ def test_search_against_brute_force(spark):
     assert few.count() == 2 and topk.search_top_k(df.limit(0), F.col("key") == 0).count() == 0
 
 
+def test_search_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_ROWS", 7)
+    monkeypatch.setattr(topk, "CANDIDATE_ROWS", 16)
+    rng = np.random.default_rng(6)
+    vectors = {i: rng.integers(-3, 4, 6).tolist() for i in range(150)}
+    df = spark.createDataFrame([(i, v, i, 0.5) for i, v in vectors.items()], "key long, vector array<bigint>, rank long, score double")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in topk.search_top_k(df, F.col("key") % 3 == 0, k=4, pass_blocks=3).collect()}
+    assert len(got) == 200
+    for q in range(0, 150, 3):
+        scored = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:4]
+        assert [got[q, n + 1] for n in range(4)] == [(i, -s) for s, i in scored]
+
+
 def test_sparse_postings_of_unequal_length():
     a, b = [np.array([1, 0, 2])], [np.array([3, 5]), np.array([0, 0, 4, 9])]
     score = topk.accumulate(topk.to_postings(np.array([0]), a), topk.to_postings(np.array([1, 2]), b))
