@@ -183,8 +183,8 @@ def settled_bids(outcomes: DataFrame, bids: DataFrame) -> DataFrame:
 def settlement_changes(
     outcomes: DataFrame, features: DataFrame, bid_cycles: DataFrame, bids: DataFrame, accounts: DataFrame
 ) -> dict[str, DataFrame]:
-    """The rows that settled days change or add, per table, each with its day as changed_day."""
-    day = F.col("cycle_date").alias("changed_day")
+    """The rows that settled days change or add, per table, each with its day as settled_day."""
+    day = F.col("cycle_date").alias("settled_day")
     closed = bid_cycles.join(F.broadcast(settled_in_run(outcomes).select("cycle_id")), "cycle_id", "left_semi")
     notices = settlement_notifications(outcomes, bids, accounts)
     return {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators import access, ratelimit
 from laurel.session import new_run_dir
-from laurel.sources.sinks import read_day_partitioned, write_day_partitioned
+from laurel.sources.sinks import append_by_day, read_day_partitioned
 from laurel.sources.tables import load_tables
 
 
@@ -55,14 +55,14 @@ def recent_requests(spark: SparkSession, data_dir: str, n: int = 100) -> DataFra
 def api_gateway_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the API gateway over the request log and write the request log by UTC day.
 
-    Returns the written log.  Rerunning over the same input rewrites the same
-    days and never duplicates a row.
+    Returns the written log.  Rerunning over the same input writes nothing, and
+    a late request adds only its own row.
     """
     t = load_tables(spark, data_dir)
     rows = access.request_log_rows(access.gateway(t.web_requests, t.api_tokens))
     out = output_dir or new_run_dir(spark, "api_gateway_log")
     path = os.path.join(out, "api_request_logs")
-    write_day_partitioned(rows, path, "created_at", key="request_id")
+    append_by_day(rows, path, "created_at", key="request_id")
     return read_day_partitioned(spark, path)
 
 
@@ -87,7 +87,7 @@ def auth_login_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = login_audit(t.web_requests, t.accounts)
     out = output_dir or new_run_dir(spark, "auth_login_audit")
     path = os.path.join(out, "auth_audit_logs")
-    write_day_partitioned(rows, path, "created_at", key="request_id")
+    append_by_day(rows, path, "created_at", key="request_id")
     return read_day_partitioned(spark, path)
 
 

@@ -2,8 +2,8 @@
 
 All outputs go below a folder the caller names (normally inside the shared
 ``spark.checkpoint.dir``).  Writes are idempotent: logs overwrite exactly the
-days they carry, and a snapshot set becomes visible only when its manifest
-row is written after every table of the set.
+days they carry or add only rows they lack, and a snapshot set becomes visible
+only when its manifest row is written after every table of the set.
 """
 
 from __future__ import annotations
@@ -21,24 +21,16 @@ from pyspark.sql.types import StructType
 from laurel.session import cut_lineage
 
 
-def write_day_partitioned(
-    df: DataFrame, path: str, ts_col: str, day_col: str = "day", key: str | None = None
-) -> None:
+def write_day_partitioned(df: DataFrame, path: str, ts_col: str, day_col: str = "day") -> None:
     """Write rows partitioned by the UTC day of ``ts_col``.
 
     Dynamic partition overwrite replaces only the days present in ``df``, so
-    rerunning over the same input never writes a row twice.  With ``key`` the
-    rows are appended: stored rows of those days stay unless ``df`` has their
-    key.  A large day is written by several tasks.
+    rerunning over the same input never writes a row twice.  A large day is
+    written by several tasks.
     """
-    rows = df.withColumn(day_col, F.to_date(F.col(ts_col)))
-    if key and (earlier := stored_log(df.sparkSession, path)) is not None:
-        rows = cut_lineage(rows)
-        touched = earlier.join(F.broadcast(rows.select(day_col).distinct()), day_col, "left_semi")
-        kept = touched.join(rows.select(key), key, "left_anti").select(rows.columns)
-        rows = rows.union(cut_lineage(kept))
     (
-        rows.hint("rebalance", day_col)
+        df.withColumn(day_col, F.to_date(F.col(ts_col)))
+        .hint("rebalance", day_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
@@ -46,6 +38,23 @@ def write_day_partitioned(
     )
 
 
+def append_by_day(df: DataFrame, path: str, ts_col: str, key: str, day_col: str = "day") -> None:
+    """Add the rows whose key the log does not hold yet, as new files in the folders of their UTC days.
+
+    Stored rows are never written again; of the touched days only the keys are
+    read.  A late row costs one small file, a repeated input nothing, and a run
+    that stopped halfway is completed by the next.  Rows with equal keys share
+    a day; those without a key are told apart by nothing and added each time.
+    """
+    rows = df.withColumn(day_col, F.to_date(F.col(ts_col)))
+    stored = stored_log(df.sparkSession, path)
+    if stored is not None:
+        rows = cut_lineage(rows)  # read for its days, then for its rows
+        touched = stored.join(F.broadcast(rows.select(day_col).distinct()), day_col, "left_semi")
+        rows = rows.join(touched.select(day_col, key), [day_col, key], "left_anti").select(rows.columns)
+    rows.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).parquet(path)
+
+
 def replace_days(rows: DataFrame, path: str, ts_col: str, days: list[_dt.date], day_col: str = "day") -> None:
     """Make ``rows`` all that a log holds of some days; a day without rows is emptied."""
     rows = cut_lineage(rows)
@@ -140,86 +149,27 @@ def publish_snapshots(
     return version
 
 
-MANIFEST = "version string, tables array<string>, changed_day date"
+MANIFEST = "version string, tables array<string>"
 
 
-def _announce(spark: SparkSession, root: str, version: str, tables: list[str], day: _dt.date | None = None) -> None:
-    """Make written tables visible to readers; ``day`` is set for the changes of one day."""
-    entry = spark.createDataFrame([(version, tables, day)], MANIFEST)
+def _announce(spark: SparkSession, root: str, version: str, tables: list[str]) -> None:
+    """Make the tables of a version visible to readers."""
+    entry = spark.createDataFrame([(version, tables)], MANIFEST)
     entry.coalesce(1).write.mode("append").parquet(os.path.join(root, "_manifest"))
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    path = os.path.join(root, "_manifest")
-    return None if stored_log(spark, path) is None else spark.read.schema(MANIFEST).parquet(path)
-
-
-def publish_changes(frames: dict[str, DataFrame], days: list[_dt.date], root: str) -> None:
-    """Publish rows that replace stored rows of equal key, one day after the other.
-
-    Each frame names the day that a row belongs to in ``changed_day``.  All rows
-    are written first; then each day becomes visible on its own, with all its
-    tables together.  After a stop the announced days stand and the others count
-    as never written.
-    """
-    spark = next(iter(frames.values())).sparkSession
-    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-
-    def write(name: str) -> None:
-        target = os.path.join(root, "changes", name, f"v={version}")
-        frames[name].hint("rebalance", "changed_day").write.partitionBy("changed_day").parquet(target)
-
-    _write_side_by_side(write, frames)
-    for day in sorted(days):
-        _announce(spark, root, version, sorted(frames), day)
-
-
-def published_changes(spark: SparkSession, root: str, name: str, schema: StructType, after: str = "") -> DataFrame | None:
-    """Rows of a table announced by :func:`publish_changes` after a version (None if there are none)."""
-    manifest = _manifest(spark, root)
-    if manifest is None:
-        return None
-    announced = manifest.where(
-        F.array_contains("tables", name) & F.col("changed_day").isNotNull() & (F.col("version") > after)
-    )
-    days = [f"{version}/{day}" for version, day in announced.select("version", "changed_day").collect()]
-    if not days:
-        return None
-    base = os.path.join(root, "changes", name)
-    written = StructType([*schema.fields]).add("v", "string").add("changed_day", "date")
-    rows = spark.read.schema(written).option("basePath", base).parquet(
-        *sorted({os.path.join(base, f"v={day.split('/')[0]}") for day in days})
-    )
-    return rows.where(F.concat_ws("/", "v", "changed_day").isin(days)).select(schema.names)
-
+def snapshot_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest version of every table published below ``root``."""
+    listed = read_batches(spark, os.path.join(root, "_manifest"), MANIFEST)
+    if not listed.inputFiles():
+        return {}
+    newest = listed.select("version", F.explode("tables").alias("name")).groupBy("name").agg(F.max("version"))
+    return dict(map(tuple, newest.collect()))
 
-def published_table(
-    spark: SparkSession, root: str, name: str, schema: StructType, original: Callable[[], DataFrame]
-) -> DataFrame:
-    """A table as the jobs that published below ``root`` left it.
 
-    That is its newest snapshot, or the original table if none was published,
-    with later changes put in place of the rows of equal key (the first column).
-    """
-    version = latest_version(spark, root, name)
-    table = read_snapshot(spark, root, name, version).select(schema.names) if version else original()
-    changes = published_changes(spark, root, name, schema, after=version or "")
-    if changes is None:
-        return table
-    key = schema.names[0]
-    changes = changes.dropDuplicates([key])  # two runs at once may settle a day twice, with equal rows
-    return table.join(changes.select(key), key, "left_anti").unionByName(changes)
-
-
-def latest_version(spark: SparkSession, root: str, name: str | None = None) -> str | None:
-    """Newest snapshot version below ``root``, or the newest that holds a table (None if there is none)."""
-    manifest = _manifest(spark, root)
-    if manifest is None:
-        return None
-    snapshots = manifest.where("changed_day IS NULL")
-    if name:
-        snapshots = snapshots.where(F.array_contains("tables", name))
-    return snapshots.agg(F.max("version")).first()[0]
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Newest snapshot version below ``root`` (None if there is none)."""
+    return max(snapshot_versions(spark, root).values(), default=None)
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laurel.schemas import SCHEMAS, TABLE_NAMES
-from laurel.sources.sinks import published_table
+from laurel.sources import settled
+from laurel.sources.sinks import read_snapshot, snapshot_versions
 
 
 class SchemaMismatch(ValueError):
@@ -100,15 +101,22 @@ class Tables:
         self.strict = strict
         self.published = published or data_dir
         self._cache: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = published_table(
-                self.spark, self.published, name, SCHEMAS[name],
-                lambda: read_table(self.spark, self.data_dir, name, self.strict),
-            )
+            if self._versions is None:
+                self._versions = snapshot_versions(self.spark, self.published)
+            version = self._versions.get(name)
+            if version:
+                table = read_snapshot(self.spark, self.published, name, version).select(SCHEMAS[name].names)
+            else:
+                table = read_table(self.spark, self.data_dir, name, self.strict)
+            if name in settled.TABLES:
+                table = settled.with_settled_days(table, self.published, name, version)
+            self._cache[name] = table
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from laurel.operators import bidding, settlement
 from laurel.session import cut_lineage
-from laurel.sources.sinks import read_day_partitioned, stored_log, write_day_partitioned
+from laurel.sources.sinks import append_by_day, read_day_partitioned, stored_log, write_day_partitioned
 from laurel.sources.tables import Tables
 
 
@@ -25,7 +25,7 @@ def commands_of(root: str, tables: Tables, days: list[_dt.date]) -> DataFrame:
 
 
 def store_commands(commands: DataFrame, root: str) -> None:
-    write_day_partitioned(commands, os.path.join(root, "commands"), "ts", key="command_id")
+    append_by_day(commands, os.path.join(root, "commands"), "ts", key="command_id")
 
 
 class Ledger:

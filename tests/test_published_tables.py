@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ import pytest
 from laurel.operators import bidding as bid_rules
 from laurel.operators import settlement
 from laurel.plans import bidding, maintenance, profiles
-from laurel.sources import sinks
+from laurel.sources import settled
 from laurel.sources.tables import SchemaMismatch, load_tables, read_table
 
 from .helpers import spark_rows
@@ -34,28 +35,29 @@ def test_second_daily_settlement_changes_nothing(spark, tiny_dir, root):
     assert cycle["status"] == "closed"
     assert {b["bid_status"] for b in bids} <= {"won", "lost"}
     assert [b["bid_id"] for b in bids if b["is_winner"]] == [first["winning_bid_id"]]
-    outbox = sinks.published_changes(
+    outbox = settled.settled_days(
         spark, root, "notifications", spark.createDataFrame([], bid_rules.NOTIFICATION).schema
     )
     assert outbox.count() == len(bids)
 
-    before = sinks._manifest(spark, root).count()
+    files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(root) for f in names)
+    before = files()
     assert bidding.daily_settlement(spark, tiny_dir, output_dir=root).first()["outcome"] == "already_closed"
-    assert sinks._manifest(spark, root).count() == before
+    assert files() == before
 
 
 def test_stopped_catch_up_goes_on_with_the_next_date(spark, tiny_dir, root, monkeypatch):
     columns = ["cycle_date", "outcome", "winner_account_id", "winning_amount"]
     whole = spark_rows(bidding.settlement_catch_up(spark, tiny_dir), columns)
-    announce, days = sinks._announce, []
+    close, days = settled.close_day, []
 
-    def stop_after_three(*args):
+    def stop_after_three(cycle, path):
         if len(days) == 3:
             raise RuntimeError("stopped")
-        days.append(args[-1])
-        announce(*args)
+        days.append(path)
+        close(cycle, path)
 
-    monkeypatch.setattr(sinks, "_announce", stop_after_three)
+    monkeypatch.setattr(settled, "close_day", stop_after_three)
     with pytest.raises(RuntimeError):
         bidding.settlement_catch_up(spark, tiny_dir, output_dir=root)
     monkeypatch.undo()
@@ -80,6 +82,15 @@ def test_recovery_runs_once(spark, tiny_dir, root):
     assert spark_rows(bids, bids.columns) == stored
 
 
+def test_settled_days_do_not_return_after_a_purge(spark, tiny_dir, root):
+    bidding.settlement_catch_up(spark, tiny_dir, output_dir=root)
+    before = load_tables(spark, tiny_dir, published=root)
+    rows = {name: before[name].count() for name in settled.TABLES}
+    maintenance.retention_purge(spark, tiny_dir, keep_from="2027-01-01", output_dir=root)
+    after = load_tables(spark, tiny_dir, published=root)
+    assert min(rows.values()) > 0 and [after[name].count() for name in ("bid_cycles", "bids")] == [0, 0]
+
+
 def test_loaded_tables_can_be_read_again(spark, tiny_dir, root):
     maintenance.load_domain_tables(spark, tiny_dir, output_dir=root)
     want = profiles.top_certifications(spark, tiny_dir)

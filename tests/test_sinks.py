@@ -8,6 +8,7 @@ import os
 import tempfile
 
 from laurel.sources.sinks import (
+    append_by_day,
     export_json,
     latest_version,
     publish_snapshots,
@@ -76,11 +77,18 @@ def test_strict_load_rejects_wrong_schema(spark, small_dir):
     assert os.listdir(out) == []
 
 
-def test_late_row_is_appended_to_its_day(spark):
+def test_late_row_writes_only_itself(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-", dir="/tmp"), "log")
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
     t = dt.datetime(2026, 1, 1, 12)
-    rows = spark.createDataFrame([(0, t), (1, t)], "id long, ts timestamp")
+    rows = spark.createDataFrame([(0, t), (1, t), (5, t + dt.timedelta(days=1))], "id long, ts timestamp")
     late = spark.createDataFrame([(2, t), (1, t)], "id long, ts timestamp")
-    for batch in (rows, late, late):
-        write_day_partitioned(batch, path, "ts", key="id")
-    assert sorted(r["id"] for r in read_day_partitioned(spark, path).collect()) == [0, 1, 2]
+    append_by_day(rows, path, "ts", key="id")
+    first = files()
+    append_by_day(late, path, "ts", key="id")
+    second = files()
+    assert first < second and spark.read.parquet(*(second - first)).select("id").collect() == [(2,)]
+    append_by_day(late, path, "ts", key="id")
+    append_by_day(rows, path, "ts", key="id")
+    assert files() == second
+    assert sorted(r["id"] for r in read_day_partitioned(spark, path).collect()) == [0, 1, 2, 5]
