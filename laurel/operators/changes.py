@@ -7,8 +7,11 @@ updates left joins with ``when``.  Changes carry a ``seq`` that orders them.
 
 from __future__ import annotations
 
+import secrets
+
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -444,6 +447,44 @@ def register_accounts(accounts: DataFrame, submissions: DataFrame, domain: str)
     return outcomes, new_accounts, tokens
 
 
+def new_verification_links(accounts: DataFrame, one_time_tokens: DataFrame, as_of: str) -> DataFrame:
+    """A new secret for every active, unverified account without a working verification link.
+
+    Columns: account_id, email, secret, token_hash, created_at, expires_at.  The
+    secrets are random, so store the rows (cut_lineage) before using them twice.
+    """
+    from laurel.operators.tokens import valid_one_time_tokens
+
+    @F.arrow_udf("string")
+    def secret(accounts: pa.Array) -> pa.Array:
+        return pa.array([secrets.token_hex(32) for _ in accounts], pa.string())
+
+    working = valid_one_time_tokens(one_time_tokens, as_of).where(F.col("kind") == "verification")
+    waiting = accounts.where(~F.col("is_verified") & F.col("is_active")).join(working, "account_id", "left_anti")
+    now = F.lit(as_of).cast("timestamp")
+    return waiting.select("account_id", "email", secret.asNondeterministic()("account_id").alias("secret")).select(
+        "account_id",
+        "email",
+        "secret",
+        F.sha2("secret", 256).alias("token_hash"),
+        now.alias("created_at"),
+        (now + F.make_dt_interval(F.lit(0), F.lit(VERIFICATION_HOURS))).alias("expires_at"),
+    )
+
+
+def verification_token_rows(links: DataFrame) -> DataFrame:
+    """Token table rows for new verification links; the secret itself is not stored."""
+    return links.select(
+        stable_id("one_time_token", "token_hash").alias("token_id"),
+        F.lit("verification").alias("kind"),
+        "account_id",
+        "token_hash",
+        "expires_at",
+        F.lit(None).cast("timestamp").alias("used_at"),
+        "created_at",
+    )
+
+
 def issue_reset_tokens(
     submissions: DataFrame, accounts: DataFrame, one_time_tokens: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laurel.functions.text import binary, folded
+from laurel.functions.text import binary, folded, url_path, ws_trim
 from laurel.operators.auction import month_of
 from laurel.operators.profiles import eligible_members
+from laurel.session import cut_lineage
 
 SKILL_SECTIONS = ["certification", "short_course"]
+SPREAD = 32  # tasks that may share one job title
 
 
 def members_entries(accounts: DataFrame, profiles: DataFrame, entries: DataFrame) -> DataFrame:
@@ -123,3 +125,82 @@ def bidder_retention(bids: DataFrame, bid_cycles: DataFrame) -> DataFrame:
     return counted.withColumn("cohort_size", size).select(
         "cohort_month", "months_later", "bidders", "cohort_size", _share("bidders", "cohort_size")
     )
+
+
+def skill_suggestions(
+    accounts: DataFrame, profiles: DataFrame, qualifications: DataFrame, employment: DataFrame, k: int = 5
+) -> DataFrame:
+    """The ``k`` skills that people in a member's jobs most often have and the member lacks.
+
+    A skill's score is the largest share of a job's people who have it.  Of a
+    job's skills in order, a member who has n can only be shown the first n + k,
+    so no member meets all skills of a job; people of a popular job are spread
+    over SPREAD tasks.  Columns: account_id, position, section, skill, score.
+    """
+    entries = members_entries(
+        accounts, profiles, qualifications.where(F.col("section").isin(SKILL_SECTIONS) & F.col("title").isNotNull())
+    ).withColumn("title", ws_trim("title"))
+    has = entries.select("account_id", "section", folded("title").alias("skill_key")).distinct().join(
+        spellings(entries, "title", "skill", "section"), ["section", "skill_key"]
+    ).select("account_id", "section", "skill")
+    works = members_entries(accounts, profiles, employment.where("is_current_role AND job_title IS NOT NULL")).select(
+        "account_id", folded(ws_trim("job_title")).alias("job")
+    ).distinct()
+    held = has.groupBy("account_id").agg(F.count("*").alias("held"))
+    members = works.join(held, "account_id", "left").withColumn("reach", F.coalesce("held", F.lit(0)) + k)
+    jobs = members.groupBy("job").agg(F.count("*").alias("people"), F.max("reach").alias("furthest"))
+    shares = works.join(has, "account_id").groupBy("job", "section", "skill").agg(F.count("*").alias("holders")).join(
+        jobs, "job"
+    ).withColumn("score", F.col("holders") / F.col("people"))
+    best_first = [F.desc("score"), "section", "skill"]
+    ranked = shares.withColumn("rank", F.row_number().over(Window.partitionBy("job").orderBy(*best_first))).where("rank <= furthest")
+    shown = ranked.select("job", "rank", "section", "skill", "score", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    offered = members.withColumn("part", F.pmod(F.hash("account_id"), F.lit(SPREAD))).join(shown, ["job", "part"]).where("rank <= reach")
+    lacking = offered.join(has, ["account_id", "section", "skill"], "left_anti").groupBy("account_id", "section", "skill").agg(
+        F.max("score").alias("score")
+    )
+    place = F.row_number().over(Window.partitionBy("account_id").orderBy(*best_first))
+    return lacking.withColumn("position", place).where(F.col("position") <= k).select(
+        "account_id", "position", "section", "skill", "score"
+    )
+
+
+FEATURED_PATH = "/api/featured-alumni"
+
+
+def feature_reach(log: DataFrame, featured: DataFrame) -> DataFrame:
+    """How often, by how many clients and at what cost per view each featured graduate was shown.
+
+    ``log`` is the API's request log.  A view is a successful read of the featured
+    graduate on the feature's day.  Features outside the days of the log are left out.
+    Columns: featured_date, account_id, winning_bid_amount, views, api_keys,
+    addresses, top_key_share, cost_per_view.
+    """
+    is_view = (
+        (F.col("http_method") == "GET") & (url_path("endpoint_accessed") == FEATURED_PATH) & (F.col("response_status_code") == 200)
+    )
+    # One row per day and client: read for the log's first and last day, then for the views.
+    clients = cut_lineage(
+        log.groupBy(F.to_date("created_at").alias("featured_date"), "api_token_id", "ip_address").agg(F.count_if(is_view).alias("n"))
+    )
+    first, last = clients.agg(F.min("featured_date"), F.max("featured_date")).first()
+    viewers = clients.where("n > 0")
+    keys = viewers.groupBy("featured_date", "api_token_id").agg(F.sum("n").alias("n")).groupBy("featured_date").agg(
+        F.sum("n").alias("views"),
+        F.count("api_token_id").alias("api_keys"),
+        F.max(F.when(F.col("api_token_id").isNotNull(), F.col("n"))).alias("busiest"),
+    )
+    addresses = viewers.select("featured_date", "ip_address").distinct().groupBy("featured_date").agg(
+        F.count("ip_address").alias("addresses")
+    )
+    none = F.lit(0).cast("long")
+    return (
+        featured.where(F.col("featured_date").between(F.lit(first), F.lit(last)))
+        .join(keys, "featured_date", "left").join(addresses, "featured_date", "left")
+        .select(
+            "featured_date", "account_id", "winning_bid_amount",
+            *[F.coalesce(F.col(c), none).alias(c) for c in ("views", "api_keys", "addresses")],
+            (F.col("busiest") / F.col("views")).alias("top_key_share"),
+            (F.col("winning_bid_amount").cast("double") / F.col("views")).alias("cost_per_view"),
+        )
+    )

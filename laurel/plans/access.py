@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurel.operators import access, ratelimit
+from laurel.operators import access, insights, ratelimit
 from laurel.session import new_run_dir
 from laurel.sources.sinks import append_by_day, read_day_partitioned
 from laurel.sources.tables import load_tables
@@ -66,6 +66,13 @@ def api_gateway_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_day_partitioned(spark, path)
 
 
+def feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each winning bid bought: views, clients and cost per view."""
+    t = load_tables(spark, data_dir)
+    log = access.request_log_rows(access.gateway(t.web_requests, t.api_tokens, columns=["user_agent"]))
+    return insights.feature_reach(log, t.featured)
+
+
 def classify_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     requests = t.requests("http_method", "url", "form_email", "password_ok")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.operators import auction, insights
+from laurel.operators import auction, insights, what_if
 from laurel.sources.tables import load_tables
 
 # The snapshot the tables were taken at, used as the default clock.
@@ -63,3 +63,9 @@ def bidder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members who first bid in a month bid again in each later month."""
     t = load_tables(spark, data_dir)
     return insights.bidder_retention(t.bids, t.bid_cycles)
+
+
+def quota_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winners and revenue under other monthly win limits, with and without a runner-up."""
+    t = load_tables(spark, data_dir)
+    return what_if.quota_what_if(t.bid_cycles, t.bids, t.event_attendance)

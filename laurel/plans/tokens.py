@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurel.operators import tokens
+from laurel.operators import changes, tokens
 from laurel.plans.auction import SNAPSHOT_AS_OF
-from laurel.session import new_run_dir
+from laurel.session import cut_lineage, new_run_dir
 from laurel.sources.sinks import publish_snapshots, read_snapshot
 from laurel.sources.tables import load_tables
 
@@ -56,3 +56,22 @@ def supersede_reset_tokens(spark: SparkSession, data_dir: str, output_dir: str |
     publish_snapshots({"one_time_tokens": table, "report": resets.select("token_id", "account_id", "used_at", "superseded")},
                       root)
     return read_snapshot(spark, root, "report")
+
+
+def resend_verification_links(
+    spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Send a new link to every member who never confirmed the email address and has no working link.
+
+    Publishes the token table with the new tokens and the outbox of emails with
+    their secrets together.  With the same ``output_dir`` and clock, a second run
+    finds working links and issues nothing.
+    """
+    t = load_tables(spark, data_dir, published=output_dir)
+    links = cut_lineage(changes.new_verification_links(t.accounts, t.one_time_tokens, as_of))
+    if not links.isEmpty():
+        stored = t.one_time_tokens.unionByName(changes.verification_token_rows(links))
+        outbox = links.select("account_id", "email", "secret", "expires_at")
+        root = output_dir or new_run_dir(spark, "resend_verification_links")
+        publish_snapshots({"one_time_tokens": stored, "verification_emails": outbox}, root)
+    return links.drop("secret")
