@@ -6,11 +6,12 @@ import heapq
 import json
 import mmap
 import os
+import re
 import unicodedata
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,12 @@ from laurel.llm.common import stored
 from laurel.session import new_run_dir
 
 # How a byte-level BPE splits text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
+LATIN = [chr(c) for c in (*range(0x250), *range(0x2010, 0x2028))]  # Latin letters, their signs, dashes and quotes
 LEXICON_WORDS = 1 << 16
 LEXICON_CHARS = 40  # longer words are rare; they are merged like unseen ones
-HELD_WORDS = 1 << 16
+HELD_WORDS = 1 << 17
+HEAD = 4  # bytes of a word whose way through the lexicon is remembered
 ID_SPACE = 1 << 24  # a merge is one number: its place in the merge list times this, plus the new id
 SHORT = 200  # bytes of a word that the library merges; longer ones are merged with a heap
 SINGLE = [bytes([b]) for b in range(256)]
@@ -39,6 +42,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
+def splitter() -> Callable[[str], list[str]]:
+    """The function that splits a text into words.
+
+    Python's own patterns are faster but know no Unicode properties, so texts of
+    LATIN characters only are split by a pattern that lists these by property.
+    """
+    import regex
+
+    pattern = SPLIT
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        pattern = pattern.replace(kind, "".join(map(re.escape, filter(regex.compile(kind).match, LATIN))))
+    latin, any_text = re.compile(pattern).findall, regex.compile(SPLIT).findall
+    other = re.compile(f"[^{''.join(map(re.escape, LATIN))}]").search
+    return lambda text: any_text(text) if other(text) else latin(text)
+
+
 def shared_start(a: tuple | bytes, b: tuple | bytes) -> int:
     for i, (x, y) in enumerate(zip(a, b)):
         if x != y:
@@ -124,23 +144,37 @@ class Lexicon:
             at += 4 * size
         self.ends, self.firsts, self.targets, self.given, self.offsets, self.ids = parts
         self.labels = at
+        self.heads: dict[bytes, tuple[int, tuple[int, ...]]] = {}
 
     @classmethod
     def open(cls, path: str) -> "Lexicon":
         with open(path, "rb") as file:
             return cls(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
 
-    def find(self, word: bytes) -> list[int] | None:
-        """The ids of a word, or None if it is not in the lexicon."""
+    def walk(self, state: int, word: bytes) -> tuple[int, tuple[int, ...]]:
+        """The state after these bytes, -1 if no way leads on, and the arcs passed."""
         search, firsts, targets, labels = self.data.find, self.firsts, self.targets, self.labels
-        state, passed = self.start, []
+        passed = []
         for byte in word:
             arc = search(SINGLE[byte], labels + firsts[state], labels + firsts[state + 1]) - labels
             if arc < 0:
-                return None
+                return -1, ()
             passed.append(arc)
             state = targets[arc]
-        if self.ends[state] < 0:
+        return state, tuple(passed)
+
+    def find(self, word: bytes) -> list[int] | None:
+        """The ids of a word, or None if it is not in the lexicon."""
+        head = word[:HEAD]
+        if head not in self.heads:
+            if len(self.heads) >= HELD_WORDS // 4:
+                self.heads.clear()
+            self.heads[head] = self.walk(self.start, head)
+        state, passed = self.heads[head]
+        if state >= 0 and len(word) > HEAD:
+            state, rest = self.walk(state, word[HEAD:])
+            passed += rest
+        if state < 0 or self.ends[state] < 0:
             return None
         given = [*(self.given[arc] for arc in passed), self.ends[state]]
         return [i for number in given if number for i in self.pool(number)]
@@ -149,6 +183,20 @@ class Lexicon:
         return self.ids[self.offsets[number] : self.offsets[number + 1]].tolist()
 
 
+def read_tokens(path: str) -> tuple[dict[int, bytes], dict[str, int]]:
+    """The bytes of every id of a byte-level BPE tokenizer file (``.json``), and the ids of its special tokens."""
+    with open(path, encoding="utf-8") as file:
+        told = json.load(file)
+    letters, special = byte_letters(), {t["content"]: t["id"] for t in told["added_tokens"]}
+    return {i: bytes(letters[c] for c in token) for token, i in told["model"]["vocab"].items() if token not in special}, special
+
+
+@lru_cache(maxsize=1)
+def bytes_by_id(path: str) -> dict[int, bytes]:
+    tokens, special = read_tokens(path)
+    return tokens | {i: content.encode() for content, i in special.items()}
+
+
 class Vocabulary:
     """The ids, merges and special tokens of a byte-level BPE tokenizer file (``.json``)."""
 
@@ -156,22 +204,22 @@ class Vocabulary:
         import regex
         import tiktoken
 
-        with open(path, encoding="utf-8") as file:
-            told = json.load(file)
-        letters, ids = byte_letters(), told["model"]["vocab"]
-        self.path = path
-        self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items() if token not in self.special}
-        self.of_byte = [ids[letter] for letter in sorted(letters, key=letters.get)]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in told["model"]["merges"])
-        self.merges = {(ids[a], ids[b]): rank * ID_SPACE + ids[a + b] for rank, (a, b) in enumerate(pairs)}
+        tokens, self.special = read_tokens(path)
+        self.path, self.words = path, splitter()
         # Ids follow the merge list, so they serve as ranks; the pattern takes a word as it is.
-        ranks = {data: i for i, data in self.bytes_of.items()}
+        ranks = {data: i for i, data in tokens.items()}
+        self.of_byte = [ranks[b] for b in SINGLE]
         self.merge_short = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.bytes_of |= {t["id"]: t["content"].encode() for t in told["added_tokens"]}
-        self.words = regex.compile(SPLIT).findall
         self.parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split if self.special else lambda text: [text]
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], int]:
+        """Pairs of ids that merge; only long words need them, so they are read when the first one comes."""
+        with open(self.path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        ids, pairs = model["vocab"], (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        return {(ids[a], ids[b]): rank * ID_SPACE + ids[a + b] for rank, (a, b) in enumerate(pairs)}
+
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: its bytes, merged pair by pair in the order of the merge list."""
         if len(word) <= SHORT:
@@ -198,18 +246,22 @@ class NewLetters(Exception):
     """A word holds characters that Python's Unicode tables do not know."""
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Encoder(dict):
-    """Texts to ids.  As a dict, it holds the ids of the words met lately; ``older`` those met before them."""
+    """Texts to ids, packed as 32-bit numbers.  As a dict, it holds the ids of the words met lately; ``older`` those met before them."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None) -> None:
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, bytes] = {}
         self.assigned: set[str] = set()  # characters met so far that Python's Unicode tables know
 
-    def look_up(self, word: str) -> list[int]:
+    def look_up(self, word: str) -> bytes:
         data = word.encode()
         found = self.lexicon.find(data) if self.lexicon else None
-        return self.vocabulary.merge(data) if found is None else found
+        return packed(self.vocabulary.merge(data) if found is None else found)
 
     def check_letters(self, word: str) -> None:
         if not word.isascii() and not self.assigned.issuperset(word):
@@ -217,11 +269,11 @@ class Encoder(dict):
                 raise NewLetters
             self.assigned.update(word)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
             self.check_letters(word)
-            ids = tuple(self.look_up(word))
+            ids = self.look_up(word)
         if len(word) <= LEXICON_CHARS:
             if len(self) >= HELD_WORDS:
                 self.older = dict(self)
@@ -229,36 +281,41 @@ class Encoder(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         """The ids of a whole text; special tokens are found wherever the text holds them."""
         special = self.vocabulary.special
         if not any(map(text.__contains__, special)):
             return self.encode_part(text)
-        parts = self.vocabulary.parts(text)
-        return list(chain.from_iterable([special[p]] if p in special else self.encode_part(p) for p in parts))
+        return b"".join(packed([special[p]]) if p in special else self.encode_part(p) for p in self.vocabulary.parts(text))
 
-    def encode_part(self, text: str) -> list[int]:
+    def encode_part(self, text: str) -> bytes:
         try:
-            return list(chain.from_iterable(map(self.__getitem__, self.vocabulary.words(text))))
+            return b"".join(map(self.__getitem__, self.vocabulary.words(text)))
         except NewLetters:
             # Whether a newly assigned character is a letter depends on the Unicode
             # version of the library that splits; the tokenizer's own decides.
             from tokenizers import Tokenizer
 
             split = Tokenizer.from_file(self.vocabulary.path).pre_tokenizer.pre_tokenize_str(text)
-            return list(chain.from_iterable(self.look_up(text[a:b]) for _, (a, b) in split))
+            return b"".join(self.look_up(text[a:b]) for _, (a, b) in split)
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str, lexicon: str | None) -> Encoder:
+    """This process's encoder; later tasks find the words that earlier ones met."""
+    return Encoder(Vocabulary(tokenizer), Lexicon.open(SparkFiles.get(lexicon)) if lexicon else None)
 
 
-def count_words(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each word of at most LEXICON_CHARS characters occurs in all texts.  Columns: word, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = Vocabulary(tokenizer).words, Counter()
+        words, counts = splitter(), Counter()
         rows = lambda: pa.record_batch({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
         for batch in batches:
             for content in batch.column(0).to_pylist():
                 counts.update(words(content))
-                if len(counts) > 8 * HELD_WORDS:
+                if len(counts) > 4 * HELD_WORDS:
                     yield rows()
                     counts.clear()
         yield rows()
@@ -274,7 +331,7 @@ def build_lexicon(docs: DataFrame, tokenizer: str, words: int = LEXICON_WORDS, t
     encoding faster and never changes its result.
     """
     spark = docs.sparkSession
-    counts = stored(count_words(docs, tokenizer, text).where("n > 1"), "words")
+    counts = stored(count_words(docs, text).where("n > 1"), "words")
     grade = F.floor(F.log2("n") * 16)  # a few hundred grades at most, whatever the size of the corpus
     least, held = None, 0
     for row in counts.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():
@@ -306,13 +363,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon: str | None = None, te
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(tokenizer), Lexicon.open(SparkFiles.get(lexicon)) if lexicon else None)
+        encoder = encoder_of(tokenizer, lexicon)
         for texts in batches:
-            ids, offsets = array("i"), array("i", [0])
+            ids, offsets = bytearray(), array("i", [0])
             for content in texts.to_pylist():
-                ids.fromlist(encoder.encode(content or ""))
-                offsets.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+                ids += encoder.encode(content or "")
+                offsets.append(len(ids) // 4)
+            values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(ids)])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
     return docs.select(F.struct("*").alias("doc")).withColumn("ids", encode(F.col(f"doc.`{text}`")))
 
@@ -322,7 +380,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFram
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = Vocabulary(tokenizer).bytes_of.__getitem__
+        bytes_of = bytes_by_id(tokenizer).__getitem__
         for rows in batches:
             flat = rows.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()

@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from laurel.llm import bpe, infill, queries, whitening
@@ -94,7 +95,16 @@ def test_long_words_merge_exactly():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder, tokenizer = bpe.Encoder(bpe.Vocabulary(path)), Tokenizer.from_file(path)
     for text in ("a" + " " * 999_999 + "b", "ab" * 50_000, "x" * 41, "the" * 30):
-        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == bpe.packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_both_patterns_split_alike():
+    rng, split, pattern = random.Random(5), bpe.splitter(), regex.compile(bpe.SPLIT)
+    letters = [*bpe.LATIN, *" \n'" * 200]
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=40))
+        assert split(text) == pattern.findall(text)
+        assert split(text + "中 ſ") == pattern.findall(text + "中 ſ")
 
 
 def test_lexicon_holds_its_words_only():
