@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s
 LATIN = [chr(c) for c in (*range(0x250), *range(0x2010, 0x2028))]  # Latin letters, their signs, dashes and quotes
 LEXICON_WORDS = 1 << 16
 LEXICON_CHARS = 40  # longer words are rare; they are merged like unseen ones
-HELD_WORDS = 1 << 17
+HELD_WORDS = 1 << 16
 HEAD = 4  # bytes of a word whose way through the lexicon is remembered
 ID_SPACE = 1 << 24  # a merge is one number: its place in the merge list times this, plus the new id
 SHORT = 200  # bytes of a word that the library merges; longer ones are merged with a heap
@@ -191,7 +191,6 @@ def read_tokens(path: str) -> tuple[dict[int, bytes], dict[str, int]]:
     return {i: bytes(letters[c] for c in token) for token, i in told["model"]["vocab"].items() if token not in special}, special
 
 
-@lru_cache(maxsize=1)
 def bytes_by_id(path: str) -> dict[int, bytes]:
     tokens, special = read_tokens(path)
     return tokens | {i: content.encode() for content, i in special.items()}
@@ -300,12 +299,6 @@ class Encoder(dict):
             return b"".join(self.look_up(text[a:b]) for _, (a, b) in split)
 
 
-@lru_cache(maxsize=1)
-def encoder_of(tokenizer: str, lexicon: str | None) -> Encoder:
-    """This process's encoder; later tasks find the words that earlier ones met."""
-    return Encoder(Vocabulary(tokenizer), Lexicon.open(SparkFiles.get(lexicon)) if lexicon else None)
-
-
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each word of at most LEXICON_CHARS characters occurs in all texts.  Columns: word, n."""
 
@@ -363,7 +356,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon: str | None = None, te
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_of(tokenizer, lexicon)
+        # One per task: an idle Python process would hold on to a shared one.
+        encoder = Encoder(Vocabulary(tokenizer), Lexicon.open(SparkFiles.get(lexicon)) if lexicon else None)
         for texts in batches:
             ids, offsets = bytearray(), array("i", [0])
             for content in texts.to_pylist():
