@@ -151,6 +151,15 @@ def similar_sets(group: pd.DataFrame, percent: int) -> Callable:
     return close
 
 
+def matched(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus: they are shuffled, never broadcast.
+
+    Spark rates exploded rows by the size of the rows they come from, and would
+    send millions of them through the driver's memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
     """The groups of batches that are sorted by columns; a group may span batches."""
     rest = None
@@ -181,7 +190,7 @@ def compared(members: DataFrame, payload: DataFrame, compare: Callable[[pd.DataF
 
     place = ["group", "part", "other"]
     return (
-        members.select(*place, "class").distinct().join(payload, "class")
+        matched(members.select(*place, "class").distinct(), payload, "class")
         .repartition(*place).sortWithinPartitions(*place, "class").mapInPandas(link, "a long, b long")
     )
 
@@ -196,7 +205,7 @@ def connect(members: DataFrame, payload: DataFrame, compare: Callable[[pd.DataFr
     tiles: the outcome is that of comparing all pairs.
     """
     counts = members.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    sized = members.join(counts, "group").withColumn("tiles", F.ceil(F.col("n") / F.lit(tile)).cast("int"))
+    sized = matched(members, counts, "group").withColumn("tiles", F.ceil(F.col("n") / F.lit(tile)).cast("int"))
     sized = stored(sized.withColumn("tile", F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")).drop("n"), "tiles")
     every_tile = F.sequence(F.lit(0), F.col("tiles") - 1)
     first = sized.withColumn("part", F.explode(F.when(F.col("tile") == 0, every_tile).otherwise(F.array("tile"))))
@@ -206,11 +215,11 @@ def connect(members: DataFrame, payload: DataFrame, compare: Callable[[pd.DataFr
     if large.isEmpty():
         return joined
 
-    named = stored(large.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class")), "large-groups")
+    named = stored(matched(large, joined, "class", "left").withColumn("component", F.coalesce("component", "class")), "large-groups")
     parts = named.groupBy("group", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
     outside = largest.where("all > most").select("group", "main", F.ceil((F.col("all") - F.col("most")) / F.lit(tile)).cast("int").alias("parts"))
-    again = named.join(outside, "group")
+    again = named.join(outside, "group")  # a row for each large group with classes left: few enough to broadcast
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     part = F.pmod(F.xxhash64(F.lit(1), "class"), F.col("parts")).cast("int")
     left_out = again.where("component != main").withColumn("part", part).withColumn("other", F.explode(every_tile))
@@ -230,9 +239,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        hung = matched(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = hung.groupBy("a").agg(F.min("b").alias("least"))
-        lower = hung.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        lower = matched(hung, least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(lower.union(least).distinct(), "edges")
         now = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if now == before:
@@ -266,16 +275,15 @@ def group_duplicates(
     signs = stored(classes.groupBy("class").agg(F.first("sign").alias("sign"), F.first("n_shingles").alias("n_shingles")), "signatures")
     buckets = signs.select("class", F.explode(keys_of("sign")).alias("group"))
     clusters = connect(buckets, signs, lambda g: close_signatures(g, percent / 100), tile=32 * TILE)
-    involved = clusters.select("class").hint("merge")  # it grows with the corpus: never broadcast
-    sets = classes.join(involved, "class", "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles"))
+    sets = matched(classes, clusters.select("class"), "class", "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles"))
     members = clusters.select(F.col("component").alias("group"), "class")
     linked = connect(members, stored(sets, "shingle-sets"), lambda g: similar_sets(g, percent), tile=TILE)
 
-    first = classes.groupBy("class").agg(F.min("key").alias("first")).join(linked, "class", "left")
+    first = matched(classes.groupBy("class").agg(F.min("key").alias("first")), linked, "class", "left")
     first = stored(first.withColumn("component", F.coalesce("component", "class")), "classes")
     smallest = first.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = first.join(smallest, "component").select("class", "smallest")
-    found = rows.select("key", "n_shingles", "class").join(named, "class", "left")
+    named = matched(first, smallest, "component").select("class", "smallest")
+    found = matched(rows.select("key", "n_shingles", "class"), named, "class", "left")
     component = F.coalesce("smallest", "key")
     return found.select(
         F.col("key").alias(key), "n_shingles", component.alias("component"), F.col("key").eqNullSafe(component).alias("kept")

@@ -236,6 +236,24 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
 
 
+def test_near_duplicates_join_without_broadcasts(spark, monkeypatch, capsys):
+    """What grows with the corpus stays out of the driver's memory, however small Spark takes it to be."""
+    rng = random.Random(17)
+    texts = [prose(rng, 50) for _ in range(6)]
+    keep = neardup.stored
+
+    def explained(df, job):
+        df.explain()
+        return keep(df, job)
+
+    monkeypatch.setattr(neardup, "stored", explained)
+    found = neardup.group_duplicates(docs_of(spark, [*texts, texts[0], texts[1] + " more"]))
+    found.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") > 5 and "BroadcastHashJoin" not in plans
+    assert {r["doc_id"]: r["component"] for r in found.collect()} == {**{i: i for i in range(6)}, 6: 0, 7: 1}
+
+
 def test_close_signatures_always_meet():
     rng = np.random.default_rng(9)
     a = rng.integers(0, 2**16, (200, neardup.VALUES)).astype(np.uint16)
