@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from laurel.llm import language, licenses, mixing, neardup, packing, pii, quality, topk, toxicity, warc
+from laurel.llm import language, licenses, mixing, neardup, packing, pii, quality, queries, topk, toxicity, warc
 
 DOCS = "doc_id long, text string, source string, lang string, doc string, kept boolean"  # two names clash on purpose
 
@@ -254,6 +254,16 @@ def test_near_duplicates_join_without_broadcasts(spark, monkeypatch, capsys):
     assert {r["doc_id"]: r["component"] for r in found.collect()} == {**{i: i for i in range(6)}, 6: 0, 7: 1}
 
 
+def test_near_duplicate_query_joins_classes_without_broadcasts(spark, tmp_path, capsys):
+    rng = random.Random(18)
+    texts = [prose(rng, 40) for _ in range(3)]
+    docs_of(spark, [*texts, texts[2], None]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.group_near_duplicates(spark, str(tmp_path))
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(0, 38, 0, True), (1, 38, 1, True), (2, 38, 2, True), (3, 38, 2, False), (4, 0, 4, True)]
+
+
 def test_close_signatures_always_meet():
     rng = np.random.default_rng(9)
     a = rng.integers(0, 2**16, (200, neardup.VALUES)).astype(np.uint16)
