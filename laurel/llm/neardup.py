@@ -151,7 +151,7 @@ def similar_sets(group: pd.DataFrame, percent: int) -> Callable:
     return close
 
 
-def matched(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def matched(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the corpus: they are shuffled, never broadcast.
 
     Spark rates exploded rows by the size of the rows they come from, and would
@@ -216,10 +216,11 @@ def connect(members: DataFrame, payload: DataFrame, compare: Callable[[pd.DataFr
         return joined
 
     named = stored(matched(large, joined, "class", "left").withColumn("component", F.coalesce("component", "class")), "large-groups")
-    parts = named.groupBy("group", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    outside = largest.where("all > most").select("group", "main", F.ceil((F.col("all") - F.col("most")) / F.lit(tile)).cast("int").alias("parts"))
-    again = named.join(outside, "group")  # a row for each large group with classes left: few enough to broadcast
+    parts = named.groupBy("group", "tiles", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("group", "tiles").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    count = F.ceil((F.col("all") - F.col("most")) / F.lit(tile)).cast("int").alias("parts")
+    outside = largest.where("all > most").select("group", "main", count, F.explode(every_tile).alias("tile"))
+    again = matched(named, outside, ["group", "tile"])  # by tile, so that no task gets a whole large group
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     part = F.pmod(F.xxhash64(F.lit(1), "class"), F.col("parts")).cast("int")
     left_out = again.where("component != main").withColumn("part", part).withColumn("other", F.explode(every_tile))

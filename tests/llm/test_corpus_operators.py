@@ -254,6 +254,28 @@ def test_near_duplicates_join_without_broadcasts(spark, monkeypatch, capsys):
     assert {r["doc_id"]: r["component"] for r in found.collect()} == {**{i: i for i in range(6)}, 6: 0, 7: 1}
 
 
+def test_large_groups_join_without_broadcasts(spark, monkeypatch, capsys):
+    """Neither do the classes of groups that span many tiles pass through the driver."""
+    links = [(i, i + 1) for i in range(0, 40, 2)] + [(i, i + 2) for i in range(0, 20, 2)]
+
+    def linked(group):
+        names = group["class"].tolist()
+        return lambda row, others: np.array([(names[row], names[o]) in links or (names[o], names[row]) in links for o in others], bool)
+
+    keep = neardup.stored
+
+    def explained(df, job):
+        df.explain()
+        return keep(df, job)
+
+    monkeypatch.setattr(neardup, "stored", explained)
+    members = spark.range(41).selectExpr("7L AS group", "id AS class")
+    found = neardup.connect(members, spark.range(41).withColumnRenamed("id", "class"), linked, tile=4)
+    plans = capsys.readouterr().out
+    assert "main" in plans and "BroadcastHashJoin" not in plans
+    assert {r["class"]: r["component"] for r in found.collect()} == {i: 0 if i < 22 else i - i % 2 for i in range(40)}
+
+
 def test_near_duplicate_query_joins_classes_without_broadcasts(spark, tmp_path, capsys):
     rng = random.Random(18)
     texts = [prose(rng, 40) for _ in range(3)]
